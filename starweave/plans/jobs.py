@@ -262,14 +262,20 @@ def flags_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _dimensions(spark: SparkSession, s: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Product, state and flags dimensions of a first load of the latest extracts."""
+    """Product, state and flags dimensions of a first load of the latest extracts.
+
+    They are small and each is used by a size check and then by the lookup,
+    so they are kept in executor memory (recomputed from lineage if lost).
+    """
     as_of = products.latest_extract(s.product_extract)
-    product = products.load_product_dim(spark.createDataFrame([], products.PRODUCT_DIM_SCHEMA), s.product_extract)
+    product = products.load_product_dim(
+        spark.createDataFrame([], products.PRODUCT_DIM_SCHEMA), s.product_extract, as_of, as_of
+    )
     state = states.load_state_dim(
         spark.createDataFrame([], states.STATE_DIM_SCHEMA), s.state_extract, s.region_extract, as_of=as_of
     )
     flag_dim = flags.load_flags_dim(spark.createDataFrame([], flags.FLAGS_DIM_SCHEMA), s.order_lines, as_of)
-    return product, state, flag_dim
+    return product.persist(), state.persist(), flag_dim.persist()
 
 
 def fact_date_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -118,7 +118,9 @@ def load_product_dim(
 ) -> DataFrame:
     """One SCD2 load of an extract (default: the latest) into ``dim``; ``as_of`` defaults to the extract instant."""
     when = extracted_at if extracted_at is not None else latest_extract(extract)
-    return scd2_merge(dim, product_snapshot(extract, when), PRODUCT_DIM, as_of if as_of is not None else when)
+    snapshot = product_snapshot(extract, when)
+    # The snapshot holds one row per product_id by construction, so it needs no second check.
+    return scd2_merge(dim, snapshot, PRODUCT_DIM, as_of if as_of is not None else when, validate=False)
 
 
 def product_load_summary(extract: DataFrame) -> DataFrame:

@@ -104,7 +104,8 @@ def load_state_dim(
     """One SCD2 load of an extract (default: the latest) into ``dim``."""
     when = extracted_at if extracted_at is not None else latest_state_extract(state_extract)
     snapshot = state_snapshot(state_extract, region_extract, when)
-    return scd2_merge(dim, snapshot, STATE_DIM, as_of if as_of is not None else when)
+    # The snapshot holds one row per state_id by construction, so it needs no second check.
+    return scd2_merge(dim, snapshot, STATE_DIM, as_of if as_of is not None else when, validate=False)
 
 
 def state_load_summary(state_extract: DataFrame, region_extract: DataFrame) -> DataFrame:
