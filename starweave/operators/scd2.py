@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from starweave.operators.keys import assign_keys, max_key
 from starweave.operators.snapshot import check_unique_keys
+from starweave.sources.store import empty_table
 
 OPEN_END = "9999-12-31 00:00:00"
 AUDIT_COLUMNS = ("start_date", "end_date", "is_current", "hash_diff")
@@ -222,7 +223,8 @@ def valid_at(dim: DataFrame, at) -> DataFrame:
 
 
 def empty_dimension(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    """A dimension with no rows, to load a first snapshot into."""
+    return empty_table(spark, schema)
 
 
 def key_order(spec: Scd2Spec) -> Sequence[Column]:

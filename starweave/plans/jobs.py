@@ -18,6 +18,7 @@ from starweave.operators import checks
 from starweave.operators.calendar import calendar
 from starweave.operators.scd2 import current_rows, expire_changed, new_versions
 from starweave.plans import facts, flags, products, states
+from starweave.plans.concurrent import run_together
 from starweave.plans.warehouse import (
     DIM_DATE,
     DIM_PRODUCT,
@@ -27,7 +28,7 @@ from starweave.plans.warehouse import (
     Warehouse,
 )
 from starweave.sources.extracts import Sources
-from starweave.sources.store import TableStore
+from starweave.sources.store import TableStore, empty_table
 
 AS_OF_DEFAULT = dt.datetime(2019, 7, 15)
 QUARANTINE = "product_extract_rejects"
@@ -69,7 +70,7 @@ def product_snapshot_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_product_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension after one load of the latest extract into an empty dimension."""
     extract = _sources(spark, source_dir).product_extract
-    empty = spark.createDataFrame([], products.PRODUCT_DIM_SCHEMA)
+    empty = empty_table(spark, products.PRODUCT_DIM_SCHEMA)
     return products.load_product_dim(empty, extract)
 
 
@@ -165,7 +166,7 @@ def state_region_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_state_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """State dimension after one load of the latest extracts into an empty dimension."""
     s = _sources(spark, source_dir)
-    empty = spark.createDataFrame([], states.STATE_DIM_SCHEMA)
+    empty = empty_table(spark, states.STATE_DIM_SCHEMA)
     as_of = products.latest_extract(s.product_extract)
     return states.load_state_dim(empty, s.state_extract, s.region_extract, as_of=as_of)
 
@@ -244,7 +245,7 @@ def flags_row_hash(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_flags_junk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flags dimension after one load of all order lines into an empty dimension."""
     s = _sources(spark, source_dir)
-    empty = spark.createDataFrame([], flags.FLAGS_DIM_SCHEMA)
+    empty = empty_table(spark, flags.FLAGS_DIM_SCHEMA)
     return flags.load_flags_dim(empty, s.order_lines, products.latest_extract(s.product_extract))
 
 
@@ -268,14 +269,19 @@ def _dimensions(spark: SparkSession, s: Sources) -> tuple[DataFrame, DataFrame,
     so they are kept in executor memory (recomputed from lineage if lost).
     """
     as_of = products.latest_extract(s.product_extract)
-    product = products.load_product_dim(
-        spark.createDataFrame([], products.PRODUCT_DIM_SCHEMA), s.product_extract, as_of, as_of
-    )
-    state = states.load_state_dim(
-        spark.createDataFrame([], states.STATE_DIM_SCHEMA), s.state_extract, s.region_extract, as_of=as_of
-    )
-    flag_dim = flags.load_flags_dim(spark.createDataFrame([], flags.FLAGS_DIM_SCHEMA), s.order_lines, as_of)
-    return product.persist(), state.persist(), flag_dim.persist()
+
+    def product():
+        dim = empty_table(spark, products.PRODUCT_DIM_SCHEMA)
+        return products.load_product_dim(dim, s.product_extract, as_of, as_of).persist()
+
+    def state():
+        dim = empty_table(spark, states.STATE_DIM_SCHEMA)
+        return states.load_state_dim(dim, s.state_extract, s.region_extract, as_of=as_of).persist()
+
+    def flag_dim():
+        return flags.load_flags_dim(empty_table(spark, flags.FLAGS_DIM_SCHEMA), s.order_lines, as_of).persist()
+
+    return tuple(run_together(product, state, flag_dim))
 
 
 def fact_date_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.operators.calendar import DEFAULT_END, DEFAULT_START, calendar
+from starweave.operators.scd2 import instant
+from starweave.plans.concurrent import run_together
 from starweave.plans.facts import sales_fact
 from starweave.plans.flags import FLAGS_DIM_SCHEMA, load_flags_dim
 from starweave.plans.products import PRODUCT_DIM_SCHEMA, latest_extract, load_product_dim
@@ -106,14 +108,16 @@ class Warehouse:
             as_of = extracted_at if extracted_at is not None else latest_extract(sources.product_extract)
         product_at = extracted_at if extracted_at is not None else latest_extract(sources.product_extract)
         state_at = extracted_at if extracted_at is not None else latest_state_extract(sources.state_extract)
-        self._write(
-            load_product_dim(self.table(DIM_PRODUCT), sources.product_extract, product_at, as_of), DIM_PRODUCT
+        run_together(
+            lambda: self._write(
+                load_product_dim(self.table(DIM_PRODUCT), sources.product_extract, product_at, as_of), DIM_PRODUCT
+            ),
+            lambda: self._write(
+                load_state_dim(self.table(DIM_STATE), sources.state_extract, sources.region_extract, state_at, as_of),
+                DIM_STATE,
+            ),
+            lambda: self.load_flags(sources, as_of),
         )
-        self._write(
-            load_state_dim(self.table(DIM_STATE), sources.state_extract, sources.region_extract, state_at, as_of),
-            DIM_STATE,
-        )
-        self.load_flags(sources, as_of)
 
     def load_flags(self, sources: Sources, as_of) -> None:
         """Append the unseen flag combinations of all order lines to ``dim_sales_flags``."""
@@ -187,7 +191,7 @@ class Warehouse:
             if stop_after is not None and performed >= stop_after:
                 return False
             self.load_dimensions_of(sources, when)
-            log = self.table(LOAD_LOG).union(self.spark.createDataFrame([(when,)], LOAD_LOG_SCHEMA))
+            log = self.table(LOAD_LOG).union(self.spark.range(1).select(instant(when).alias("extracted_at")))
             self._write(log, LOAD_LOG)
             performed += 1
         latest = max(r[0] for r in instants)
@@ -198,10 +202,14 @@ class Warehouse:
 
     def load_dimensions_of(self, sources: Sources, when: dt.datetime) -> None:
         """Load product and state from the extract taken at ``when``, with ``as_of = when``."""
-        self._write(load_product_dim(self.table(DIM_PRODUCT), sources.product_extract, when, when), DIM_PRODUCT)
-        self._write(
-            load_state_dim(self.table(DIM_STATE), sources.state_extract, sources.region_extract, when, when),
-            DIM_STATE,
+        run_together(
+            lambda: self._write(
+                load_product_dim(self.table(DIM_PRODUCT), sources.product_extract, when, when), DIM_PRODUCT
+            ),
+            lambda: self._write(
+                load_state_dim(self.table(DIM_STATE), sources.state_extract, sources.region_extract, when, when),
+                DIM_STATE,
+            ),
         )
 
     def dimension_sizes(self, names: Iterable[str] = DIMENSIONS) -> DataFrame:

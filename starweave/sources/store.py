@@ -20,6 +20,17 @@ from pyspark.sql import types as T
 _COMMITTED = "_SUCCESS"
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame of ``schema`` planned in the JVM.
+
+    ``createDataFrame([], schema)`` would scan a Python-side RDD and start
+    Python workers in every job that reads it.
+    """
+    from pyspark.sql import functions as F
+
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Folder shared by the whole cluster for intermediate tables: ``spark.checkpoint.dir``.
 
@@ -96,7 +107,7 @@ class TableStore:
         """Rows of the newest committed version (at most ``version``); a missing table reads as empty."""
         folder = self._folder(name, version)
         if folder is None:
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(folder)
 
     def write(self, df: DataFrame, name: str, version: int | None = None) -> int:
