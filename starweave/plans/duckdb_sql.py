@@ -280,6 +280,10 @@ SELECT *, 'before' AS side FROM (SELECT * FROM before EXCEPT ALL SELECT * FROM a
 UNION ALL
 SELECT *, 'after' AS side FROM (SELECT * FROM after EXCEPT ALL SELECT * FROM before)"""
 
+STATE_CURRENT_SQL = f"""WITH {_state_snapshots('ss')},
+{_history('sdim', 'ss', 'state_id_nk', 'state_key', _STATE_ATTRS)}
+SELECT state_key, state_id_nk, {_STATE_ATTRS}, start_date, hash_diff FROM sdim WHERE is_current"""
+
 STATE_ROW_HASH_SQL = f"""
 WITH r AS (SELECT DISTINCT * FROM region_extract WHERE region_id IS NOT NULL),
      rk AS (SELECT extracted_at, region_id FROM r GROUP BY extracted_at, region_id HAVING count(*) = 1),

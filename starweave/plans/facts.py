@@ -189,14 +189,25 @@ def fact_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_lines(lines: DataFrame) -> DataFrame:
+def duplicate_lines(lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Lines that occur more than once with every column equal (NULL equal to NULL), with ``occurrences``.
 
-    Grouping on all columns combines repeats map-side, so even a group of
-    copies holding a large share of the table is counted without moving it.
+    Most lines are unique, so grouping whole rows would shuffle the whole
+    table.  Instead a 64-bit hash of every row is grouped first (map-side
+    combined, 16 bytes a row cross the network), and only rows whose hash
+    repeats are grouped again on all their columns, which keeps the result
+    exact whatever the hash collides on.  The repeated hashes are broadcast
+    when their count is proven small; otherwise all rows are grouped directly.
     """
+    columns = lines.columns
+    hashed = lines.withColumn("_sw_row_hash", F.xxhash64(*columns))
+    repeated = (
+        hashed.groupBy("_sw_row_hash").count().where(F.col("count") > 1).select("_sw_row_hash")
+    )
+    repeated, small = checked_broadcast(repeated, max_broadcast_rows)
+    candidates = hashed.join(repeated, "_sw_row_hash", "left_semi").drop("_sw_row_hash") if small else lines
     return (
-        lines.groupBy(*lines.columns)
+        candidates.groupBy(*columns)
         .agg(F.count(F.lit(1)).cast("long").alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )

@@ -213,6 +213,11 @@ def dim_state_incremental_merge(spark: SparkSession, source_dir: str) -> DataFra
     return warehouse.table(DIM_STATE)
 
 
+def dim_state_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current version of every state ever loaded, without ``is_current`` and ``end_date``."""
+    return current_rows(dim_state_history(spark, source_dir)).drop("is_current", "end_date")
+
+
 def scd2_load_summary_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-extract change counts of the state history."""
     s = _sources(spark, source_dir)
@@ -466,8 +471,3 @@ def check_surrogate_key_unique(spark: SparkSession, source_dir: str) -> DataFram
         one = checks.repeated_surrogate_keys(dim, key).select(F.lit(name).alias("dim"), "surrogate_key", "occurrences")
         out = one if out is None else out.unionByName(one)
     return out
-
-
-def current_dimension_rows(dim: DataFrame) -> DataFrame:
-    """Current rows of a stored dimension."""
-    return current_rows(dim)

@@ -94,3 +94,14 @@ def test_fact_plan_broadcasts_small_dimensions(spark):
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 4
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_duplicate_lines_both_ways(spark):
+    from starweave.plans.facts import duplicate_lines
+
+    lines = _lines(spark)
+    rows = lines.union(lines.limit(2)).union(lines.where("order_number = 'SO5'"))
+    expected = bag(rows.groupBy(*rows.columns).count().where("count > 1"))
+    assert bag(duplicate_lines(rows)) == expected
+    assert bag(duplicate_lines(rows, max_broadcast_rows=0)) == expected
+    assert sum(expected.values()) == 2
