@@ -18,7 +18,6 @@ end is 9999-12-31 00:00:00.  Closed rows never change.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -225,7 +224,3 @@ def valid_at(dim: DataFrame, at) -> DataFrame:
 def empty_dimension(spark, schema: T.StructType) -> DataFrame:
     """A dimension with no rows, to load a first snapshot into."""
     return empty_table(spark, schema)
-
-
-def key_order(spec: Scd2Spec) -> Sequence[Column]:
-    return [F.col(spec.natural_key).asc_nulls_first()]
