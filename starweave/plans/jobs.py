@@ -62,9 +62,9 @@ def product_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_snapshot_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unloadable product extract rows, written to a quarantine table and read back."""
     store = TableStore.fresh(spark, "quarantine")
-    store.write(products.product_rejects(_sources(spark, source_dir).product_extract), QUARANTINE)
-    schema = products.product_rejects(_sources(spark, source_dir).product_extract).schema
-    return store.read(QUARANTINE, schema)
+    rejects = products.product_rejects(_sources(spark, source_dir).product_extract)
+    store.write(rejects, QUARANTINE)
+    return store.read(QUARANTINE, rejects.schema)
 
 
 def dim_product_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
