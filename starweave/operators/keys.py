@@ -80,6 +80,14 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df, False
 
 
+def _match(left: DataFrame, left_cols: Sequence[str], right: DataFrame, right_cols: Sequence[str], null_safe: bool):
+    cond = None
+    for lc, rc in zip(left_cols, right_cols, strict=True):
+        part = left[lc].eqNullSafe(right[rc]) if null_safe else left[lc] == right[rc]
+        cond = part if cond is None else cond & part
+    return cond
+
+
 def lookup_key(
     rows: DataFrame,
     dim: DataFrame,
@@ -89,43 +97,51 @@ def lookup_key(
     null_safe: bool = False,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
     """Attach ``dim[key_col]`` to every row of ``rows`` whose key columns match one ``dim`` row.
 
-    Rows without a match are dropped.  ``dim`` should hold one row per key
+    Rows without a match are dropped (``how="inner"``) or kept with a NULL
+    key (``how="left"``).  ``dim`` should hold one row per key
     (the current rows of a dimension).  A dimension proven small is broadcast
     so the rows are never shuffled.  Otherwise both sides shuffle on the key,
-    and keys carried by at least ``hot_key_rows`` rows are joined separately
-    against a broadcast of just their dimension rows, so no single task
-    receives a hot key's rows (``hot_key_rows=None`` skips that count, as
-    a streaming input must).  With ``null_safe`` NULL matches NULL.
+    and key values carried by at least ``hot_key_rows`` rows are joined
+    separately against a broadcast of just their dimension rows, so no single
+    task receives a hot key's rows.  The hot keys come from one grouped count
+    (map-side combined); there are at most ``rows / hot_key_rows`` of them.
+    ``hot_key_rows=None`` skips that count, as a streaming input must.  With
+    ``null_safe`` NULL matches NULL, and a NULL key can be hot as well.
     """
     probe = [f"_sw_lk{i}" for i in range(len(dim_cols))]
     lookup = dim.select(*[F.col(c).alias(p) for c, p in zip(dim_cols, probe, strict=True)], F.col(key_col))
 
-    def condition(right: DataFrame) -> Column:
-        parts = []
-        for r, p in zip(row_cols, probe, strict=True):
-            parts.append(rows[r].eqNullSafe(right[p]) if null_safe else rows[r] == right[p])
-        cond = parts[0]
-        for part in parts[1:]:
-            cond = cond & part
-        return cond
-
     small, is_small = checked_broadcast(lookup, max_broadcast_rows)
     if is_small:
-        return rows.join(small, condition(small), "inner").drop(*probe)
-
-    hot_keys: list = []
-    if len(row_cols) == 1 and hot_key_rows is not None and not rows.isStreaming:
-        hot = rows.groupBy(row_cols[0]).count().where(F.col("count") >= hot_key_rows)
-        hot_keys = [r[0] for r in hot.select(row_cols[0]).collect() if r[0] is not None]
-    if not hot_keys:
-        return rows.join(lookup, condition(lookup), "inner").drop(*probe)
-
-    is_hot = F.col(row_cols[0]).isin(hot_keys)
-    hot_dim = F.broadcast(lookup.where(F.col(probe[0]).isin(hot_keys)))
-    cold_dim = lookup.where(~F.col(probe[0]).isin(hot_keys))
-    hot_rows = rows.where(is_hot).join(hot_dim, condition(hot_dim), "inner")
-    cold_rows = rows.where(~is_hot | F.col(row_cols[0]).isNull()).join(cold_dim, condition(cold_dim), "inner")
-    return hot_rows.unionByName(cold_rows).drop(*probe)
+        return rows.join(small, _match(rows, row_cols, small, probe, null_safe), how).drop(*probe)
+    if hot_key_rows is None or rows.isStreaming:
+        return rows.join(lookup, _match(rows, row_cols, lookup, probe, null_safe), how).drop(*probe)
+
+    marks = [f"_sw_hot{i}" for i in range(len(row_cols))]
+    hot = (
+        rows.groupBy(*[F.col(c).alias(m) for c, m in zip(row_cols, marks, strict=True)])
+        .count()
+        .where(F.col("count") >= hot_key_rows)
+        .drop("count")
+    )
+    if not null_safe:
+        for m in marks:
+            hot = hot.where(F.col(m).isNotNull())
+    hot, hot_is_small = checked_broadcast(hot.withColumn("_sw_is_hot", F.lit(True)), max_broadcast_rows)
+    if not hot_is_small or hot.limit(1).count() == 0:
+        return rows.join(lookup, _match(rows, row_cols, lookup, probe, null_safe), how).drop(*probe)
+
+    tagged = rows.join(hot, _match(rows, row_cols, hot, marks, True), "left")
+    is_hot = F.coalesce(F.col("_sw_is_hot"), F.lit(False))
+    hot_dim = lookup.join(hot, _match(lookup, probe, hot, marks, True), "left")
+    hot_lookup = F.broadcast(hot_dim.where(is_hot).drop(*marks, "_sw_is_hot"))
+    cold_lookup = hot_dim.where(~is_hot).drop(*marks, "_sw_is_hot")
+    hot_rows = tagged.where(is_hot).drop(*marks, "_sw_is_hot")
+    cold_rows = tagged.where(~is_hot).drop(*marks, "_sw_is_hot")
+    joined_hot = hot_rows.join(hot_lookup, _match(hot_rows, row_cols, hot_lookup, probe, null_safe), how)
+    joined_cold = cold_rows.join(cold_lookup, _match(cold_rows, row_cols, cold_lookup, probe, null_safe), how)
+    return joined_hot.unionByName(joined_cold).drop(*probe)

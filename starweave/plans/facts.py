@@ -125,41 +125,39 @@ def lookup_misses(
     """How many lines each check of the calendar-checked fact load rejects.
 
     Rows ``source``, ``product``, ``state``, ``flags``, ``order_date`` and
-    ``loaded``; a line failing several checks counts under each.  Every
-    lookup is a left join against a broadcast side, so the lines are read
-    once and counted in one aggregation.
+    ``loaded``; a line failing several checks counts under each.  Each check
+    is a left lookup (broadcast when the side is proven small, hot keys split
+    otherwise), so the lines are read once and counted in one aggregation.
     """
-
-    def marker(dim: DataFrame, cols: list, name: str) -> DataFrame:
-        side = dim.select(*[F.col(c).alias(f"_sw_{name}_{i}") for i, c in enumerate(cols)]).distinct()
-        side = side.withColumn(f"_sw_{name}", F.lit(True))
-        side, _ = checked_broadcast(side, max_broadcast_rows)
-        return side
-
+    kw = {"max_broadcast_rows": max_broadcast_rows, "how": "left"}
     rows = with_flag_key(with_date_keys(lines), case_sensitive)
-    checks = {
-        "product": (marker(current_rows(product_dim), ["product_id_nk"], "product"), ["product_id"], False),
-        "state": (marker(current_rows(state_dim), ["state_id_nk"], "state"), ["customer_state_id"], False),
-        "flags": (marker(_flags_lookup_side(flags_dim, case_sensitive), list(FLAGS_NATURAL_KEY), "flags"),
-                  list(FLAGS_NATURAL_KEY), True),
-        "order_date": (marker(calendar, ["date_key"], "order_date"), ["order_date_key"], False),
+    rows = lookup_key(rows, current_rows(product_dim), ["product_id"], ["product_id_nk"], "product_key", **kw)
+    rows = lookup_key(rows, current_rows(state_dim), ["customer_state_id"], ["state_id_nk"], "state_key", **kw)
+    rows = lookup_key(
+        rows,
+        _flags_lookup_side(flags_dim, case_sensitive),
+        list(FLAGS_NATURAL_KEY),
+        list(FLAGS_NATURAL_KEY),
+        "flags_key",
+        null_safe=True,
+        **kw,
+    )
+    days = calendar.select(F.col("date_key").alias("_sw_day"), F.col("date_key").alias("_sw_day_key")).distinct()
+    rows = lookup_key(rows, days, ["order_date_key"], ["_sw_day"], "_sw_day_key", **kw)
+    missing = {
+        "product": F.col("product_key").isNull(),
+        "state": F.col("state_key").isNull(),
+        "flags": F.col("flags_key").isNull(),
+        "order_date": F.col("_sw_day_key").isNull(),
     }
-    for name, (side, cols, null_safe) in checks.items():
-        cond = None
-        for i, c in enumerate(cols):
-            part = rows[c].eqNullSafe(side[f"_sw_{name}_{i}"]) if null_safe else rows[c] == side[f"_sw_{name}_{i}"]
-            cond = part if cond is None else cond & part
-        rows = rows.join(side, cond, "left")
-    missing = {name: F.col(f"_sw_{name}").isNull() for name in checks}
     any_missing = missing["product"] | missing["state"] | missing["flags"] | missing["order_date"]
     totals = rows.agg(
         F.count(F.lit(1)).alias("source"),
         *[F.count(F.when(m, 1)).alias(name) for name, m in missing.items()],
         F.count(F.when(~any_missing, 1)).alias("loaded"),
     )
-    return totals.unpivot([], ["source", "product", "state", "flags", "order_date", "loaded"], "check_name", "rows").select(
-        "check_name", F.col("rows").cast("long")
-    )
+    checks = ["source", "product", "state", "flags", "order_date", "loaded"]
+    return totals.unpivot([], checks, "check_name", "rows").select("check_name", F.col("rows").cast("long"))
 
 
 def ship_date_profile(fact: DataFrame, calendar: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

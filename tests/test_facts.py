@@ -105,3 +105,12 @@ def test_duplicate_lines_both_ways(spark):
     assert bag(duplicate_lines(rows)) == expected
     assert bag(duplicate_lines(rows, max_broadcast_rows=0)) == expected
     assert sum(expected.values()) == 2
+
+
+def test_lookup_misses_shuffled_equals_broadcast(spark):
+    product, state = _dims(spark)
+    lines = _lines(spark)
+    flags = load_flags_dim(spark.createDataFrame([], FLAGS_DIM_SCHEMA), lines, "2024-01-01")
+    small = lookup_misses(lines, product, state, flags, calendar(spark))
+    shuffled = lookup_misses(lines, product, state, flags, calendar(spark), max_broadcast_rows=0)
+    assert bag(small) == bag(shuffled)

@@ -46,3 +46,21 @@ def test_null_safe_lookup(spark):
         spark.createDataFrame([(1, 10), (2, 20)], "n int, key long")
     )
     assert lookup_key(facts, dim, ["code"], ["code"], "key").count() == 1
+
+
+def test_null_safe_composite_hot_keys_equal_broadcast(spark):
+    facts = spark.range(0, 4000).select(
+        F.when(F.col("id") % 5 < 3, F.lit(None)).otherwise((F.col("id") % 7).cast("string")).alias("code"),
+        (F.col("id") % 2 == 0).alias("flag"),
+        "id",
+    )
+    dim = spark.createDataFrame(
+        [(None, True, 1), (None, False, 2)] + [(str(i), b, 10 + 2 * i + int(b)) for i in range(6) for b in (True, False)],
+        "code string, flag boolean, key long",
+    )
+    args = (["code", "flag"], ["code", "flag"], "key")
+    small = lookup_key(facts, dim, *args, null_safe=True)
+    split = lookup_key(facts, dim, *args, null_safe=True, max_broadcast_rows=5, hot_key_rows=300)
+    plain = lookup_key(facts, dim, *args, null_safe=True, max_broadcast_rows=5, hot_key_rows=10**9)
+    assert bag(small) == bag(split) == bag(plain)
+    assert small.where(F.col("code").isNull()).count() == 2400
