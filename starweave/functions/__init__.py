@@ -7,7 +7,7 @@ from starweave.functions.calendar import (
     month_name,
     week_of_year,
 )
-from starweave.functions.digest import field_digest, flag_text, money_text, utf16_md5
+from starweave.functions.digest import field_digest, flag_text, money_text, utf16_md5, with_row_hash
 from starweave.functions.sales import (
     compared_code,
     gross_amount,
@@ -31,4 +31,5 @@ __all__ = [
     "net_amount",
     "utf16_md5",
     "week_of_year",
+    "with_row_hash",
 ]

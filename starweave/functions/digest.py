@@ -8,8 +8,9 @@ lowercase hexadecimal digits.
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def utf16_md5(text: Column) -> Column:
@@ -39,3 +40,22 @@ def field_digest(fields: Iterable[Column], null_token: str = "") -> Column:
         parts.append(F.lit("|"))
         parts.append(F.coalesce(field, F.lit(null_token)))
     return utf16_md5(F.concat(*parts))
+
+
+def as_text(df: DataFrame, col: str) -> Column:
+    """Column ``col`` of ``df`` as digest text: booleans as 1/0, decimals with their scale, others cast."""
+    kind = df.schema[col].dataType
+    if isinstance(kind, T.BooleanType):
+        return flag_text(F.col(col))
+    if isinstance(kind, T.StringType):
+        return F.col(col)
+    return F.col(col).cast("string")
+
+
+def with_row_hash(df: DataFrame, cols: Iterable[str], null_token: str = "", name: str = "hash_diff") -> DataFrame:
+    """``df`` with a digest of the listed columns, in order, added as ``name``.
+
+    Each column is written as text (see :func:`as_text`), a NULL as
+    ``null_token``.  The natural key is normally left out of ``cols``.
+    """
+    return df.withColumn(name, field_digest([as_text(df, c) for c in cols], null_token))

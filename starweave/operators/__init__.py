@@ -1,5 +1,6 @@
 """Generic dimensional-modelling operators: each maps DataFrames to a DataFrame."""
 
+from starweave.functions.digest import with_row_hash
 from starweave.operators.calendar import calendar
 from starweave.operators.junk import junk_merge
 from starweave.operators.keys import assign_keys, checked_broadcast, lookup_key, max_key
@@ -34,4 +35,5 @@ __all__ = [
     "scd2_merge",
     "valid_at",
     "validated_rows",
+    "with_row_hash",
 ]

@@ -55,3 +55,18 @@ def test_text_forms(spark):
     df = spark.sql("select cast(-5.1 as decimal(18,2)) m, true t, false f")
     row = df.select(money_text(F.col("m")), flag_text(F.col("t")), flag_text(F.col("f"))).first()
     assert tuple(row) == ("-5.10", "1", "0")
+
+
+def test_with_row_hash_writes_each_type_as_text(spark):
+    from starweave.operators import with_row_hash
+
+    df = spark.sql(
+        "select 1 as id, 'PROMO10' promotion_code, true has_discount, true is_promo, "
+        "cast(null as string) other"
+    )
+    assert with_row_hash(df, ["promotion_code", "has_discount", "is_promo"]).first().hash_diff == (
+        "dc2fd623fe2929d955bf01a7e06936c4"
+    )
+    nulls = with_row_hash(df.withColumn("promotion_code", F.lit(None).cast("string")),
+                          ["promotion_code", "is_promo", "is_promo"], null_token="<NULL>")
+    assert nulls.first().hash_diff != with_row_hash(df, ["promotion_code", "is_promo", "is_promo"]).first().hash_diff
