@@ -109,6 +109,20 @@ def repeated_surrogate_keys(dim: DataFrame, key_col: str) -> DataFrame:
     )
 
 
+def orphan_keys(fact: DataFrame, fact_col: str, dim: DataFrame, dim_col: str, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Keys of ``fact[fact_col]`` that no ``dim`` row holds, with ``fact_rows``.
+
+    The fact is first reduced to one row per key (map-side combined), so the
+    anti join compares distinct keys, never fact rows; the dimension keys are
+    broadcast when their count is proven small.
+    """
+    from starweave.operators.keys import checked_broadcast
+
+    used = fact.groupBy(F.col(fact_col).alias("surrogate_key")).agg(F.count(F.lit(1)).cast("long").alias("fact_rows"))
+    keys, _ = checked_broadcast(dim.select(F.col(dim_col).alias("_sw_key")).distinct(), max_broadcast_rows)
+    return used.join(keys, used["surrogate_key"] == keys["_sw_key"], "left_anti")
+
+
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows present in only one of two tables (all columns, as multisets), with ``side``."""
     gone = before.exceptAll(after).withColumn("side", F.lit("before"))
@@ -123,6 +137,7 @@ __all__ = [
     "dimension_counts",
     "duplicate_keys",
     "first_rows",
+    "orphan_keys",
     "range_profile",
     "repeated_current_keys",
     "repeated_surrogate_keys",

@@ -139,11 +139,15 @@ _HISTORY_DIMS = f"""WITH {_product_snapshots('ps')},
 
 
 def _fact(dims: str, calendar_check: bool) -> str:
+    return f"""{dims}
+{_fact_select(calendar_check)}"""
+
+
+def _fact_select(calendar_check: bool) -> str:
     date_filter = (
         "WHERE fl.order_date BETWEEN DATE '2018-01-01' AND DATE '2022-12-31'" if calendar_check else ""
     )
-    return f"""{dims}
-SELECT fl.order_number,
+    return f"""SELECT fl.order_number,
        CAST(year(fl.order_date) * 10000 + month(fl.order_date) * 100 + day(fl.order_date) AS INTEGER) AS order_date_key,
        CAST(year(fl.ship_date) * 10000 + month(fl.ship_date) * 100 + day(fl.ship_date) AS INTEGER) AS ship_date_key,
        p.product_key, s.state_key, f.flags_key, fl.quantity, fl.unit_price, fl.discount_amount,
@@ -470,3 +474,12 @@ SELECT date, day_name, is_weekend FROM ({CALENDAR_SQL}) WHERE is_weekend ORDER B
 
 DUPLICATE_DATE_KEYS_SQL = f"""
 SELECT date_key, count(*) AS repetitions FROM ({CALENDAR_SQL}) GROUP BY date_key HAVING count(*) > 1"""
+
+FACT_ORPHAN_KEYS_SQL = f"""{_FIRST_DIMS},
+fact AS ({_fact_select(True)})
+SELECT 'dim_product' AS dim, product_key AS surrogate_key, count(*) AS fact_rows FROM fact f
+WHERE NOT EXISTS (SELECT 1 FROM pdim d WHERE d.product_key = f.product_key) GROUP BY product_key
+UNION ALL SELECT 'dim_state', state_key, count(*) FROM fact f
+WHERE NOT EXISTS (SELECT 1 FROM sdim d WHERE d.state_key = f.state_key) GROUP BY state_key
+UNION ALL SELECT 'dim_sales_flags', flags_key, count(*) FROM fact f
+WHERE NOT EXISTS (SELECT 1 FROM flags_dim d WHERE d.flags_key = f.flags_key) GROUP BY flags_key"""

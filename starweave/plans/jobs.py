@@ -459,6 +459,19 @@ def check_fact_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.first_rows(full_load(spark, source_dir).table(FACT_SALES), None, 10)
 
 
+def check_fact_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact surrogate keys that no row of the stored dimension holds, after a full load."""
+    w = full_load(spark, source_dir)
+    fact = w.table(FACT_SALES)
+    out = None
+    for name, column in ((DIM_PRODUCT, "product_key"), (DIM_STATE, "state_key"), (DIM_SALES_FLAGS, "flags_key")):
+        one = checks.orphan_keys(fact, column, w.table(name), column).select(
+            F.lit(name).alias("dim"), "surrogate_key", "fact_rows"
+        )
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
 def check_surrogate_key_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Surrogate keys held by more than one row of the product, state or flags dimension."""
     parts = [

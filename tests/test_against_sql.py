@@ -50,6 +50,7 @@ CASES = {
     "dim_product_current": sql.PRODUCT_CURRENT_SQL,
     "dim_product_as_of": sql.PRODUCT_AS_OF_SQL,
     "dim_state_current": sql.STATE_CURRENT_SQL,
+    "check_fact_orphan_keys": sql.FACT_ORPHAN_KEYS_SQL,
     "warehouse_full_load": sql.FACT_CALENDAR_CHECKED_SQL,
     "warehouse_load_dimensions": sql.DIMENSION_SIZES_SQL,
     "check_dimension_counts": sql.DIMENSION_COUNTS_SQL,

@@ -114,3 +114,11 @@ def test_lookup_misses_shuffled_equals_broadcast(spark):
     small = lookup_misses(lines, product, state, flags, calendar(spark))
     shuffled = lookup_misses(lines, product, state, flags, calendar(spark), max_broadcast_rows=0)
     assert bag(small) == bag(shuffled)
+
+
+def test_orphan_keys(spark):
+    from starweave.operators.checks import orphan_keys
+
+    fact = spark.createDataFrame([(1,), (1,), (2,), (9,), (None,)], "k long")
+    dim = spark.createDataFrame([(1,), (2,)], "k long")
+    assert {tuple(r) for r in orphan_keys(fact, "k", dim, "k").collect()} == {(9, 1), (None, 1)}
