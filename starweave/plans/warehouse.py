@@ -104,9 +104,9 @@ class Warehouse:
 
         ``as_of`` defaults to the latest product extract instant.
         """
-        if as_of is None:
-            as_of = extracted_at if extracted_at is not None else latest_extract(sources.product_extract)
         product_at = extracted_at if extracted_at is not None else latest_extract(sources.product_extract)
+        if as_of is None:
+            as_of = product_at
         state_at = extracted_at if extracted_at is not None else latest_state_extract(sources.state_extract)
         run_together(
             lambda: self._write(
@@ -150,10 +150,13 @@ class Warehouse:
         unknown = parts - ALL_PARTS
         if unknown:
             raise ValueError(f"unknown load parts: {sorted(unknown)}")
+        # The calendar and the dimensions do not depend on each other; the fact needs both stored.
+        steps = []
         if "calendar" in parts:
-            self.load_calendar(start, end)
+            steps.append(lambda: self.load_calendar(start, end))
         if "dimensions" in parts:
-            self.load_dimensions(sources, as_of)
+            steps.append(lambda: self.load_dimensions(sources, as_of))
+        run_together(*steps)
         if "facts" in parts:
             self.load_facts(sources)
 
@@ -195,8 +198,8 @@ class Warehouse:
             self._write(log, LOAD_LOG)
             performed += 1
         latest = max(r[0] for r in instants)
-        self.load_flags(sources, latest_extract(sources.product_extract) or latest)
-        self.load_calendar(start, end)
+        flags_as_of = latest_extract(sources.product_extract) or latest
+        run_together(lambda: self.load_flags(sources, flags_as_of), lambda: self.load_calendar(start, end))
         self.load_facts(sources)
         return True
 
