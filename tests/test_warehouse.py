@@ -61,3 +61,23 @@ def test_incremental_merges_equal_history(spark, sf_small):
     assert bag(jobs.dim_product_incremental_merge(spark, sf_small)) == bag(jobs.dim_product_history(spark, sf_small))
     assert bag(jobs.dim_state_incremental_merge(spark, sf_small)) == bag(jobs.dim_state_history(spark, sf_small))
     assert jobs.check_rerun_no_change(spark, sf_small).count() == 0
+
+
+def test_failed_fact_rebuild_keeps_the_previous_fact(spark, sf_small, scratch):
+    import dataclasses
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    sources = Sources.from_folder(spark, sf_small)
+    warehouse = Warehouse(TableStore(spark, scratch))
+    warehouse.load(sources)
+    before = bag(warehouse.table(FACT_SALES))
+    # A line that fails while the new fact is being written.
+    broken_lines = sources.order_lines.withColumn(
+        "quantity", F.when(F.col("quantity") > 40, F.raise_error(F.lit("bad line"))).otherwise(F.col("quantity"))
+    )
+    with pytest.raises(Exception):
+        warehouse.load(dataclasses.replace(sources, order_lines=broken_lines), only={"facts"})
+    assert warehouse.store.version(FACT_SALES) == 1
+    assert bag(warehouse.table(FACT_SALES)) == before
