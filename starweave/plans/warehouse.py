@@ -1,8 +1,10 @@
 """Loading a warehouse: the five tables in dependency order, persisted in a TableStore.
 
-Load order is calendar, product, state, flags, fact.  Calendar and fact are
-replaced on every run; the three dimensions accumulate.  Dimensions are
-written and read back before the fact is built, so the fact always carries
+The calendar and the product, state and flags dimensions do not depend on
+each other and load concurrently; the fact is built only after all of them
+are stored.  Calendar and fact are replaced on every run; the three
+dimensions accumulate.  Dimensions are written and read back before the
+fact is built, so the fact always carries
 the stored surrogate keys.  Every write publishes a new table version only
 after it is complete (see :mod:`starweave.sources.store`), so a failed or
 stopped load leaves each previous table readable, and a rerun with the
@@ -145,7 +147,7 @@ class Warehouse:
         end: str | dt.date = DEFAULT_END,
         only: Iterable[str] = ALL_PARTS,
     ) -> None:
-        """Full or partial load: any of ``calendar``, ``dimensions`` and ``facts``, in that order."""
+        """Full or partial load: any of ``calendar``, ``dimensions`` and ``facts``; the fact comes last."""
         parts = set(only)
         unknown = parts - ALL_PARTS
         if unknown:
