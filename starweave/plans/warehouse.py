@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.operators.calendar import DEFAULT_END, DEFAULT_START, calendar
-from starweave.operators.scd2 import instant
+from starweave.operators.scd2 import Scd2Spec, expire_changed, instant, new_versions
 from starweave.plans.concurrent import run_together
 from starweave.plans.facts import sales_fact
 from starweave.plans.flags import FLAGS_DIM_SCHEMA, load_flags_dim
-from starweave.plans.products import PRODUCT_DIM_SCHEMA, latest_extract, load_product_dim
-from starweave.plans.states import STATE_DIM_SCHEMA, latest_state_extract, load_state_dim
+from starweave.plans.products import PRODUCT_DIM, PRODUCT_DIM_SCHEMA, latest_extract, product_snapshot
+from starweave.plans.states import STATE_DIM, STATE_DIM_SCHEMA, latest_state_extract, state_snapshot
 from starweave.sources.extracts import Sources
 from starweave.sources.store import TableStore
 
@@ -111,16 +111,27 @@ class Warehouse:
             as_of = product_at
         state_at = extracted_at if extracted_at is not None else latest_state_extract(sources.state_extract)
         run_together(
-            lambda: self._write(
-                load_product_dim(self.table(DIM_PRODUCT), sources.product_extract, product_at, as_of), DIM_PRODUCT
+            lambda: self._load_scd2(
+                DIM_PRODUCT, product_snapshot(sources.product_extract, product_at), PRODUCT_DIM, as_of
             ),
-            lambda: self._write(
-                load_state_dim(self.table(DIM_STATE), sources.state_extract, sources.region_extract, state_at, as_of),
-                DIM_STATE,
+            lambda: self._load_scd2(
+                DIM_STATE, state_snapshot(sources.state_extract, sources.region_extract, state_at), STATE_DIM, as_of
             ),
             lambda: self.load_flags(sources, as_of),
         )
 
+    def _load_scd2(self, name: str, snapshot: DataFrame, spec: Scd2Spec, as_of) -> None:
+        """One SCD2 load of ``snapshot`` into stored dimension ``name``.
+
+        A load opens a version for every key it changes, so when it opens
+        none the dimension stays as it is and no new version is written.
+        """
+        dim = self.table(name)
+        opened = new_versions(dim, snapshot, spec, as_of)
+        if opened.limit(1).count() == 0:
+            return
+        self._write(expire_changed(dim, snapshot, spec, as_of).unionByName(opened), name)
+
     def load_flags(self, sources: Sources, as_of) -> None:
         """Append the unseen flag combinations of all order lines to ``dim_sales_flags``."""
         self._write(load_flags_dim(self.table(DIM_SALES_FLAGS), sources.order_lines, as_of), DIM_SALES_FLAGS)
@@ -208,12 +219,9 @@ class Warehouse:
     def load_dimensions_of(self, sources: Sources, when: dt.datetime) -> None:
         """Load product and state from the extract taken at ``when``, with ``as_of = when``."""
         run_together(
-            lambda: self._write(
-                load_product_dim(self.table(DIM_PRODUCT), sources.product_extract, when, when), DIM_PRODUCT
-            ),
-            lambda: self._write(
-                load_state_dim(self.table(DIM_STATE), sources.state_extract, sources.region_extract, when, when),
-                DIM_STATE,
+            lambda: self._load_scd2(DIM_PRODUCT, product_snapshot(sources.product_extract, when), PRODUCT_DIM, when),
+            lambda: self._load_scd2(
+                DIM_STATE, state_snapshot(sources.state_extract, sources.region_extract, when), STATE_DIM, when
             ),
         )
 

@@ -81,3 +81,12 @@ def test_failed_fact_rebuild_keeps_the_previous_fact(spark, sf_small, scratch):
         warehouse.load(dataclasses.replace(sources, order_lines=broken_lines), only={"facts"})
     assert warehouse.store.version(FACT_SALES) == 1
     assert bag(warehouse.table(FACT_SALES)) == before
+
+
+def test_a_load_that_changes_nothing_writes_nothing(spark, sf_small, scratch):
+    sources = Sources.from_folder(spark, sf_small)
+    warehouse = Warehouse(TableStore(spark, scratch))
+    warehouse.load(sources, only={"dimensions"})
+    versions = {n: warehouse.store.version(n) for n in (DIM_PRODUCT, DIM_STATE)}
+    warehouse.load(sources, only={"dimensions"})
+    assert {n: warehouse.store.version(n) for n in (DIM_PRODUCT, DIM_STATE)} == versions
