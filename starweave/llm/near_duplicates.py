@@ -130,28 +130,60 @@ def _dealt(docs: DataFrame, parts: int, common: np.ndarray, width: int) -> DataF
     return docs.mapInArrow(deal, "part long, ids binary, n binary, digests binary, counts binary, keys binary")
 
 
-def _shared(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per document its shingles that other classes hold too, as numbers that sort from rare to common."""
-    part = int(pdf["part"].iloc[0])
-    ids, n, digests, counts = (np.frombuffer(b"".join(pdf[c]), np.int64) for c in ("ids", "n", "digests", "counts"))
-    row = np.repeat(np.arange(len(ids)), counts)
-    if part < 0:
-        keys = np.frombuffer(b"".join(pdf["keys"]), np.int64)
-    else:
-        tokens = np.frombuffer(b"".join(pdf["keys"]), np.uint32)
-        order = np.argsort(tokens, kind="stable")
-        starts = np.flatnonzero(np.diff(tokens[order].astype(np.int64), prepend=-1))
-        held = digests[row[order]]
-        several = np.minimum.reduceat(held, starts) != np.maximum.reduceat(held, starts)
-        size = np.diff(starts, append=len(order))
-        level = np.log2(size).astype(np.int64)
-        keep = np.sort(order[np.repeat(several, size)])
-        spread = np.zeros(len(order), np.int64)
-        spread[order] = np.repeat(level, size)
-        keys = (spread[keep] << 58) | (np.int64(part) << 32) | tokens[keep].astype(np.int64)
-        row = row[keep]
-    at = np.flatnonzero(np.diff(row, prepend=-1))
-    return pd.DataFrame({"id": ids[row[at]], "n": n[row[at]], "digest": digests[row[at]], "keys": np.split(keys, at[1:]) if len(at) else []})
+def _joined_bytes(column: pd.Series, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind)
+
+
+def _shared(buckets: int):
+    """Send each document's shingles that other classes hold too to the document's bucket.
+
+    They travel as numbers that sort from rare to common, in one row per part and bucket.
+    """
+
+    def select(pdf: pd.DataFrame) -> pd.DataFrame:
+        part = int(pdf["part"].iloc[0])
+        ids, n, digests, counts = (_joined_bytes(pdf[c]) for c in ("ids", "n", "digests", "counts"))
+        row = np.repeat(np.arange(len(ids)), counts)
+        if part < 0:
+            keys = _joined_bytes(pdf["keys"])
+        else:
+            tokens = _joined_bytes(pdf["keys"], np.uint32)
+            order = np.argsort(tokens, kind="stable")
+            starts = np.flatnonzero(np.diff(tokens[order].astype(np.int64), prepend=-1))
+            held = digests[row[order]]
+            several = np.minimum.reduceat(held, starts) != np.maximum.reduceat(held, starts)
+            size = np.diff(starts, append=len(order))
+            keep = np.repeat(several, size)
+            level = np.repeat(np.log2(size).astype(np.int64), size)[keep]
+            at = order[keep]
+            keys, row = (level << 58) | (np.int64(part) << 32) | tokens[at].astype(np.int64), row[at]
+        bucket = mixed(ids[row].view(np.uint64)) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.flatnonzero(np.diff(bucket[order].astype(np.int64), prepend=-1))
+        groups = np.split(order, cuts[1:]) if len(cuts) else []
+        return pd.DataFrame(
+            [(int(bucket[g[0]]), ids[row[g]].tobytes(), n[row[g]].tobytes(), keys[g].tobytes()) for g in groups],
+            columns=["bucket", "ids", "n", "keys"],
+        )
+
+    return select
+
+
+def _rarest(percent: int):
+    """The few rarest shared shingles of each document that shares enough of them to link at all."""
+
+    def select(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids, n, keys = (_joined_bytes(pdf[c]) for c in ("ids", "n", "keys"))
+        order = np.lexsort((keys, ids))
+        ids, n, keys = ids[order], n[order], keys[order]
+        starts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
+        shared = np.diff(starts, append=len(ids))
+        needed = -(-n[starts] * percent // 100)
+        rows = np.flatnonzero(shared >= needed)
+        few = [keys[starts[r] : starts[r] + shared[r] - needed[r] + 1] for r in rows]
+        return pd.DataFrame({"id": ids[starts[rows]], "n": n[starts[rows]], "keys": few})
+
+    return select
 
 
 def candidate_families(docs: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
@@ -159,20 +191,12 @@ def candidate_families(docs: DataFrame, sizes: DataFrame, width: int, percent: i
 
     ``docs`` has the columns id and text; ``sizes`` is the table of ``set_sizes``.
     """
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    common = common_shingles(docs, "text", width)
-    dealt = _dealt(docs, total // _PART_SHINGLES + 1, common, width)
-    shared = dealt.groupBy("part").applyInPandas(_shared, "id long, n long, digest long, keys array<long>")
-    need = F.ceil(F.col("n") * percent / 100)
+    parts = (sizes.agg(F.sum("n")).first()[0] or 0) // _PART_SHINGLES + 1
+    dealt = _dealt(docs, parts, common_shingles(docs, "text", width), width)
+    shared = dealt.groupBy("part").applyInPandas(_shared(parts), "bucket long, ids binary, n binary, keys binary")
+    rarest = shared.groupBy("bucket").applyInPandas(_rarest(percent), "id long, n long, keys array<long>")
     first_of_class = sizes.groupBy("digest").agg(F.min("id").alias("id")).select("id")
-    rarest = (
-        shared.groupBy("id")
-        .agg(F.first("n").alias("n"), F.flatten(F.collect_list("keys")).alias("keys"))
-        .where(F.size("keys") >= need)
-        .select("id", "n", F.slice(F.array_sort("keys"), F.lit(1), (F.size("keys") - need + 1).cast("int")).alias("keys"))
-        .join(first_of_class, "id", "left_semi")
-    )
-    rarest = stored(rarest, "candidates")
+    rarest = stored(rarest.join(first_of_class, "id", "left_semi"), "candidates")
     keys = rarest.select("id", F.explode("keys").alias("key"))
     lows = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     edges = keys.join(lows, "key").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
@@ -180,6 +204,18 @@ def candidate_families(docs: DataFrame, sizes: DataFrame, width: int, percent: i
     return rarest.select("id", "n").join(families, "id")
 
 
+def _mostly_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose id is not in ``ids``, so that a join need not move them.
+
+    The ids set bits in a table of 2 ** 24, held in 64-bit words: at most 2 ** 18 rows, whatever the number of ids.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 24))
+    word, bit = F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(pmod(xxhash64(id), 64) as int))")
+    words = ids.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    found = rows.withColumn("word", word).join(F.broadcast(words), "word")
+    return found.where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+
+
 def _linked_in(width: int, percent: int):
     def labelled(pdf: pd.DataFrame) -> pd.DataFrame:
         sets = shingle_sets(pa.array(pdf["text"], pa.string()), width)
@@ -209,6 +245,7 @@ def near_duplicate_groups(
     sizes = stored(set_sizes(docs, id_col, text_col, width), "set-sizes")
     filled = texts.where("id is not null and text is not null")
     families = stored(candidate_families(filled, sizes.where("id is not null and n > 0"), width, percent), "families")
+    filled = _mostly_with_ids(filled, families)
 
     blocks = families.groupBy("family").agg(F.ceil(F.sum(F.col("n") + _BITMAP_WEIGHT) / block_shingles).cast("int").alias("blocks"))
     members = families.join(blocks, "family").select(
