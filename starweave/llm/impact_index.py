@@ -40,10 +40,14 @@ class ImpactIndex:
         length = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))
         own = self.ids[:, None] == query_ids[None, :]
         score = np.zeros((len(self.ids), len(queries)))
-        possible = ~own
+        possible, tried = ~own, np.inf
         for segments, rest in self.levels:
             for d, rows, impact in segments:
                 score[rows] += impact[:, None] * queries[:, d]
+            # A proof takes about as long as reading a level, so it is tried whenever what is missing has halved.
+            if rest.sum() > tried / 2 and rest is not self.levels[-1][1]:
+                continue
+            tried = rest.sum()
             missing = rest[:, None] * length * (1 + 1e-9) + 1e-6
             if len(self.ids) > k:
                 least = np.where(own, -np.inf, score - missing)
