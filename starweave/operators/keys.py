@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.sources.store import shared_folder
@@ -24,7 +24,7 @@ _ROW_ID = "_sw_row_id"
 
 # Largest dimension broadcast to every executor in a key lookup; beyond it the lookup shuffles.
 DEFAULT_BROADCAST_ROWS = 2_000_000
-# A lookup key on at least this many fact rows is joined apart from the rest when the lookup shuffles.
+# A lookup key on at least this many fact rows is spread over several tasks when the lookup shuffles.
 DEFAULT_HOT_KEY_ROWS = 5_000_000
 
 
@@ -56,26 +56,19 @@ def assign_keys(
         .checkpoint(eager=True)
     )
     partition = F.shiftright(F.col(_ROW_ID), _LOCAL_BITS).cast("int")
-    counts = dict(tagged.groupBy(partition.alias("p")).count().collect())
-    offsets, total = [], 0
-    for index in range(max(counts, default=-1) + 1):
-        offsets.append(total)
-        total += counts.get(index, 0)
-    if not offsets:
-        return tagged.select(F.lit(None).cast("long").alias(key_col), *columns)
+    counts = tagged.groupBy(partition.alias("_sw_part")).count()
+    before = Window.orderBy("_sw_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One small row per partition: how many rows the partitions before it hold.
+    offsets = counts.select("_sw_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_sw_offset"))
     position = F.col(_ROW_ID).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    key = F.lit(after) + F.element_at(F.lit(offsets), partition + 1) + position + 1
-    return tagged.select(key.cast("long").alias(key_col), *columns)
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than ``limit + 1`` of them."""
-    return df.limit(limit + 1).count() <= limit
+    key = F.lit(after) + F.col("_sw_offset") + position + 1
+    keyed = tagged.join(F.broadcast(offsets), partition == F.col("_sw_part"))
+    return keyed.select(key.cast("long").alias(key_col), *columns)
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """``broadcast(df)`` when its row count is proven at most ``max_rows``; else ``df`` unchanged."""
-    if row_count_at_most(df, max_rows):
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, counted where they lie; else ``df`` unchanged."""
+    if df.count() <= max_rows:
         return F.broadcast(df), True
     return df, False
 
@@ -105,43 +98,33 @@ def lookup_key(
     key (``how="left"``).  ``dim`` should hold one row per key
     (the current rows of a dimension).  A dimension proven small is broadcast
     so the rows are never shuffled.  Otherwise both sides shuffle on the key,
-    and key values carried by at least ``hot_key_rows`` rows are joined
-    separately against a broadcast of just their dimension rows, so no single
-    task receives a hot key's rows.  The hot keys come from one grouped count
-    (map-side combined); there are at most ``rows / hot_key_rows`` of them.
-    ``hot_key_rows=None`` skips that count, as a streaming input must.  With
-    ``null_safe`` NULL matches NULL, and a NULL key can be hot as well.
+    and a key value on at least ``hot_key_rows`` rows is spread: its rows are
+    dealt over several tasks, and its one dimension row goes to each of them.
+    That covers NULL keys too, which a left lookup keeps.  ``rows`` is read
+    twice then, once to count its keys; there are at most
+    ``rows / hot_key_rows`` hot ones.  ``hot_key_rows=None`` skips that count,
+    as a streaming input must.  With ``null_safe`` NULL matches NULL.
     """
     probe = [f"_sw_lk{i}" for i in range(len(dim_cols))]
     lookup = dim.select(*[F.col(c).alias(p) for c, p in zip(dim_cols, probe, strict=True)], F.col(key_col))
 
     small, is_small = checked_broadcast(lookup, max_broadcast_rows)
-    if is_small:
+    if is_small or hot_key_rows is None or rows.isStreaming:
         return rows.join(small, _match(rows, row_cols, small, probe, null_safe), how).drop(*probe)
-    if hot_key_rows is None or rows.isStreaming:
-        return rows.join(lookup, _match(rows, row_cols, lookup, probe, null_safe), how).drop(*probe)
 
+    shared_folder(rows.sparkSession)
     marks = [f"_sw_hot{i}" for i in range(len(row_cols))]
-    hot = (
-        rows.groupBy(*[F.col(c).alias(m) for c, m in zip(row_cols, marks, strict=True)])
-        .count()
-        .where(F.col("count") >= hot_key_rows)
-        .drop("count")
-    )
-    if not null_safe:
-        for m in marks:
-            hot = hot.where(F.col(m).isNotNull())
-    hot, hot_is_small = checked_broadcast(hot.withColumn("_sw_is_hot", F.lit(True)), max_broadcast_rows)
-    if not hot_is_small or hot.limit(1).count() == 0:
-        return rows.join(lookup, _match(rows, row_cols, lookup, probe, null_safe), how).drop(*probe)
-
-    tagged = rows.join(hot, _match(rows, row_cols, hot, marks, True), "left")
-    is_hot = F.coalesce(F.col("_sw_is_hot"), F.lit(False))
-    hot_dim = lookup.join(hot, _match(lookup, probe, hot, marks, True), "left")
-    hot_lookup = F.broadcast(hot_dim.where(is_hot).drop(*marks, "_sw_is_hot"))
-    cold_lookup = hot_dim.where(~is_hot).drop(*marks, "_sw_is_hot")
-    hot_rows = tagged.where(is_hot).drop(*marks, "_sw_is_hot")
-    cold_rows = tagged.where(~is_hot).drop(*marks, "_sw_is_hot")
-    joined_hot = hot_rows.join(hot_lookup, _match(hot_rows, row_cols, hot_lookup, probe, null_safe), how)
-    joined_cold = cold_rows.join(cold_lookup, _match(cold_rows, row_cols, cold_lookup, probe, null_safe), how)
-    return joined_hot.unionByName(joined_cold).drop(*probe)
+    hot = rows.groupBy(*[F.col(c).alias(m) for c, m in zip(row_cols, marks, strict=True)]).count()
+    hot = hot.where(F.col("count") >= hot_key_rows)
+    hot = hot.select(*marks, F.ceil(F.col("count") / hot_key_rows + 1).alias("_sw_tasks")).checkpoint()
+    hot = F.broadcast(hot)
+
+    spread = rows.join(hot, _match(rows, row_cols, hot, marks, True), "left")
+    # Not a hash of the row: exact repeats would share it.
+    task = F.pmod(F.monotonically_increasing_id(), F.col("_sw_tasks"))
+    spread = spread.withColumn("_sw_task", F.coalesce(task, F.lit(0))).drop(*marks, "_sw_tasks")
+    tasks = F.sequence(F.lit(0).cast("long"), F.coalesce(F.col("_sw_tasks") - 1, F.lit(0)))
+    copies = lookup.join(hot, _match(lookup, probe, hot, marks, True), "left")
+    copies = copies.select(*probe, key_col, F.explode(tasks).alias("_sw_copy"))
+    same = _match(spread, row_cols, copies, probe, null_safe) & (spread["_sw_task"] == copies["_sw_copy"])
+    return spread.join(copies, same, how).drop(*probe, "_sw_task", "_sw_copy")

@@ -37,13 +37,13 @@ def open_end() -> Column:
     return F.lit(OPEN_END).cast("timestamp_ntz")
 
 
-def instant(value: str | dt.datetime | Column) -> Column:
-    """A ``timestamp_ntz`` literal from text, a naive datetime or a column."""
+def instant(value: str | dt.datetime | Column | None) -> Column:
+    """A ``timestamp_ntz`` literal from text, a naive datetime or a column; None gives NULL."""
     if isinstance(value, Column):
         return value.cast("timestamp_ntz")
     if isinstance(value, dt.datetime):
         value = value.isoformat(sep=" ")
-    return F.lit(str(value)).cast("timestamp_ntz")
+    return F.lit(None if value is None else str(value)).cast("timestamp_ntz")
 
 
 @dataclass(frozen=True)
@@ -97,9 +97,15 @@ def expire_changed(dim: DataFrame, snapshot: DataFrame, spec: Scd2Spec, as_of) -
 
 
 def opening_rows(dim: DataFrame, snapshot: DataFrame, spec: Scd2Spec, as_of) -> DataFrame:
-    """Snapshot rows that have no current row once changed rows are closed, without keys."""
+    """Snapshot rows that have no current row once changed rows are closed, without keys.
+
+    ``_sw_closes`` is the surrogate key of the version that each one replaces, NULL for a new natural key.
+    """
     current = dim.where(_is_current()).select(
-        F.col(spec.natural_key), F.col("hash_diff").alias("_sw_cur_hash"), F.lit(True).alias("_sw_has_cur")
+        F.col(spec.natural_key),
+        F.col("hash_diff").alias("_sw_cur_hash"),
+        F.lit(True).alias("_sw_has_cur"),
+        F.col(spec.key_col).alias("_sw_closes"),
     )
     joined = snapshot.join(current, spec.natural_key, "left")
     stays = F.col("_sw_has_cur") & (
@@ -112,15 +118,34 @@ def opening_rows(dim: DataFrame, snapshot: DataFrame, spec: Scd2Spec, as_of) ->
         open_end().alias("end_date"),
         F.lit(True).alias("is_current"),
         F.col("hash_diff"),
+        F.col("_sw_closes"),
     )
 
 
-def new_versions(dim: DataFrame, snapshot: DataFrame, spec: Scd2Spec, as_of) -> DataFrame:
-    """The versions a load inserts, keyed from one above the largest key of ``dim`` in natural-key order."""
+def keyed_changes(dim: DataFrame, snapshot: DataFrame, spec: Scd2Spec, as_of) -> DataFrame:
+    """The opening rows of a load with their keys and ``_sw_closes``: all that the load changes, computed once."""
     rows = opening_rows(dim, snapshot, spec, as_of)
     return assign_keys(rows, [F.col(spec.natural_key).asc_nulls_first()], spec.key_col, max_key(dim, spec.key_col))
 
 
+def apply_changes(dim: DataFrame, changes: DataFrame, spec: Scd2Spec, as_of) -> DataFrame:
+    """``dim`` after the load that :func:`keyed_changes` describes."""
+    closing = changes.where(F.col("_sw_closes").isNotNull()).select(F.col("_sw_closes").alias(spec.key_col), F.lit(True).alias("_sw_ends"))
+    ends = F.col("_sw_ends").isNotNull()
+    kept = dim.join(closing, spec.key_col, "left").withColumns(
+        {
+            "end_date": F.when(ends, instant(as_of)).otherwise(F.col("end_date")),
+            "is_current": F.when(ends, F.lit(False)).otherwise(F.col("is_current")),
+        }
+    )
+    return kept.select(*spec.columns).unionByName(changes.select(*spec.columns))
+
+
+def new_versions(dim: DataFrame, snapshot: DataFrame, spec: Scd2Spec, as_of) -> DataFrame:
+    """The versions a load inserts, keyed from one above the largest key of ``dim`` in natural-key order."""
+    return keyed_changes(dim, snapshot, spec, as_of).drop("_sw_closes")
+
+
 def scd2_merge(
     dim: DataFrame,
     snapshot: DataFrame,
@@ -136,7 +161,7 @@ def scd2_merge(
     """
     if validate:
         check_unique_keys(snapshot, spec.natural_key)
-    return expire_changed(dim, snapshot, spec, as_of).unionByName(new_versions(dim, snapshot, spec, as_of))
+    return apply_changes(dim, keyed_changes(dim, snapshot, spec, as_of), spec, as_of)
 
 
 def _marked_loads(snapshots: DataFrame, spec: Scd2Spec, load_col: str) -> DataFrame:

@@ -16,6 +16,7 @@ from starweave.functions.sales import compared_code, gross_amount, net_amount
 from starweave.operators.keys import DEFAULT_BROADCAST_ROWS, checked_broadcast, lookup_key
 from starweave.operators.scd2 import current_rows
 from starweave.plans.flags import CODE_KEY, FLAGS_NATURAL_KEY, with_flag_key
+from starweave.sources.store import shared_folder
 
 FACT_COLUMNS = [
     "order_number",
@@ -187,6 +188,26 @@ def fact_totals(fact: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_month(fact: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Exact gross and net totals per order month and product category.
+
+    The fact is first summed per month and product, so only these sums meet
+    the product dimension.  NULL amounts are skipped, and a NULL category is a group of its own.
+    """
+    totals = [F.sum(c).cast("decimal(38,2)").alias(c) for c in ("gross_amount", "net_amount")]
+    month = F.floor(F.col("order_date_key") / 100).cast("int").alias("order_month")
+    sums = fact.groupBy(month, "product_key").agg(*totals)
+    year, of_year = F.floor(F.col("order_month") / 100).cast("int"), (F.col("order_month") % 100).cast("int")
+    return (
+        sums.join(product_dim.select("product_key", "product_category"), "product_key")
+        .groupBy(year.alias("year"), of_year.alias("month"), "product_category")
+        .agg(
+            F.sum("gross_amount").cast("decimal(38,2)").alias("gross_total"),
+            F.sum("net_amount").cast("decimal(38,2)").alias("net_total"),
+        )
+    )
+
+
 def duplicate_lines(lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Lines that occur more than once with every column equal (NULL equal to NULL), with ``occurrences``.
 
@@ -194,18 +215,17 @@ def duplicate_lines(lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAS
     table.  Instead a 64-bit hash of every row is grouped first (map-side
     combined, 16 bytes a row cross the network), and only rows whose hash
     repeats are grouped again on all their columns, which keeps the result
-    exact whatever the hash collides on.  The repeated hashes are broadcast
-    when their count is proven small; otherwise all rows are grouped directly.
+    exact whatever the hash collides on.  The repeated hashes are computed
+    once, and broadcast when there are few enough of them.
     """
     columns = lines.columns
+    shared_folder(lines.sparkSession)
     hashed = lines.withColumn("_sw_row_hash", F.xxhash64(*columns))
-    repeated = (
-        hashed.groupBy("_sw_row_hash").count().where(F.col("count") > 1).select("_sw_row_hash")
-    )
-    repeated, small = checked_broadcast(repeated, max_broadcast_rows)
-    candidates = hashed.join(repeated, "_sw_row_hash", "left_semi").drop("_sw_row_hash") if small else lines
+    repeated = hashed.groupBy("_sw_row_hash").count().where(F.col("count") > 1).select("_sw_row_hash").checkpoint()
+    repeated, _ = checked_broadcast(repeated, max_broadcast_rows)
     return (
-        candidates.groupBy(*columns)
+        hashed.join(repeated, "_sw_row_hash", "left_semi")
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).cast("long").alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )

@@ -267,26 +267,25 @@ def flags_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 # Facts --------------------------------------------------------------------
 
 
-def _dimensions(spark: SparkSession, s: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Product, state and flags dimensions of a first load of the latest extracts.
+def _product_dim(spark: SparkSession, s: Sources) -> DataFrame:
+    """Product dimension of a first load of the latest extract."""
+    return products.load_product_dim(empty_table(spark, products.PRODUCT_DIM_SCHEMA), s.product_extract)
 
-    They are small and each is used by a size check and then by the lookup,
-    so they are kept in executor memory (recomputed from lineage if lost).
-    """
-    as_of = products.latest_extract(s.product_extract)
 
-    def product():
-        dim = empty_table(spark, products.PRODUCT_DIM_SCHEMA)
-        return products.load_product_dim(dim, s.product_extract, as_of, as_of).persist()
+def _state_dim(spark: SparkSession, s: Sources) -> DataFrame:
+    """State dimension of a first load of the latest extracts."""
+    return states.load_state_dim(empty_table(spark, states.STATE_DIM_SCHEMA), s.state_extract, s.region_extract)
+
 
-    def state():
-        dim = empty_table(spark, states.STATE_DIM_SCHEMA)
-        return states.load_state_dim(dim, s.state_extract, s.region_extract, as_of=as_of).persist()
+def _flags_dim(spark: SparkSession, s: Sources) -> DataFrame:
+    """Flags dimension of a first load of all order lines."""
+    as_of = products.latest_extract(s.product_extract)
+    return flags.load_flags_dim(empty_table(spark, flags.FLAGS_DIM_SCHEMA), s.order_lines, as_of)
 
-    def flag_dim():
-        return flags.load_flags_dim(empty_table(spark, flags.FLAGS_DIM_SCHEMA), s.order_lines, as_of).persist()
 
-    return tuple(run_together(product, state, flag_dim))
+def _dimensions(spark: SparkSession, s: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Product, state and flags dimensions of a first load; their rows are checkpointed when keys are assigned."""
+    return tuple(run_together(*[lambda build=build: build(spark, s) for build in (_product_dim, _state_dim, _flags_dim)]))
 
 
 def fact_date_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,22 +301,19 @@ def fact_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
 def current_key_lookup_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines with the key of their current product."""
     s = _sources(spark, source_dir)
-    product, _, _ = _dimensions(spark, s)
-    return facts.lookup_product(s.order_lines, product)
+    return facts.lookup_product(s.order_lines, _product_dim(spark, s))
 
 
 def current_key_lookup_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines with the key of their customer's current state."""
     s = _sources(spark, source_dir)
-    _, state, _ = _dimensions(spark, s)
-    return facts.lookup_state(s.order_lines, state)
+    return facts.lookup_state(s.order_lines, _state_dim(spark, s))
 
 
 def current_key_lookup_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines with the key of their flag combination."""
     s = _sources(spark, source_dir)
-    _, _, flag_dim = _dimensions(spark, s)
-    return facts.lookup_flags(s.order_lines, flag_dim)
+    return facts.lookup_flags(s.order_lines, _flags_dim(spark, s))
 
 
 def fact_sales_calendar_checked(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -341,6 +337,18 @@ def fact_lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.lookup_misses(s.order_lines, product, state, flag_dim, calendar(spark))
 
 
+def fact_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross and net sales per order month and present product category."""
+    s = _sources(spark, source_dir)
+    product, state, flag_dim = _dimensions(spark, s)
+    return facts.sales_by_month(facts.sales_fact(s.order_lines, product, state, flag_dim, calendar(spark)), product)
+
+
+def product_version_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which tracked attributes every product version changed."""
+    return products.version_changes(dim_product_history(spark, source_dir))
+
+
 def fact_ship_date_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ship-date quality of the calendar-checked fact."""
     return facts.ship_date_profile(fact_sales_calendar_checked(spark, source_dir), calendar(spark))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,6 +110,21 @@ def product_history(extract: DataFrame) -> DataFrame:
     return scd2_history(product_snapshots(extract), PRODUCT_DIM, "extracted_at")
 
 
+def version_changes(history: DataFrame) -> DataFrame:
+    """Every version of ``history`` with its number and, per tracked attribute, whether it differs from the version before.
+
+    NULL and empty text are equal, as in the digest; a product's first version has NULL flags.
+    """
+    versions = Window.partitionBy("product_id_nk").orderBy("start_date")
+    flags = []
+    for attr in PRODUCT_ATTRS:
+        value = F.coalesce(F.col(attr).cast("string"), F.lit(""))
+        name = attr.removeprefix("product_").removeprefix("retail_")
+        flags.append((value != F.lag(value).over(versions)).alias(f"{name}_changed"))
+    number = F.row_number().over(versions).alias("version_number")
+    return history.select("product_key", "product_id_nk", "start_date", number, *flags)
+
+
 def load_product_dim(
     dim: DataFrame,
     extract: DataFrame,

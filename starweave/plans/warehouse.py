@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.operators.calendar import DEFAULT_END, DEFAULT_START, calendar
-from starweave.operators.scd2 import Scd2Spec, expire_changed, instant, new_versions
+from starweave.operators.scd2 import Scd2Spec, apply_changes, instant, keyed_changes
 from starweave.plans.concurrent import run_together
 from starweave.plans.facts import sales_fact
 from starweave.plans.flags import FLAGS_DIM_SCHEMA, load_flags_dim
@@ -110,15 +110,11 @@ class Warehouse:
         if as_of is None:
             as_of = product_at
         state_at = extracted_at if extracted_at is not None else latest_state_extract(sources.state_extract)
-        run_together(
-            lambda: self._load_scd2(
-                DIM_PRODUCT, product_snapshot(sources.product_extract, product_at), PRODUCT_DIM, as_of
-            ),
-            lambda: self._load_scd2(
-                DIM_STATE, state_snapshot(sources.state_extract, sources.region_extract, state_at), STATE_DIM, as_of
-            ),
-            lambda: self.load_flags(sources, as_of),
-        )
+        product = product_snapshot(sources.product_extract, product_at)
+        self._load_scd2(DIM_PRODUCT, product, PRODUCT_DIM, as_of)
+        state = state_snapshot(sources.state_extract, sources.region_extract, state_at)
+        self._load_scd2(DIM_STATE, state, STATE_DIM, as_of)
+        self.load_flags(sources, as_of)
 
     def _load_scd2(self, name: str, snapshot: DataFrame, spec: Scd2Spec, as_of) -> None:
         """One SCD2 load of ``snapshot`` into stored dimension ``name``.
@@ -127,14 +123,16 @@ class Warehouse:
         none the dimension stays as it is and no new version is written.
         """
         dim = self.table(name)
-        opened = new_versions(dim, snapshot, spec, as_of)
-        if opened.limit(1).count() == 0:
-            return
-        self._write(expire_changed(dim, snapshot, spec, as_of).unionByName(opened), name)
+        changes = keyed_changes(dim, snapshot, spec, as_of)
+        if changes.limit(1).count():
+            self._write(apply_changes(dim, changes, spec, as_of), name)
 
     def load_flags(self, sources: Sources, as_of) -> None:
         """Append the unseen flag combinations of all order lines to ``dim_sales_flags``."""
-        self._write(load_flags_dim(self.table(DIM_SALES_FLAGS), sources.order_lines, as_of), DIM_SALES_FLAGS)
+        dim = self.table(DIM_SALES_FLAGS)
+        merged = load_flags_dim(dim, sources.order_lines, as_of)
+        if merged.count() > dim.count():
+            self._write(merged, DIM_SALES_FLAGS)
 
     def build_facts(self, sources: Sources, calendar_check: bool = True) -> DataFrame:
         """The fact rebuilt from all order lines against the stored dimensions (and calendar)."""
@@ -163,13 +161,11 @@ class Warehouse:
         unknown = parts - ALL_PARTS
         if unknown:
             raise ValueError(f"unknown load parts: {sorted(unknown)}")
-        # The calendar and the dimensions do not depend on each other; the fact needs both stored.
-        steps = []
+        # One after another, so that a failed step leaves all later tables as they were.
         if "calendar" in parts:
-            steps.append(lambda: self.load_calendar(start, end))
+            self.load_calendar(start, end)
         if "dimensions" in parts:
-            steps.append(lambda: self.load_dimensions(sources, as_of))
-        run_together(*steps)
+            self.load_dimensions(sources, as_of)
         if "facts" in parts:
             self.load_facts(sources)
 
@@ -210,7 +206,7 @@ class Warehouse:
             log = self.table(LOAD_LOG).union(self.spark.range(1).select(instant(when).alias("extracted_at")))
             self._write(log, LOAD_LOG)
             performed += 1
-        latest = max(r[0] for r in instants)
+        latest = max((r[0] for r in instants), default=None)
         flags_as_of = latest_extract(sources.product_extract) or latest
         run_together(lambda: self.load_flags(sources, flags_as_of), lambda: self.load_calendar(start, end))
         self.load_facts(sources)

@@ -23,14 +23,15 @@ FLAGS_TABLE = "dim_sales_flags"
 
 
 def apply_flags_batch(store: TableStore, batch: DataFrame, batch_id: int, table: str = FLAGS_TABLE) -> None:
-    """Append the unseen combinations of one batch as version ``batch_id + 1`` of ``table``."""
+    """Append the unseen combinations of one batch as version ``batch_id + 1`` of ``table``; without any, no version is written."""
     version = batch_id + 1
     if any(v == version for v, _ in store.committed(table)):
         return
     as_of = batch.agg(F.max("loaded_at")).first()[0]
     base = store.read(table, FLAGS_DIM_SCHEMA, version=batch_id)
-    merged = base if as_of is None else load_flags_dim(base, batch, as_of)
-    store.write(merged, table, version=version)
+    merged = load_flags_dim(base, batch, as_of)
+    if merged.count() > base.count():
+        store.write(merged, table, version=version)
 
 
 def start_flags_stream(

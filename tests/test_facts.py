@@ -89,7 +89,7 @@ def test_fact_does_not_depend_on_partitioning(spark):
 def test_fact_plan_broadcasts_small_dimensions(spark):
     product, state = _dims(spark)
     lines = _lines(spark)
-    flags = load_flags_dim(spark.createDataFrame([], FLAGS_DIM_SCHEMA), lines, "2024-01-01")
+    flags = load_flags_dim(spark.createDataFrame([], FLAGS_DIM_SCHEMA), lines, "2024-01-01").checkpoint()
     fact = sales_fact(lines, product, state, flags, calendar(spark))
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 4

@@ -58,4 +58,4 @@ def test_replayed_batch_is_applied_once(spark, sf_small, scratch):
     apply_flags_batch(store, lines, 0)
     apply_flags_batch(store, lines, 1)
     assert bag(store.read(FLAGS_TABLE, FLAGS_DIM_SCHEMA)) == before
-    assert store.version(FLAGS_TABLE) == 2
+    assert store.version(FLAGS_TABLE) == 1
