@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.storage import stored
+from starweave.llm.storage import mostly_with_ids, stored
 from starweave.operators.keys import checked_broadcast
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -112,7 +112,7 @@ def find_contamination(
         none = F.array().cast("array<string>")
         return counted.select(F.col("id").alias(id_col), "n_words", F.lit(0).cast("long").alias("n_hit"), none.alias("items"))
     places = stored(places.groupBy("id").agg(F.collect_set(F.struct("length", "start")).alias("places")), "benchmark-places")
-    near = texts.join(places, "id").select("id", words_of(F.col("text")).alias("all"), "places")
+    near = mostly_with_ids(texts, places).join(places, "id").select("id", words_of(F.col("text")).alias("all"), "places")
     near = near.select("id", F.explode_outer(_bound(F.col("all"), lambda w: F.transform("places", lambda p: F.struct(
         p["length"].alias("length"), p["start"].alias("start"), F.slice(w, p["start"], p["length"]).alias("words"))))).alias("w"))
     known, _ = checked_broadcast(windows, 200_000)

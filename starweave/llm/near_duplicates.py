@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from starweave.llm.components import connected_components
 from starweave.llm.shingles import mixed, shingle_sets
 from starweave.llm.signature_tree import link_labels
-from starweave.llm.storage import stored
+from starweave.llm.storage import mostly_with_ids, stored
 
 _PART_SHINGLES = 4_000_000
 _BLOCK_SHINGLES = 2_000_000
@@ -204,18 +204,6 @@ def candidate_families(docs: DataFrame, sizes: DataFrame, width: int, percent: i
     return rarest.select("id", "n").join(families, "id")
 
 
-def _mostly_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose id is not in ``ids``, so that a join need not move them.
-
-    The ids set bits in a table of 2 ** 24, held in 64-bit words: at most 2 ** 18 rows, whatever the number of ids.
-    """
-    place = F.pmod(F.xxhash64("id"), F.lit(1 << 24))
-    word, bit = F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(pmod(xxhash64(id), 64) as int))")
-    words = ids.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    found = rows.withColumn("word", word).join(F.broadcast(words), "word")
-    return found.where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
-
-
 def _linked_in(width: int, percent: int):
     def labelled(pdf: pd.DataFrame) -> pd.DataFrame:
         sets = shingle_sets(pa.array(pdf["text"], pa.string()), width)
@@ -245,7 +233,7 @@ def near_duplicate_groups(
     sizes = stored(set_sizes(docs, id_col, text_col, width), "set-sizes")
     filled = texts.where("id is not null and text is not null")
     families = stored(candidate_families(filled, sizes.where("id is not null and n > 0"), width, percent), "families")
-    filled = _mostly_with_ids(filled, families)
+    filled = mostly_with_ids(filled, families)
 
     blocks = families.groupBy("family").agg(F.ceil(F.sum(F.col("n") + _BITMAP_WEIGHT) / block_shingles).cast("int").alias("blocks"))
     members = families.join(blocks, "family").select(

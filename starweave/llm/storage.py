@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starweave.sources.store import shared_folder
 
@@ -23,3 +24,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def mostly_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose id is not in ``ids``, so that a join need not move them.
+
+    The ids set bits in a table of 2 ** 24, held in 64-bit words: at most 2 ** 18 rows, whatever the number of ids.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 24))
+    word, bit = F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(pmod(xxhash64(id), 64) as int))")
+    words = ids.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    found = rows.withColumn("word", word).join(F.broadcast(words), "word")
+    return found.where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
