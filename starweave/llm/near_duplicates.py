@@ -18,7 +18,8 @@ similarity of at least ``percent`` / 100.  All pairs are never compared:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -64,20 +65,22 @@ def set_sizes(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFr
     return rows.mapInArrow(sizes, "id long, n long, digest long")
 
 
-def common_shingles(docs: DataFrame, text_col: str, width: int, share: float = _COMMON_SHARE) -> np.ndarray:
-    """Hashes of all shingles held by at least ``share`` of the documents, rarest first.
+def common_hashes(
+    docs: DataFrame, text_col: str, sets: Callable[[pa.Array], list[np.ndarray]], share: float = _COMMON_SHARE
+) -> np.ndarray:
+    """All hashes that ``sets`` finds in at least ``share`` of the documents, rarest first.
 
     Each batch and each partition drops what is in less than a quarter of that
-    share of its own documents, so at least half of a common shingle's count
+    share of its own documents, so at least half of a common hash's count
     remains, and half the share decides.  That leaves at most
-    (2 * mean set size / ``share``) shingles, whatever the number of documents.
+    (2 * mean set size / ``share``) hashes, whatever the number of documents.
     """
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, counts, rows = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
         for batch in batches:
             rows += len(batch)
-            found, n = np.unique(np.concatenate([values[:0], *shingle_sets(batch.column(0), width)]), return_counts=True)
+            found, n = np.unique(np.concatenate([values[:0], *sets(batch.column(0))]), return_counts=True)
             held = n >= max(2, share * len(batch) / 4)
             values, at = np.unique(np.concatenate([values, found[held]]), return_inverse=True)
             counts = np.bincount(at, np.concatenate([counts, n[held]]), len(values)).astype(np.int64)
@@ -192,7 +195,7 @@ def candidate_families(docs: DataFrame, sizes: DataFrame, width: int, percent: i
     ``docs`` has the columns id and text; ``sizes`` is the table of ``set_sizes``.
     """
     parts = (sizes.agg(F.sum("n")).first()[0] or 0) // _PART_SHINGLES + 1
-    dealt = _dealt(docs, parts, common_shingles(docs, "text", width), width)
+    dealt = _dealt(docs, parts, common_hashes(docs, "text", partial(shingle_sets, width=width)), width)
     shared = dealt.groupBy("part").applyInPandas(_shared(parts), "bucket long, ids binary, n binary, keys binary")
     rarest = shared.groupBy("bucket").applyInPandas(_rarest(percent), "id long, n long, keys array<long>")
     first_of_class = sizes.groupBy("digest").agg(F.min("id").alias("id")).select("id")

@@ -1,10 +1,12 @@
 """Text quality by perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
-The model is over characters in 40 classes, of order 4.  Counts are summed over
-all trusted texts, and joined with the counts of their contexts to give the
-discounted probabilities of each order.  The finished model has at most
-40 ** 4 entries whatever the corpus, so every task can hold it.  A document is kept when its
-perplexity is within what trusted documents of its language show.
+The model is over pairs of words.  The logarithm of a text's probability is a
+sum with one weight for each of its words and pairs, so scoring is a join: the
+words and pairs of all documents meet the model's weights in shards, and each
+shard returns one sum per document.  Words and pairs that a large share of the
+documents hold are weighed where the text is read.  A document is kept when its
+perplexity is within what trusted documents of its language show that the model
+has not seen.
 """
 
 from __future__ import annotations
@@ -12,105 +14,159 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.llm.near_duplicates import common_hashes
+from starweave.llm.shingles import mixed, word_hashes
 from starweave.llm.storage import stored
 
-CLASSES, ORDER = 40, 4
+_SHARD_BYTES = 24_000_000
+_WORD = (1 << 32) - 1
 
 
-def _classes() -> np.ndarray:
-    """Class of each byte: 26 letters, capitals, digits, white space, common marks, other ASCII, and bytes of other characters."""
-    out = np.full(256, 26, np.int64)
-    out[[9, 32]], out[[10, 13]] = 27, 28
-    for code in range(33, 127):
-        char = chr(code)
-        if char.islower():
-            out[code] = code - ord("a")
-        elif char.isupper():
-            out[code] = 29
-        elif char.isdigit():
-            out[code] = 30
-        else:
-            out[code] = {".": 31, ",": 32, "'": 33, '"': 33, "-": 33}.get(char, 34)
-    out[128:] = 35 + np.arange(128) % 5
-    return out
+def _pairs_and_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word pairs and words of each text as numbers, with the text's bounds as word 0.
 
-
-_CLASS = _classes()
+    A word is a 31-bit hash.  A pair holds its first word in the upper half;
+    words alone are negative.
+    """
+    for hashes in word_hashes(texts):
+        words = np.zeros(len(hashes) + 2, np.int64)
+        words[1:-1] = (hashes >> np.uint64(33)).astype(np.int64)
+        yield words[:-1] << 32 | words[1:], -1 - words[1:]
 
 
-def _grams(text: bytes | None) -> np.ndarray:
-    """The class n-grams of a text as numbers of base ``CLASSES``, with a line break before its start."""
-    codes = _CLASS[np.frombuffer(b"\n" * (ORDER - 1) + (text or b""), np.uint8)]
-    out = codes[: len(codes) - ORDER + 1]
-    for i in range(1, ORDER):
-        out = out * CLASSES + codes[i : len(codes) - ORDER + 1 + i]
-    return out
+def _gram_sets(texts: pa.Array) -> list[np.ndarray]:
+    return [np.unique(np.concatenate(found)).view(np.uint64) for found in _pairs_and_words(texts)]
 
 
-def gram_counts(texts: DataFrame, text_col: str) -> DataFrame:
-    """``(gram, n)``: how often each class n-gram occurs in all texts, summed per batch before any exchange."""
+def pair_counts(texts: DataFrame, text_col: str) -> DataFrame:
+    """``(pair, n)``: how often each word pair occurs in all texts, summed per batch before any exchange."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_grams(t) for t in batch.column(0).cast(pa.binary()).to_pylist() if t]
-            grams, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], names=["gram", "n"])
+            found = [pairs for pairs, _ in _pairs_and_words(batch.column(0)) if len(pairs) > 1]
+            pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
-    found = texts.select(text_col).mapInArrow(count, "gram long, n long")
-    return found.groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.select(text_col).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
-def _discounts(counts: DataFrame) -> list[float]:
-    """The three discounts of modified Kneser-Ney smoothing, for counts of 1, 2 and more."""
+def _with_discount(counts: DataFrame) -> DataFrame:
+    """Add the discount of modified Kneser-Ney smoothing, which differs for counts of 1, 2 and more."""
     n = counts.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
-    if not all(n):
-        return [0.5, 0.75, 0.9]
-    y = n[0] / (n[0] + 2 * n[1])
-    return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3)]
-
-
-def train_model(trusted: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Log-probability of every class n-gram's last class after the others; without any text all are alike."""
-    levels, counts = [], stored(gram_counts(trusted, text_col), "gram-counts")
-    for order in range(ORDER, 1, -1):
-        one, two, more = _discounts(counts)
-        discount = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        grams = counts.select("gram", "n", discount.alias("discount"), F.floor(F.col("gram") / CLASSES).alias("context"))
-        contexts = grams.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("freed"))
-        joined = grams.join(contexts, "context")
-        levels.append(
-            joined.select("gram", "context", ((F.col("n") - F.col("discount")) / F.col("total")).alias("own"), (F.col("freed") / F.col("total")).alias("rest")).toPandas()
-        )
-        # Lower orders count in how many contexts an n-gram was seen, not how often.
-        counts = counts.groupBy((F.col("gram") % CLASSES ** (order - 1)).alias("gram")).agg(F.count("*").alias("n"))
-    first = counts.toPandas()
-    p = np.full(CLASSES, 0.5)
-    p[first["gram"].to_numpy(np.int64)] += first["n"]
-    p /= p.sum()
-    for level in reversed(levels):
-        own, rest = np.zeros(len(p) * CLASSES), np.ones(len(p))
-        own[level["gram"].to_numpy(np.int64)] = level["own"]
-        rest[level["context"].to_numpy(np.int64)] = level["rest"]
-        p = own + np.repeat(rest, CLASSES) * np.tile(p, CLASSES)
-    return np.log(p).astype(np.float32)
-
-
-def perplexity(docs: DataFrame, model: np.ndarray, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``perplexity`` per character of the whole text; NULL for NULL and empty texts."""
-    docs = docs.drop("perplexity")
-    at, shared = docs.columns.index(text_col), docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    one, two, more = 0.5, 0.75, 0.9
+    if all(n):
+        y = n[0] / (n[0] + 2 * n[1])
+        one, two, more = (min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3))
+    return counts.withColumn("discount", F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more))
+
+
+def train_model(trusted: DataFrame, text_col: str = "text") -> tuple[DataFrame, float]:
+    """``(gram, weight)`` for every word and word pair of the trusted texts, and the log-probability of an unseen word.
+
+    A text's log-probability is that of as many unseen words, plus the weights of all its words and pairs.
+    """
+    pairs = _with_discount(stored(pair_counts(trusted, text_col), "pair-counts"))
+    first, second = F.shiftright("pair", 32), F.col("pair").bitwiseAND(F.lit(_WORD))
+    # A word's own probability follows from how many different words it was seen behind.
+    words = _with_discount(stored(pairs.groupBy(second.alias("word")).agg(F.count("*").alias("n")), "word-counts"))
+    total, freed, known = words.agg(F.sum("n"), F.sum("discount"), F.count("*")).first()
+    if not known:
+        return words.select(F.col("word").alias("gram"), F.col("discount").alias("weight")), 0.0
+    unseen = freed / total / (known + 1)
+    contexts = pairs.groupBy(first.alias("word")).agg(F.sum("n").alias("followed"), F.sum("discount").alias("freed"))
+    words = words.select("word", ((F.col("n") - F.col("discount")) / total + unseen).alias("p"))
+    words = stored(words.join(contexts, "word").withColumn("rest", F.col("freed") / F.col("followed")), "words")
+    before = words.select(F.col("word").alias("first"), "followed", "rest")
+    seen = pairs.withColumn("first", first).withColumn("word", second).join(before, "first").join(words.select("word", "p"), "word")
+    own = (F.col("n") - F.col("discount")) / F.col("followed")
+    of_pairs = seen.select(F.col("pair").alias("gram"), F.log1p(own / F.col("rest") / F.col("p")).alias("weight"))
+    of_words = words.select((-1 - F.col("word")).alias("gram"), F.log(F.col("p") / unseen * F.col("rest")).alias("weight"))
+    return stored(of_pairs.union(of_words), "weights"), float(np.log(unseen))
+
+
+def _sharded(grams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each shard with the places of its grams and their 32-bit names within it."""
+    names = mixed(grams.view(np.uint64))
+    shard = (names >> np.uint64(32)) % np.uint64(shards)
+    order = np.argsort(shard, kind="stable")
+    cuts = np.flatnonzero(np.diff(shard[order].astype(np.int64), prepend=-1))
+    for at in np.split(order, cuts[1:]) if len(cuts) else []:
+        yield int(shard[at[0]]), at, names[at].astype(np.uint32)
+
+
+def _weights_by_shard(shards: int):
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(at).cast(pa.binary()).to_pylist()
-            values = [float(np.exp(-shared.value[_grams(t)].mean(dtype=np.float64))) if t else None for t in texts]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.float64())], names=[*batch.schema.names, "perplexity"])
+            weights = batch.column(1).to_numpy().astype(np.float32)
+            rows = [(s, names.tobytes(), weights[at].tobytes()) for s, at, names in _sharded(batch.column(0).to_numpy(), shards)]
+            yield pa.RecordBatch.from_pylist([dict(zip(("shard", "names", "weights"), r, strict=True)) for r in rows], _WEIGHTS)
+
+    return deal
+
 
-    return docs.mapInArrow(score, docs.select("*", F.lit(None).cast("double").alias("perplexity")).schema)
+_WEIGHTS = pa.schema([("shard", pa.int64()), ("names", pa.binary()), ("weights", pa.binary())])
+_TEXTS = pa.schema([("shard", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()), ("names", pa.binary()), ("sums", pa.binary())])
+
+
+def _sum_in_shard(texts: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    """``(key, n, total)``: the summed weights of each text's grams in one shard."""
+    names, weights = np.frombuffer(b"".join(model["names"]), np.uint32), np.frombuffer(b"".join(model["weights"]), np.float32)
+    order = np.argsort(names)
+    names, weights = np.append(names[order], np.uint32(0)), np.append(weights[order], np.float32(0))
+    out = []
+    for keys, counts, wanted, sums in zip(texts["keys"], texts["counts"], texts["names"], texts["sums"], strict=True):
+        keys, counts = np.frombuffer(keys, np.int64), np.frombuffer(counts, np.int64)
+        if sums is not None:
+            out.append(pd.DataFrame({"key": keys, "n": counts, "total": np.frombuffer(sums)}))
+            continue
+        wanted = np.frombuffer(wanted, np.uint32)
+        at = np.searchsorted(names[:-1], wanted)
+        found = np.where(names[at] == wanted, weights[at], 0)
+        totals = np.bincount(np.repeat(np.arange(len(keys)), counts), found, len(keys))
+        out.append(pd.DataFrame({"key": keys, "n": 0, "total": totals})[totals != 0])
+    return pd.concat(out) if out else pd.DataFrame({"key": [], "n": [], "total": []})
+
+
+def perplexity(docs: DataFrame, model: DataFrame, unseen: float) -> DataFrame:
+    """``(key, perplexity)`` per word for all texts of ``docs (key, text)`` that have words.
+
+    Rows that share a key must share their text; they give one row.
+    """
+    shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _SHARD_BYTES + 1
+    common = pa.table({"gram": np.sort(common_hashes(docs, "text", _gram_sets).view(np.int64))})
+    common = docs.sparkSession.createDataFrame(common).join(model, "gram", "left").fillna(0.0, "weight").orderBy("gram").toPandas()
+    known = docs.sparkSession.sparkContext.broadcast((common["gram"].to_numpy(np.int64), common["weight"].to_numpy(np.float64)))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, weights = known.value
+        common, weights = np.append(common, 0), np.append(weights, 0.0)
+        for batch in batches:
+            found = [(row, *grams) for row, grams in enumerate(_pairs_and_words(batch.column(1))) if len(grams[0]) > 1]
+            if not found:
+                continue
+            keys = batch.column(0).to_numpy()[[row for row, _, _ in found]]
+            n = np.array([len(pairs) for _, pairs, _ in found], np.int64)
+            grams, text = np.concatenate([g for _, *both in found for g in both]), np.repeat(np.arange(len(n)), 2 * n)
+            at = np.searchsorted(common[:-1], grams)
+            here = (common[at] == grams) & (at < len(common) - 1)
+            sums = np.bincount(text[here], weights[at[here]], len(n))
+            rows = [(int(keys[0] % shards), keys.tobytes(), n.tobytes(), None, sums.tobytes())]
+            grams, text = grams[~here], text[~here]
+            for shard, places, names in _sharded(grams, shards):
+                texts, counts = np.unique(text[places], return_counts=True)
+                rows.append((shard, keys[texts].tobytes(), counts.astype(np.int64).tobytes(), names.tobytes(), None))
+            yield pa.RecordBatch.from_pylist([dict(zip(_TEXTS.names, r, strict=True)) for r in rows], _TEXTS)
+
+    texts = docs.mapInArrow(deal, "shard long, keys binary, counts binary, names binary, sums binary")
+    weights = model.mapInArrow(_weights_by_shard(shards), "shard long, names binary, weights binary")
+    sums = texts.groupBy("shard").cogroup(weights.groupBy("shard")).applyInPandas(_sum_in_shard, "key long, n long, total double")
+    sums = sums.groupBy("key").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    return sums.select("key", F.exp(-(F.col("total") / F.col("n") + unseen)).alias("perplexity"))
 
 
 def classify_quality(
@@ -120,21 +176,25 @@ def classify_quality(
     text_col: str = "text",
     language_col: str = "lang",
     quantile: float = 0.995,
-    slack: float = 1.2,
+    slack: float = 3.0,
 ) -> DataFrame:
     """``(id_col, language_col, perplexity, threshold, keep)`` for every row.
 
-    The model is trained on the rows whose id is in ``trusted_ids``.  The threshold
-    of a language is ``slack`` times the ``quantile`` of its trusted documents'
-    perplexity; a NULL language or one without trusted text takes that of
-    all trusted documents.  NULL and empty texts are not kept.  With no
-    trusted text at all, every other document is.
+    The model is trained on the rows whose id is in ``trusted_ids``, but for a
+    tenth of them, chosen by id.  The threshold of a language is ``slack`` times
+    the ``quantile`` of the perplexity of that tenth; a NULL language or one
+    without such documents takes that of all of them.  NULL texts and texts
+    without words have no perplexity and are not kept.  With no trusted text to
+    compare with, every other document is.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(language_col).alias("language"))
+    rows = rows.withColumn("key", F.xxhash64("id", "text"))
     trusted_ids = trusted_ids.select(F.col(id_col).alias("id")).distinct()
-    model = train_model(rows.join(trusted_ids, "id", "left_semi"), "text")
-    scored = stored(perplexity(rows, model, "text").select("id", "language", "perplexity"), "perplexity")
-    good = scored.join(trusted_ids, "id", "left_semi").where("perplexity is not null")
+    held_out = F.pmod(F.xxhash64("id"), F.lit(10)) == 0
+    model, unseen = train_model(rows.join(trusted_ids.where(~held_out), "id", "left_semi"))
+    scores = perplexity(rows.select("key", "text"), model, unseen)
+    scored = stored(rows.select("id", "language", "key").join(scores, "key", "left").drop("key"), "perplexity")
+    good = scored.join(trusted_ids.where(held_out), "id", "left_semi").where("perplexity is not null")
     top = F.percentile_approx("perplexity", quantile, 10000) * slack
     overall = good.agg(top).first()[0]
     limits = good.where("language is not null").groupBy("language").agg(top.alias("own"))

@@ -6,6 +6,8 @@ A 64-bit hash stands for each run of ``width`` words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -58,17 +60,24 @@ def _set_of(data: np.ndarray, width: int) -> np.ndarray:
     return np.unique(total)
 
 
+def _each_text(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The UTF-8 bytes of each text; none for NULL."""
+    texts = texts.cast(pa.large_binary())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    for a, b, valid in zip(offsets[:-1], offsets[1:], texts.is_valid().to_numpy(zero_copy_only=False), strict=True):
+        yield data[a:b] if valid else data[:0]
+
+
+def word_hashes(texts: pa.Array) -> list[np.ndarray]:
+    """The hash of every word of each text, in order."""
+    return [_word_hashes(data)[1] if len(data) else np.zeros(0, np.uint64) for data in _each_text(texts)]
+
+
 def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text.
 
     A text of fewer than ``width`` words has one shingle of all of them; NULL
     and texts without words have none.
     """
-    texts = texts.cast(pa.large_binary())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    empty = np.zeros(0, np.uint64)
-    return [
-        _set_of(data[a:b], width) if b > a and valid else empty
-        for a, b, valid in zip(offsets[:-1], offsets[1:], texts.is_valid().to_numpy(zero_copy_only=False), strict=True)
-    ]
+    return [_set_of(data, width) if len(data) else np.zeros(0, np.uint64) for data in _each_text(texts)]
