@@ -143,7 +143,10 @@ def _fact(dims: str, calendar_check: bool) -> str:
 {_fact_select(calendar_check)}"""
 
 
-def _fact_select(calendar_check: bool) -> str:
+def _fact_select(
+    calendar_check: bool, lines="fl", products="pdim", states="sdim", flags="flags_dim", holds="{0}.is_current"
+) -> str:
+    """The fact of ``lines``; ``holds`` says which version ``{0}`` of a product or state a line takes."""
     date_filter = (
         "WHERE fl.order_date BETWEEN DATE '2018-01-01' AND DATE '2022-12-31'" if calendar_check else ""
     )
@@ -153,10 +156,10 @@ def _fact_select(calendar_check: bool) -> str:
        p.product_key, s.state_key, f.flags_key, fl.quantity, fl.unit_price, fl.discount_amount,
        CAST(fl.quantity * fl.unit_price AS DECIMAL(18,2)) AS gross_amount,
        CAST(fl.quantity * fl.unit_price - fl.discount_amount AS DECIMAL(18,2)) AS net_amount
-FROM fl
-JOIN pdim p ON p.is_current AND p.product_id_nk = fl.product_id
-JOIN sdim s ON s.is_current AND s.state_id_nk = fl.customer_state_id
-JOIN flags_dim f ON f.code_key IS NOT DISTINCT FROM fl.code_key AND f.has_discount = fl.has_discount
+FROM {lines} fl
+JOIN {products} p ON {holds.format('p')} AND p.product_id_nk = fl.product_id
+JOIN {states} s ON {holds.format('s')} AND s.state_id_nk = fl.customer_state_id
+JOIN {flags} f ON f.code_key IS NOT DISTINCT FROM fl.code_key AND f.has_discount = fl.has_discount
                  AND f.is_promo = fl.is_promo
 {date_filter}"""
 
@@ -415,6 +418,58 @@ FACT_CALENDAR_CHECKED_SQL = _fact(_FIRST_DIMS, True)
 FACT_UNCHECKED_SQL = _fact(_FIRST_DIMS, False)
 FACT_AFTER_QUARTERLY_LOADS_SQL = _fact(_HISTORY_DIMS, True)
 
+
+
+def _days_held(name: str, dim: str, nk: str) -> str:
+    """CTE ``name``: versions of ``dim`` with the order days ``from_day <= day < to_day`` they hold."""
+    order = f"OVER (PARTITION BY {nk} ORDER BY start_date)"
+    return f"""
+{name} AS (SELECT *, CASE WHEN row_number() {order} > 1 THEN CAST(start_date AS DATE) ELSE DATE '0001-01-01' END AS from_day,
+           coalesce(lead(CAST(start_date AS DATE)) {order}, DATE '9999-12-31') AS to_day FROM {dim})"""
+
+
+FACT_POINT_IN_TIME_SQL = f"""{_HISTORY_DIMS},
+{_days_held('pdays', 'pdim', 'product_id_nk')},
+{_days_held('sdays', 'sdim', 'state_id_nk')}
+{_fact_select(True, products='pdays', states='sdays', holds='fl.order_date >= {0}.from_day AND fl.order_date < {0}.to_day')}"""
+
+FACT_AFTER_INCREMENTAL_LOADS_SQL = f"""{_HISTORY_DIMS},
+loads AS (SELECT extracted_at AS load FROM product_extract UNION SELECT extracted_at FROM state_extract
+          UNION SELECT TIMESTAMP '9000-01-01'),
+arrived AS (SELECT fl.*, loads.load FROM fl ASOF JOIN loads ON fl.loaded_at <= loads.load),
+arrived_flags AS (
+  SELECT code_key, has_discount, is_promo,
+         row_number() OVER (ORDER BY min(load), code_key ASC NULLS FIRST, has_discount, is_promo) AS flags_key
+  FROM arrived GROUP BY code_key, has_discount, is_promo),
+loaded AS (
+  SELECT a.* REPLACE (greatest(a.load, p.first, s.first) AS load) FROM arrived a
+  JOIN (SELECT product_id_nk, min(start_date) AS first FROM pdim GROUP BY ALL) p ON p.product_id_nk = a.product_id
+  JOIN (SELECT state_id_nk, min(start_date) AS first FROM sdim GROUP BY ALL) s ON s.state_id_nk = a.customer_state_id)
+{_fact_select(True, lines='loaded', flags='arrived_flags', holds='{0}.start_date <= fl.load AND fl.load < {0}.end_date')}"""
+
+SALES_BY_MONTH_SQL = f"""{_FIRST_DIMS},
+fact AS ({_fact_select(True)})
+SELECT order_date_key // 10000 AS year, order_date_key // 100 % 100 AS month, product_category,
+       CAST(sum(gross_amount) AS DECIMAL(38,2)) AS gross_total, CAST(sum(net_amount) AS DECIMAL(38,2)) AS net_total
+FROM fact JOIN pdim USING (product_key) GROUP BY ALL"""
+
+BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_number, product_id FROM order_lines WHERE product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS orders FROM held GROUP BY product_id)
+SELECT a.product_id AS product_id_a, b.product_id AS product_id_b, count(*) AS orders_together,
+       any_value(na.orders) AS orders_a, any_value(nb.orders) AS orders_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_number) FROM held)
+         / (CAST(any_value(na.orders) AS DOUBLE) * any_value(nb.orders)) AS lift
+FROM held a JOIN held b ON a.order_number = b.order_number AND a.product_id < b.product_id
+JOIN n na ON na.product_id = a.product_id JOIN n nb ON nb.product_id = b.product_id
+GROUP BY a.product_id, b.product_id"""
+
+ORDER_FULFILMENT_SQL = """
+SELECT order_number, min(order_date) AS order_date, min(ship_date) AS first_ship_date, max(ship_date) AS last_ship_date,
+       count(*) AS line_count, count(*) FILTER (WHERE ship_date IS NULL) AS open_lines,
+       CASE WHEN count(*) = count(ship_date) THEN CAST(max(ship_date) - min(order_date) AS INTEGER) END AS days_to_complete
+FROM order_lines GROUP BY order_number"""
+
 FACT_TOTALS_SQL = f"""WITH fact AS ({FACT_CALENDAR_CHECKED_SQL})
 SELECT count(*) AS row_count, CAST(sum(gross_amount) AS DECIMAL(38,2)) AS gross_total,
        CAST(sum(net_amount) AS DECIMAL(38,2)) AS net_total,

@@ -85,6 +85,12 @@ def lookup_flags(lines: DataFrame, flags_dim: DataFrame, case_sensitive: bool =
     return out.drop(CODE_KEY, "has_discount", "is_promo")
 
 
+def _ordered_in(rows: DataFrame, calendar: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """Rows whose order date key is a day of ``calendar``."""
+    days = calendar.select(F.col("date_key").alias("order_date_key")).distinct()
+    return rows.join(checked_broadcast(days, max_broadcast_rows)[0], "order_date_key", "left_semi")
+
+
 def sales_fact(
     lines: DataFrame,
     product_dim: DataFrame,
@@ -103,10 +109,7 @@ def sales_fact(
     """
     rows = with_date_keys(lines)
     if calendar is not None:
-        days, _ = checked_broadcast(
-            calendar.select(F.col("date_key").alias("order_date_key")).distinct(), max_broadcast_rows
-        )
-        rows = rows.join(days, "order_date_key", "left_semi")
+        rows = _ordered_in(rows, calendar, max_broadcast_rows)
     kw = {"max_broadcast_rows": max_broadcast_rows}
     rows = lookup_product(rows, product_dim, **kw)
     rows = lookup_state(rows, state_dim, **kw)
@@ -114,6 +117,57 @@ def sales_fact(
     return with_amounts(rows).select(*FACT_COLUMNS)
 
 
+def _lookup_version(
+    rows: DataFrame, history: DataFrame, row_col: str, natural_key: str, key_col: str, max_broadcast_rows: int
+) -> DataFrame:
+    """``key_col`` of the version that held at the end of the order day, or of the first one for older orders.
+
+    All versions of a member, at most one per load, travel as one array, so
+    this is an ordinary key lookup with its broadcast check and hot keys.
+    """
+    versions = history.groupBy(natural_key).agg(F.collect_list(F.struct("start_date", key_col)).alias("_sw_versions"))
+    found = lookup_key(rows, versions, [row_col], [natural_key], "_sw_versions", max_broadcast_rows=max_broadcast_rows)
+    begun = F.filter("_sw_versions", lambda v: v["start_date"].cast("date") <= F.col("order_date"))
+    held = F.coalesce(F.array_max(begun), F.array_min("_sw_versions"))
+    return found.withColumn(key_col, held[key_col]).drop("_sw_versions")
+
+
+def point_in_time_fact(
+    lines: DataFrame,
+    product_history: DataFrame,
+    state_history: DataFrame,
+    flags_dim: DataFrame,
+    calendar: DataFrame,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """The calendar-checked fact with the product and state versions that held when each line was ordered.
+
+    A version opened on the order day already holds.  When a line was loaded
+    does not matter, so later extracts leave the keys of earlier orders alone.
+    """
+    rows = _ordered_in(with_date_keys(lines), calendar, max_broadcast_rows)
+    rows = _lookup_version(rows, product_history, "product_id", "product_id_nk", "product_key", max_broadcast_rows)
+    rows = _lookup_version(rows, state_history, "customer_state_id", "state_id_nk", "state_key", max_broadcast_rows)
+    rows = lookup_flags(rows, flags_dim, max_broadcast_rows=max_broadcast_rows)
+    return with_amounts(rows).select(*FACT_COLUMNS)
+
+
+def lines_not_loadable(
+    lines: DataFrame,
+    product_dim: DataFrame,
+    state_dim: DataFrame,
+    calendar: DataFrame,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Lines that ``sales_fact`` drops: no current product or state, or an order date outside ``calendar``."""
+    kw = {"max_broadcast_rows": max_broadcast_rows, "how": "left"}
+    rows = lookup_state(lookup_product(with_date_keys(lines), product_dim, **kw), state_dim, **kw)
+    days = calendar.select(F.col("date_key").alias("_sw_day"), F.col("date_key").alias("_sw_day_key")).distinct()
+    rows = lookup_key(rows, days, ["order_date_key"], ["_sw_day"], "_sw_day_key", **kw)
+    missing = F.col("product_key").isNull() | F.col("state_key").isNull() | F.col("_sw_day_key").isNull()
+    return rows.where(missing).select(*lines.columns)
+
+
 def lookup_misses(
     lines: DataFrame,
     product_dim: DataFrame,

@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 from starweave.operators import checks
 from starweave.operators.calendar import calendar
 from starweave.operators.scd2 import current_rows, expire_changed, new_versions
-from starweave.plans import facts, flags, products, states
+from starweave.plans import facts, flags, orders, products, states
 from starweave.plans.concurrent import run_together
+from starweave.plans.incremental import appended_fact, run_incremental_loads
 from starweave.plans.warehouse import (
     DIM_DATE,
     DIM_PRODUCT,
     DIM_SALES_FLAGS,
     DIM_STATE,
     FACT_SALES,
+    FACT_SCHEMA,
     Warehouse,
 )
 from starweave.sources.extracts import Sources
@@ -344,6 +346,20 @@ def fact_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.sales_by_month(facts.sales_fact(s.order_lines, product, state, flag_dim, calendar(spark)), product)
 
 
+def fact_sales_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact with the product and state versions of each order day, stored in place of the previous one."""
+    s = _sources(spark, source_dir)
+    product, state = products.product_history(s.product_extract), states.state_history(s.state_extract, s.region_extract)
+    store = TableStore.fresh(spark)
+    store.write(facts.point_in_time_fact(s.order_lines, product, state, _flags_dim(spark, s), calendar(spark)), FACT_SALES)
+    return store.read(FACT_SALES, FACT_SCHEMA)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often two products are on the same order, and how much more often than chance."""
+    return orders.products_bought_together(_sources(spark, source_dir).order_lines)
+
+
 def product_version_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which tracked attributes every product version changed."""
     return products.version_changes(dim_product_history(spark, source_dir))
@@ -414,6 +430,13 @@ def warehouse_quarterly_loads(spark: SparkSession, source_dir: str) -> DataFrame
     return warehouse.table(FACT_SALES)
 
 
+def warehouse_incremental_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every extract with the order lines that arrived up to it, then the rest; returns the stored fact."""
+    warehouse = Warehouse(TableStore.fresh(spark))
+    run_incremental_loads(warehouse, _sources(spark, source_dir))
+    return appended_fact(warehouse)
+
+
 # Checks of a loaded warehouse ----------------------------------------------
 
 

@@ -83,6 +83,12 @@ ALL_PARTS = frozenset({"calendar", "dimensions", "facts"})
 DIMENSIONS = (DIM_PRODUCT, DIM_STATE, DIM_SALES_FLAGS)
 
 
+def extract_instants(sources: Sources) -> list[dt.datetime]:
+    """When the product and state extracts were taken, in order (one value per extract)."""
+    taken = sources.product_extract.select("extracted_at").union(sources.state_extract.select("extracted_at"))
+    return sorted(r[0] for r in taken.distinct().collect())
+
+
 class Warehouse:
     """The sales star schema stored in a :class:`TableStore`."""
 
@@ -189,15 +195,10 @@ class Warehouse:
         stops after that many new loads and returns False (used to exercise
         resumption); True means the warehouse is complete.
         """
-        instants = (
-            sources.product_extract.select("extracted_at")
-            .union(sources.state_extract.select("extracted_at"))
-            .distinct()
-            .collect()
-        )
+        instants = extract_instants(sources)
         done = self.loaded_extracts()
         performed = 0
-        for (when,) in sorted(instants):
+        for when in instants:
             if when in done:
                 continue
             if stop_after is not None and performed >= stop_after:
@@ -206,8 +207,7 @@ class Warehouse:
             log = self.table(LOAD_LOG).union(self.spark.range(1).select(instant(when).alias("extracted_at")))
             self._write(log, LOAD_LOG)
             performed += 1
-        latest = max((r[0] for r in instants), default=None)
-        flags_as_of = latest_extract(sources.product_extract) or latest
+        flags_as_of = latest_extract(sources.product_extract) or max(instants, default=None)
         run_together(lambda: self.load_flags(sources, flags_as_of), lambda: self.load_calendar(start, end))
         self.load_facts(sources)
         return True

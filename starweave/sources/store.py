@@ -110,6 +110,14 @@ class TableStore:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(folder)
 
+    def read_all(self, name: str, schema: T.StructType, after: int = 0) -> DataFrame:
+        """Rows of all committed versions above ``after``, for a table whose versions each hold only what they add."""
+        # Of a version written twice the first folder counts, as in ``read``.
+        folders = {v: folder for v, folder in reversed(self.committed(name)) if v > after}
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders.values())
+
     def write(self, df: DataFrame, name: str, version: int | None = None) -> int:
         """Write ``df`` as a new version of ``name`` and return its number.
 

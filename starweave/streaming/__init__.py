@@ -2,5 +2,6 @@
 
 from starweave.streaming.facts import start_sales_fact_stream
 from starweave.streaming.flags import start_flags_stream
+from starweave.streaming.orders import start_orders_stream
 
-__all__ = ["start_flags_stream", "start_sales_fact_stream"]
+__all__ = ["start_flags_stream", "start_orders_stream", "start_sales_fact_stream"]

@@ -27,6 +27,10 @@ CASES = {
     "fact_date_keys": sql.FACT_DATE_KEYS_SQL,
     "fact_sales_calendar_checked": sql.FACT_CALENDAR_CHECKED_SQL,
     "fact_sales_unchecked": sql.FACT_UNCHECKED_SQL,
+    "fact_sales_point_in_time": sql.FACT_POINT_IN_TIME_SQL,
+    "fact_sales_by_month": sql.SALES_BY_MONTH_SQL,
+    "products_bought_together": sql.BOUGHT_TOGETHER_SQL,
+    "warehouse_incremental_loads": sql.FACT_AFTER_INCREMENTAL_LOADS_SQL,
     "fact_lookup_misses": sql.LOOKUP_MISSES_SQL,
     "fact_ship_date_profile": sql.SHIP_DATE_PROFILE_SQL,
     "check_fact_totals": sql.FACT_TOTALS_SQL,
