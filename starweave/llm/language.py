@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starweave.llm.shingles import pieces
+
 UNKNOWN = "und"
 # Families of languages by ISO 639-1 code; a language that is not listed forms a family of its own.
 FAMILIES = {
@@ -30,6 +32,7 @@ FAMILIES = {
     "baltic": "lt lv",
 }
 FEATURES = 4096
+_ROW_BYTES = 4 * FEATURES
 
 # Letters in lower case; ASCII digits, punctuation and control characters count as spaces.
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -129,7 +132,7 @@ def train_language_model(
     drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < limit[F.col("language")]) if counts else rows.limit(0)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, 1, _ROW_BYTES):
             vectors = [v.tobytes() for v in trigram_features(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(vectors, pa.binary())], names=["id", "language", "x"])
 
@@ -149,7 +152,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     at = docs.columns.index(text_col)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, at, _ROW_BYTES):
             names, scores = model.predict(batch.column(at))
             columns = [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "lang_pred", "score"])

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.llm.components import connected_components
-from starweave.llm.shingles import mixed, shingle_sets
+from starweave.llm.shingles import mixed, pieces, shingle_sets
 from starweave.llm.signature_tree import link_labels
 from starweave.llm.storage import mostly_with_ids, stored
 
@@ -50,7 +50,7 @@ def set_sizes(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFr
     """``(id, n, digest)``: every row's number of distinct shingles and a hash of its set, NULL when empty."""
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, 1):
             sets = shingle_sets(batch.column(1), width)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -105,7 +105,7 @@ def _dealt(docs: DataFrame, parts: int, common: np.ndarray, width: int) -> DataF
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, ranks = known.value
-        for batch in batches:
+        for batch in pieces(batches, 1):
             sets = shingle_sets(batch.column(1), width)
             n = np.array([len(s) for s in sets], np.int64)
             ids = batch.column(0).to_numpy(zero_copy_only=False)

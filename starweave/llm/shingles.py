@@ -6,11 +6,13 @@ A 64-bit hash stands for each run of ``width`` words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+_PIECE_BYTES = 8_000_000
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LETTER = np.random.default_rng(20240229).integers(1, 2**64, 256, np.uint64)
@@ -60,6 +62,19 @@ def _set_of(data: np.ndarray, width: int) -> np.ndarray:
     return np.unique(total)
 
 
+def pieces(batches: Iterable[pa.RecordBatch], column: int, row_bytes: int = 0) -> Iterator[pa.RecordBatch]:
+    """All rows of ``batches`` in pieces of about 8 MB, which bounds what a task derives from them at once.
+
+    A row counts with the text in ``column`` plus ``row_bytes``; only its first text can make a piece longer.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(sizes.astype(np.int64) + row_bytes) // _PIECE_BYTES
+        starts = np.flatnonzero(np.diff(piece, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(batch)], strict=False):
+            yield batch.slice(start, end - start)
+
+
 def _each_text(texts: pa.Array) -> Iterator[np.ndarray]:
     """The UTF-8 bytes of each text; none for NULL."""
     texts = texts.cast(pa.large_binary())

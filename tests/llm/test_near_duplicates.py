@@ -8,7 +8,7 @@ import pytest
 
 from starweave.llm.components import connected_components
 from starweave.llm.near_duplicates import near_duplicate_groups
-from starweave.llm.shingles import shingle_sets
+from starweave.llm.shingles import pieces, shingle_sets
 from starweave.llm.signature_tree import link_labels
 
 SCHEMA = "doc_id long, text string, n_shingles string, label int"
@@ -81,6 +81,14 @@ def test_shingles_ignore_case_and_white_space_only():
     assert len(other) == 2 and len(set(one) & set(other)) == 1
 
 
+def test_pieces_hold_every_row_once():
+    texts = ["a" * 5_000_000, None, "b" * 20_000_000, "", "c", None]
+    batch = pa.RecordBatch.from_pydict({"id": range(6), "text": texts})
+    found = list(pieces([batch, batch.slice(6), batch.slice(3)], 1))
+    assert [i for piece in found for i in piece["id"].to_pylist()] == [0, 1, 2, 3, 4, 5, 3, 4, 5]
+    assert len(found) == 3 and [len(s) for s in shingle_sets(found[1].column(1))] == [1, 0, 1, 0]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 140)] + [(5, 5), (None, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
