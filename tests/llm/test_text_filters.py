@@ -89,6 +89,25 @@ def test_repeated_passages_stay_once(spark):
     assert found[4]["n_removed"] == 14 and found[4]["text"] == rows[3][1].removesuffix(passage.upper() + passage)
 
 
+def test_passage_without_punctuation_repeats_at_any_place(spark):
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = words(60)
+    rows = [(i, " ".join(words(20 + i) + passage + words(30))) for i in range(14)]
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[0] == rows[0][1]
+    for i, text in rows[1:]:
+        left = found[i].split()
+        assert set(text.split()) - set(left) <= set(passage)
+        assert len(set(passage) & set(left)) < 30
+
+
+def test_passage_of_few_words_over_and_over_repeats():
+    for period in range(1, 9):
+        text = " ".join(f"w{i % period}" for i in range(120))
+        assert len(set(split_sentences(text)) & set(split_sentences(f"one more {text}"))) > 0
+
+
 RULES = (("allow", "org/"), ("block", "bad.org/x/"), ("block", "com/de/"), ("allow", "com/fr/"))
 
 
