@@ -75,10 +75,13 @@ def secret_spans(text: str, model: RandomStringModel) -> list[tuple[int, int, st
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def train_on_documents(docs: DataFrame, id_col: str, text_col: str, sample: int = 4000) -> RandomStringModel:
-    """Fit the model on about ``sample`` documents, drawn by a hash of their ids.
+def train_on_documents(docs: DataFrame, id_col: str, text_col: str, sample: int = 4000, most_secrets: int = 1 << 16) -> RandomStringModel:
+    """Fit the model on the pattern matches of all documents and on the other long tokens of some.
 
-    Their pattern matches are the labelled secrets; all other long tokens are ordinary.
+    Secrets may be rare, so every document is searched for them.  Their hashes deal
+    them into ``most_secrets`` groups, and one of each group is used: nearly all
+    while they are few, an even sample otherwise.  The ordinary tokens are those of
+    about ``sample`` documents, drawn by a hash of their ids.
     """
     share = min(1.0, sample / max(1, docs.count()))
     drawn = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30))
@@ -86,20 +89,23 @@ def train_on_documents(docs: DataFrame, id_col: str, text_col: str, sample: int
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch.column(0).to_pylist():
+            for text, ordinary in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 spans = pattern_spans(text)
                 for a, b, kind in spans:
                     match = ASSIGNMENT.match(text, a) if kind == "assign" else None
                     value = match[2].replace(".", "") if match else text[a:b]
                     rows.append((value, True))
-                rows += [(m[0], False) for m in TOKEN.finditer(text) if all(m.end() <= a or m.start() >= b for a, b, _ in spans)]
+                if ordinary:
+                    rows += [(m[0], False) for m in TOKEN.finditer(text) if all(m.end() <= a or m.start() >= b for a, b, _ in spans)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.bool_())], names=["token", "secret"]
             )
 
-    texts = docs.where(drawn & F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
-    found = texts.mapInArrow(labelled, "token string, secret boolean").distinct().toPandas()
-    found = found.sort_values(["secret", "token"])
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), drawn.alias("drawn"))
+    found = texts.mapInArrow(labelled, "token string, secret boolean").withColumn("hash", F.xxhash64("token"))
+    group = F.when(F.col("secret"), F.pmod("hash", F.lit(most_secrets))).otherwise(F.col("hash"))
+    found = found.groupBy("secret", group.alias("group")).agg(F.min_by("token", "hash").alias("token"))
+    found = found.select("token", "secret").toPandas().sort_values(["secret", "token"])
     return RandomStringModel(found["token"][found["secret"]].tolist(), found["token"][~found["secret"]].tolist())
 
 

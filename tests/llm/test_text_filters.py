@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starweave.llm.language import family_of, identify_language, train_language_model
 from starweave.llm.quality import classify_quality
 from starweave.llm.repeated_passages import remove_repeated_passages, split_sentences
-from starweave.llm.secrets import RandomStringModel, find_secrets, redact_secrets
+from starweave.llm.secrets import RandomStringModel, find_secrets, redact_secrets, train_on_documents
 from starweave.llm.url_templates import judge_urls
 
 COMMON = {
@@ -71,6 +71,19 @@ def test_secret_spans(spark):
     assert model.is_random("Xq7ZpR9vKt3Lm8Wd") and not model.is_random("configurationElements")
 
 
+def test_rare_secrets_train_the_model(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(2)
+    key = lambda: "".join(rng.choices("0123456789ABCDEF", k=32))
+    plain = "the internationalization of configurationProperties by getElementsByTagName"
+    rows = [(i, f"{plain} token={key()}" if i % 30 == 0 else plain) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for most_secrets in (1 << 16, 64):
+        model = train_on_documents(docs, "doc_id", "text", sample=20, most_secrets=most_secrets)
+        assert sum(model.is_random(key()) for _ in range(50)) >= 45
+        assert not model.is_random("configurationElements")
+
+
 def test_sentences_join_to_the_text():
     for text in ("One. Two?  Three", " a\n\nb \n c", "w " * 100 + "end.", "...", "x" * 5000):
         assert "".join(split_sentences(text)) == text
