@@ -2,14 +2,15 @@
 
 Every stage takes ``(spark, docs, folder)``, where ``docs`` is what the stage
 before it kept, and ``folder`` holds the other tables.  All stages but the last
-return the columns of the documents.
+return the columns of the documents.  Rows without a ``doc_id``, and different
+texts that share one, are documents like any other.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.llm.contamination import find_contamination
@@ -20,6 +21,11 @@ from starweave.llm.secrets import redact_secrets, train_on_documents
 from starweave.llm.storage import stored
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Add ``key``, which only rows with the same id (or none) and the same text share."""
+    return docs.withColumn("key", F.xxhash64("doc_id", "text"))
+
+
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a recognisable language; a missing language is filled in."""
     found = identify_language(docs, train_language_model(docs)).where(F.col("lang_pred") != UNKNOWN)
@@ -27,15 +33,24 @@ def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of every group of near duplicates; one without an id only where none has any.
+
+    Of rows that repeat both id and text, one stays.
+    """
+    keyed = _with_key(docs)
+    groups = near_duplicate_groups(keyed, "key").groupBy("key").agg(F.min("component_id").alias("component_id"))
+    ids = keyed.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    firsts = groups.join(ids, "key").groupBy("component_id").agg(F.min_by("key", order).alias("key"))
+    row = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return keyed.join(firsts.select("key"), "key", "left_semi").withColumn("row", row).where("row = 1").select(*docs.columns)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no window of ten words with the benchmark."""
-    found = find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.where("n_hit = 0").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    keyed = _with_key(docs)
+    found = find_contamination(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), "key")
+    return keyed.join(found.where("n_hit > 0").select("key"), "key", "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
