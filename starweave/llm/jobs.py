@@ -13,11 +13,13 @@ from starweave.llm.language import identify_language, train_language_model
 from starweave.llm.near_duplicates import near_duplicate_groups
 from starweave.llm.packing import pack_documents
 from starweave.llm.quality import classify_quality
+from starweave.llm.quality_rules import judge_by_rules
 from starweave.llm.repeated_passages import remove_repeated_passages
 from starweave.llm.secrets import find_secrets, spans_as_text, train_on_documents
 from starweave.llm.storage import new_folder
 from starweave.llm.url_templates import judge_urls
 from starweave.llm.warc import capture_index, write_archives
+from starweave.llm.whitening import whiten, whole_coordinates
 
 URL_RULES = (
     ("allow", "org/"),
@@ -106,3 +108,19 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size("spans") - n).cast("long").alias(f"n_{k}") for n, k in zip(counts, kinds, strict=True)]
     base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
     return found.select("doc_id", *counts, F.sha2(spans_as_text(base), 256).alias("base_sha256"), spans_as_text(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 8 widest whitened components of every embedding; ``deviation`` is NULL where a long can't hold it."""
+    vector = whole_coordinates(F.col("embedding"), scale=1024, shift=100_000)
+    found = whiten(_table(spark, folder, "embeddings").select("vec_id", vector.alias("vector")))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def rule_checked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What fixed rules and learned cutoffs say about every document's form."""
+    labels = _table(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    judged = judge_by_rules(_table(spark, folder, "documents"), labels)
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *measures, failed.alias("base_failed"), (~failed & F.col("passed")).alias("kept"))

@@ -13,9 +13,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _PIECE_BYTES = 8_000_000
+_WORDS_BYTES = 1_000_000
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LETTER = np.random.default_rng(20240229).integers(1, 2**64, 256, np.uint64)
+_EXACT_LETTER = np.random.default_rng(20240229).integers(1, 2**64, 256, np.uint64)
+_LETTER = _EXACT_LETTER.copy()
 _LETTER[ord("A") : ord("Z") + 1] = _LETTER[ord("a") : ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -40,26 +42,48 @@ def _powers(base: int, n: int) -> np.ndarray:
     return _POWERS[base][:n]
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word of a text."""
+def _letter_sums(data: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """For every place in ``data``, the sum of all letters before it, each times its power of the base."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(letters[data] * _powers(_BASE, len(data)), out=sums[1:])
+    return sums
+
+
+def _word_hashes(data: np.ndarray, letters: np.ndarray = _LETTER) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every word of a text, which is read in pieces of at most about 1 MB."""
     inside = ~_SPACE[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTER[data] * _powers(_BASE, len(data)), out=sums[1:])
-    inverse = _powers(_INVERSE, len(data))
-    return starts, mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    hashes = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        first = starts[at]
+        stop = int(np.searchsorted(ends, first + _WORDS_BYTES, "right"))
+        if stop > at:
+            sums, inverse = _letter_sums(data[first : ends[stop - 1]], letters), _powers(_INVERSE, ends[stop - 1] - first)
+            begin, end = starts[at:stop] - first, ends[at:stop] - first
+            hashes[at:stop] = (sums[end] - sums[begin]) * inverse[begin]
+        else:
+            # A single word longer than a piece.
+            stop, hashes[at] = at + 1, 0
+            for place in range(0, ends[at] - first, _WORDS_BYTES):
+                part = _letter_sums(data[first + place : min(first + place + _WORDS_BYTES, ends[at])], letters)[-1:]
+                hashes[at : at + 1] += part * np.uint64(pow(_BASE, place, 2**64))
+        at = stop
+    return starts, mixed(hashes + (ends - starts).astype(np.uint64))
+
+
+def runs_of(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of ``width`` word hashes; there must be as many."""
+    total = np.zeros(len(words) - width + 1, np.uint64)
+    for i in range(width):
+        total = mixed(total + words[i : len(words) - width + 1 + i])
+    return total
 
 
 def _set_of(data: np.ndarray, width: int) -> np.ndarray:
     words = _word_hashes(data)[1]
-    if not len(words):
-        return words
-    width = min(width, len(words))
-    total = np.zeros(len(words) - width + 1, np.uint64)
-    for i in range(width):
-        total = mixed(total + words[i : len(words) - width + 1 + i])
-    return np.unique(total)
+    return np.unique(runs_of(words, min(width, len(words)))) if len(words) else words
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: int, row_bytes: int = 0) -> Iterator[pa.RecordBatch]:
@@ -75,7 +99,7 @@ def pieces(batches: Iterable[pa.RecordBatch], column: int, row_bytes: int = 0) -
             yield batch.slice(start, end - start)
 
 
-def _each_text(texts: pa.Array) -> Iterator[np.ndarray]:
+def each_text(texts: pa.Array) -> Iterator[np.ndarray]:
     """The UTF-8 bytes of each text; none for NULL."""
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -84,9 +108,14 @@ def _each_text(texts: pa.Array) -> Iterator[np.ndarray]:
         yield data[a:b] if valid else data[:0]
 
 
+def exact_word_hashes(data: np.ndarray) -> np.ndarray:
+    """The hash of every word in the UTF-8 bytes of a text, with case as it is."""
+    return _word_hashes(data, _EXACT_LETTER)[1]
+
+
 def word_hashes(texts: pa.Array) -> list[np.ndarray]:
     """The hash of every word of each text, in order."""
-    return [_word_hashes(data)[1] if len(data) else np.zeros(0, np.uint64) for data in _each_text(texts)]
+    return [_word_hashes(data)[1] if len(data) else np.zeros(0, np.uint64) for data in each_text(texts)]
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
@@ -95,4 +124,4 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
     A text of fewer than ``width`` words has one shingle of all of them; NULL
     and texts without words have none.
     """
-    return [_set_of(data, width) if len(data) else np.zeros(0, np.uint64) for data in _each_text(texts)]
+    return [_set_of(data, width) if len(data) else np.zeros(0, np.uint64) for data in each_text(texts)]
