@@ -4,6 +4,7 @@ from starweave.functions.digest import with_row_hash
 from starweave.operators.calendar import calendar
 from starweave.operators.junk import junk_merge
 from starweave.operators.keys import assign_keys, checked_broadcast, lookup_key, max_key
+from starweave.operators.late_loads import scd2_late_merge
 from starweave.operators.scd2 import (
     Scd2Spec,
     current_rows,
@@ -31,6 +32,7 @@ __all__ = [
     "new_versions",
     "rejected_rows",
     "scd2_history",
+    "scd2_late_merge",
     "scd2_load_summary",
     "scd2_merge",
     "valid_at",

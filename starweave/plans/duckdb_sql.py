@@ -195,6 +195,21 @@ PRODUCT_HISTORY_SQL = f"""WITH {_product_snapshots('ps')},
 {_history('pdim', 'ps', 'product_id_nk', 'product_key', _PRODUCT_ATTRS)}
 SELECT {_PRODUCT_DIM_COLS} FROM pdim"""
 
+# Loading the middle extract last: the full history, with the keys of the history without that extract.
+PRODUCT_LATE_EXTRACT_SQL = f"""WITH
+late AS (SELECT extracted_at AS missed FROM (SELECT DISTINCT extracted_at FROM product_extract) ORDER BY extracted_at
+         OFFSET (SELECT count(DISTINCT extracted_at) // 2 FROM product_extract) LIMIT 1),
+{_product_snapshots('ps')},
+{_history('pdim', 'ps', 'product_id_nk', 'product_key', _PRODUCT_ATTRS)},
+{_product_snapshots('os', 'extracted_at <> (SELECT missed FROM late)')},
+{_history('old', 'os', 'product_id_nk', 'product_key', _PRODUCT_ATTRS)},
+kept AS (SELECT o.product_key, o.product_id_nk, coalesce(d.start_date, (SELECT missed FROM late)) AS start_date
+         FROM old o LEFT JOIN pdim d ON d.product_id_nk = o.product_id_nk AND d.start_date = o.start_date)
+SELECT coalesce(k.product_key, (SELECT max(product_key) FROM old)
+                + row_number() OVER (PARTITION BY k.product_key IS NULL ORDER BY d.product_id_nk, d.start_date)) AS product_key,
+       d.* EXCLUDE (product_key)
+FROM pdim d LEFT JOIN kept k ON k.product_id_nk = d.product_id_nk AND k.start_date = d.start_date"""
+
 PRODUCT_CURRENT_SQL = f"""WITH {_product_snapshots('ps')},
 {_history('pdim', 'ps', 'product_id_nk', 'product_key', _PRODUCT_ATTRS)}
 SELECT product_key, product_id_nk, {_PRODUCT_ATTRS}, start_date, hash_diff FROM pdim WHERE is_current"""

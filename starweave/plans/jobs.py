@@ -112,6 +112,19 @@ def dim_product_incremental_merge(spark: SparkSession, source_dir: str) -> DataF
     return warehouse.table(DIM_PRODUCT)
 
 
+def dim_product_late_extract(spark: SparkSession, source_dir: str, late: dt.datetime | None = None) -> DataFrame:
+    """Stored history of all extracts but one (default: the middle one), after that one has arrived at last."""
+    extract = _sources(spark, source_dir).product_extract
+    if late is None:
+        taken = sorted(r[0] for r in extract.select("extracted_at").distinct().collect())
+        late = taken[len(taken) // 2] if taken else None
+    warehouse = Warehouse(TableStore.fresh(spark))
+    in_time = extract.where(F.col("extracted_at") != products.instant(late))
+    warehouse.store.write(products.product_history(in_time), DIM_PRODUCT)
+    warehouse.store.write(products.load_late_extract(warehouse.table(DIM_PRODUCT), extract, late), DIM_PRODUCT)
+    return warehouse.table(DIM_PRODUCT)
+
+
 def dim_product_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current version of every product ever loaded."""
     return products.current_products(dim_product_history(spark, source_dir))

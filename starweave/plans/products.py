@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.functions.digest import field_digest, money_text
+from starweave.operators.late_loads import scd2_late_merge
 from starweave.operators.scd2 import (
     Scd2Spec,
     instant,
@@ -138,6 +139,12 @@ def load_product_dim(
     return scd2_merge(dim, snapshot, PRODUCT_DIM, as_of if as_of is not None else when, validate=False)
 
 
+def load_late_extract(dim: DataFrame, extract: DataFrame, extracted_at: dt.datetime) -> DataFrame:
+    """``dim`` after loading the extract taken at ``extracted_at``, whether or not newer ones are loaded."""
+    newer = product_snapshots(extract.where(F.col("extracted_at") > instant(extracted_at)))
+    return scd2_late_merge(dim, product_snapshot(extract, extracted_at), newer, PRODUCT_DIM, extracted_at, "extracted_at")
+
+
 def product_load_summary(extract: DataFrame) -> DataFrame:
     """Per-extract counts of the history replay, with rejected keys and NULL-key rows."""
     base = scd2_load_summary(

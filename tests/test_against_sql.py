@@ -51,6 +51,7 @@ CASES = {
     "scd2_new_versions_product": sql.PRODUCT_NEW_VERSIONS_SQL,
     "dim_product_scd2": sql.PRODUCT_FIRST_LOAD_SQL,
     "dim_product_history": sql.PRODUCT_HISTORY_SQL,
+    "dim_product_late_extract": sql.PRODUCT_LATE_EXTRACT_SQL,
     "dim_product_current": sql.PRODUCT_CURRENT_SQL,
     "dim_product_as_of": sql.PRODUCT_AS_OF_SQL,
     "dim_state_current": sql.STATE_CURRENT_SQL,
