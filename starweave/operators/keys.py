@@ -21,6 +21,7 @@ from starweave.sources.store import shared_folder
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the position inside a partition in 33 bits
 _ROW_ID = "_sw_row_id"
+_POSITION = "_sw_position"
 
 # Largest dimension broadcast to every executor in a key lookup; beyond it the lookup shuffles.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -28,6 +29,15 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_HOT_KEY_ROWS = 5_000_000
 
 
+def with_position(rows: DataFrame) -> DataFrame:
+    """``rows``, read from storage, with the position by which :func:`lookup_key` deals the rows of hot keys.
+
+    Taken before the first of several lookups it stays the same when a lost
+    executor makes Spark repeat a shuffle, which can change the order of rows.
+    """
+    return rows if rows.isStreaming else rows.withColumn(_POSITION, F.monotonically_increasing_id())
+
+
 def max_key(dim: DataFrame, key_col: str) -> int:
     """Largest surrogate key in ``dim``, 0 when it is empty."""
     top = dim.agg(F.max(key_col)).first()[0]
@@ -121,7 +131,8 @@ def lookup_key(
 
     spread = rows.join(hot, _match(rows, row_cols, hot, marks, True), "left")
     # Not a hash of the row: exact repeats would share it.
-    task = F.pmod(F.monotonically_increasing_id(), F.col("_sw_tasks"))
+    position = F.col(_POSITION) if _POSITION in rows.columns else F.monotonically_increasing_id()
+    task = F.pmod(position, F.col("_sw_tasks"))
     spread = spread.withColumn("_sw_task", F.coalesce(task, F.lit(0))).drop(*marks, "_sw_tasks")
     tasks = F.sequence(F.lit(0).cast("long"), F.coalesce(F.col("_sw_tasks") - 1, F.lit(0)))
     copies = lookup.join(hot, _match(lookup, probe, hot, marks, True), "left")

@@ -448,7 +448,7 @@ FACT_POINT_IN_TIME_SQL = f"""{_HISTORY_DIMS},
 {_days_held('sdays', 'sdim', 'state_id_nk')}
 {_fact_select(True, products='pdays', states='sdays', holds='fl.order_date >= {0}.from_day AND fl.order_date < {0}.to_day')}"""
 
-FACT_AFTER_INCREMENTAL_LOADS_SQL = f"""{_HISTORY_DIMS},
+_INCREMENTAL_LOADS = f"""{_HISTORY_DIMS},
 loads AS (SELECT extracted_at AS load FROM product_extract UNION SELECT extracted_at FROM state_extract
           UNION SELECT TIMESTAMP '9000-01-01'),
 arrived AS (SELECT fl.*, loads.load FROM fl ASOF JOIN loads ON fl.loaded_at <= loads.load),
@@ -459,9 +459,24 @@ arrived_flags AS (
 loaded AS (
   SELECT a.* REPLACE (greatest(a.load, p.first, s.first) AS load) FROM arrived a
   JOIN (SELECT product_id_nk, min(start_date) AS first FROM pdim GROUP BY ALL) p ON p.product_id_nk = a.product_id
-  JOIN (SELECT state_id_nk, min(start_date) AS first FROM sdim GROUP BY ALL) s ON s.state_id_nk = a.customer_state_id)
+  JOIN (SELECT state_id_nk, min(start_date) AS first FROM sdim GROUP BY ALL) s ON s.state_id_nk = a.customer_state_id)"""
+
+FACT_AFTER_INCREMENTAL_LOADS_SQL = f"""{_INCREMENTAL_LOADS}
 {_fact_select(True, lines='loaded', flags='arrived_flags', holds='{0}.start_date <= fl.load AND fl.load < {0}.end_date')}"""
 
+RELEASE_SIZES_SQL = f"""{_INCREMENTAL_LOADS},
+releases AS (SELECT CAST(row_number() OVER (ORDER BY load) AS INTEGER) AS release_number, load,
+                    CASE WHEN load < TIMESTAMP '9000-01-01' THEN load END AS as_of
+             FROM loads WHERE load < TIMESTAMP '9000-01-01' OR load IN (SELECT load FROM arrived)),
+present AS (
+  SELECT 'dim_date' AS table_name, TIMESTAMP '0001-01-01' AS since FROM ({CALENDAR_SQL})
+  UNION ALL SELECT 'dim_product', start_date FROM pdim
+  UNION ALL SELECT 'dim_state', start_date FROM sdim
+  UNION ALL SELECT 'dim_sales_flags', min(load) FROM arrived GROUP BY code_key, has_discount, is_promo
+  UNION ALL SELECT 'fact_sales', load FROM loaded WHERE order_date BETWEEN DATE '2018-01-01' AND DATE '2022-12-31')
+SELECT release_number, table_name, as_of, count(since) FILTER (WHERE since <= load) AS row_count
+FROM releases CROSS JOIN present GROUP BY release_number, table_name, as_of"""
+
 SALES_BY_MONTH_SQL = f"""{_FIRST_DIMS},
 fact AS ({_fact_select(True)})
 SELECT order_date_key // 10000 AS year, order_date_key // 100 % 100 AS month, product_category,

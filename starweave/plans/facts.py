@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions.calendar import date_key
 from starweave.functions.sales import compared_code, gross_amount, net_amount
-from starweave.operators.keys import DEFAULT_BROADCAST_ROWS, checked_broadcast, lookup_key
+from starweave.operators.keys import DEFAULT_BROADCAST_ROWS, checked_broadcast, lookup_key, with_position
 from starweave.operators.scd2 import current_rows
 from starweave.plans.flags import CODE_KEY, FLAGS_NATURAL_KEY, with_flag_key
 from starweave.sources.store import shared_folder
@@ -107,7 +107,7 @@ def sales_fact(
     order dates are not checked.  Ship dates are never checked and repeated
     lines give repeated rows.
     """
-    rows = with_date_keys(lines)
+    rows = with_date_keys(with_position(lines))
     if calendar is not None:
         rows = _ordered_in(rows, calendar, max_broadcast_rows)
     kw = {"max_broadcast_rows": max_broadcast_rows}
@@ -123,8 +123,11 @@ def _lookup_version(
     """``key_col`` of the version that held at the end of the order day, or of the first one for older orders.
 
     All versions of a member, at most one per load, travel as one array, so
-    this is an ordinary key lookup with its broadcast check and hot keys.
+    this is an ordinary key lookup with its hot keys.  The arrays are broadcast
+    only when all versions together are few enough.
     """
+    if history.count() > max_broadcast_rows:
+        max_broadcast_rows = 0
     versions = history.groupBy(natural_key).agg(F.collect_list(F.struct("start_date", key_col)).alias("_sw_versions"))
     found = lookup_key(rows, versions, [row_col], [natural_key], "_sw_versions", max_broadcast_rows=max_broadcast_rows)
     begun = F.filter("_sw_versions", lambda v: v["start_date"].cast("date") <= F.col("order_date"))
@@ -145,27 +148,63 @@ def point_in_time_fact(
     A version opened on the order day already holds.  When a line was loaded
     does not matter, so later extracts leave the keys of earlier orders alone.
     """
-    rows = _ordered_in(with_date_keys(lines), calendar, max_broadcast_rows)
+    rows = _ordered_in(with_date_keys(with_position(lines)), calendar, max_broadcast_rows)
     rows = _lookup_version(rows, product_history, "product_id", "product_id_nk", "product_key", max_broadcast_rows)
     rows = _lookup_version(rows, state_history, "customer_state_id", "state_id_nk", "state_key", max_broadcast_rows)
     rows = lookup_flags(rows, flags_dim, max_broadcast_rows=max_broadcast_rows)
     return with_amounts(rows).select(*FACT_COLUMNS)
 
 
-def lines_not_loadable(
+def _looked_up(
     lines: DataFrame,
     product_dim: DataFrame,
     state_dim: DataFrame,
+    flags_dim: DataFrame,
     calendar: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    case_sensitive: bool,
+    max_broadcast_rows: int,
 ) -> DataFrame:
-    """Lines that ``sales_fact`` drops: no current product or state, or an order date outside ``calendar``."""
+    """All lines with the keys of their current members and, as ``_sw_day_key``, of their day; NULL where there is none."""
     kw = {"max_broadcast_rows": max_broadcast_rows, "how": "left"}
-    rows = lookup_state(lookup_product(with_date_keys(lines), product_dim, **kw), state_dim, **kw)
+    rows = with_flag_key(with_date_keys(with_position(lines)), case_sensitive)
+    rows = lookup_key(rows, current_rows(product_dim), ["product_id"], ["product_id_nk"], "product_key", **kw)
+    rows = lookup_key(rows, current_rows(state_dim), ["customer_state_id"], ["state_id_nk"], "state_key", **kw)
+    rows = lookup_key(
+        rows,
+        _flags_lookup_side(flags_dim, case_sensitive),
+        list(FLAGS_NATURAL_KEY),
+        list(FLAGS_NATURAL_KEY),
+        "flags_key",
+        null_safe=True,
+        **kw,
+    )
     days = calendar.select(F.col("date_key").alias("_sw_day"), F.col("date_key").alias("_sw_day_key")).distinct()
     rows = lookup_key(rows, days, ["order_date_key"], ["_sw_day"], "_sw_day_key", **kw)
-    missing = F.col("product_key").isNull() | F.col("state_key").isNull() | F.col("_sw_day_key").isNull()
-    return rows.where(missing).select(*lines.columns)
+    return rows
+
+
+def lines_by_outcome(
+    lines: DataFrame,
+    product_dim: DataFrame,
+    state_dim: DataFrame,
+    flags_dim: DataFrame,
+    calendar: DataFrame,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Every line once, with its ``outcome`` and the columns of the fact.
+
+    ``loaded``: it is a fact row, as :func:`sales_fact` makes it.  ``waiting``:
+    its product or state has no current row yet.  ``rejected``: no later load can
+    take it, as it has no product, no state or an order date outside ``calendar``.
+    The columns that only an order line has are NULL for fact rows.
+    """
+    rows = _looked_up(lines, product_dim, state_dim, flags_dim, calendar, False, max_broadcast_rows)
+    hopeless = F.col("product_id").isNull() | F.col("customer_state_id").isNull() | F.col("_sw_day_key").isNull()
+    unknown = F.col("product_key").isNull() | F.col("state_key").isNull()
+    outcome = F.when(hopeless, "rejected").when(unknown, "waiting").otherwise("loaded")
+    rows = with_amounts(rows).withColumn("outcome", outcome)
+    of_lines = [F.when(F.col("outcome") != "loaded", F.col(c)).alias(c) for c in lines.columns if c not in FACT_COLUMNS]
+    return rows.select(*FACT_COLUMNS, *of_lines, "outcome")
 
 
 def lookup_misses(
@@ -184,21 +223,7 @@ def lookup_misses(
     is a left lookup (broadcast when the side is proven small, hot keys split
     otherwise), so the lines are read once and counted in one aggregation.
     """
-    kw = {"max_broadcast_rows": max_broadcast_rows, "how": "left"}
-    rows = with_flag_key(with_date_keys(lines), case_sensitive)
-    rows = lookup_key(rows, current_rows(product_dim), ["product_id"], ["product_id_nk"], "product_key", **kw)
-    rows = lookup_key(rows, current_rows(state_dim), ["customer_state_id"], ["state_id_nk"], "state_key", **kw)
-    rows = lookup_key(
-        rows,
-        _flags_lookup_side(flags_dim, case_sensitive),
-        list(FLAGS_NATURAL_KEY),
-        list(FLAGS_NATURAL_KEY),
-        "flags_key",
-        null_safe=True,
-        **kw,
-    )
-    days = calendar.select(F.col("date_key").alias("_sw_day"), F.col("date_key").alias("_sw_day_key")).distinct()
-    rows = lookup_key(rows, days, ["order_date_key"], ["_sw_day"], "_sw_day_key", **kw)
+    rows = _looked_up(lines, product_dim, state_dim, flags_dim, calendar, case_sensitive, max_broadcast_rows)
     missing = {
         "product": F.col("product_key").isNull(),
         "state": F.col("state_key").isNull(),

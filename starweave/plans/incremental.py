@@ -1,14 +1,13 @@
 """Regular operation of the warehouse: every load updates the dimensions and appends the newly arrived order lines.
 
-A line whose product or state has no current row yet, or whose order date is
-outside the calendar, is kept in ``order_lines_not_loaded`` and tried again in
+A line whose product or state has no current row yet waits and is tried again in
 every later load.  Fact rows once appended never change.
 
 A load is recorded in ``fact_loads`` before it starts, with the range of
-``loaded_at`` it takes.  What it appends to the fact and the lines it leaves
-over are table versions that carry its number, and each is written once.  A
-load that stopped half way is therefore finished over the same lines, and no
-line is lost or doubled.
+``loaded_at`` it takes.  It looks its lines up once and writes all of them, fact
+rows, waiting and rejected lines apart, as one table version that carries its
+number.  Its release comes last (see :mod:`starweave.plans.releases`).  A load that
+stopped half way is finished over the same lines, so no line is lost or doubled.
 """
 
 from __future__ import annotations
@@ -21,13 +20,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.operators.scd2 import instant
-from starweave.plans.facts import lines_not_loadable, sales_fact
-from starweave.plans.warehouse import DIM_DATE, DIM_PRODUCT, DIM_SALES_FLAGS, DIM_STATE, FACT_SCHEMA, Warehouse, extract_instants
+from starweave.plans.facts import lines_by_outcome
+from starweave.plans.releases import last_release, publish
+from starweave.plans.warehouse import (
+    APPENDED_LINES,
+    DIM_DATE,
+    DIM_PRODUCT,
+    DIM_SALES_FLAGS,
+    DIM_STATE,
+    FACT_SCHEMA,
+    LOADED,
+    Warehouse,
+    extract_instants,
+)
 from starweave.sources.extracts import ORDER_LINES_SCHEMA, Sources
 
 FACT_LOADS = "fact_loads"
-FACT_APPENDS = "fact_sales_appended"
-NOT_LOADED = "order_lines_not_loaded"
 
 FACT_LOADS_SCHEMA = T.StructType(
     [
@@ -41,7 +49,17 @@ FACT_LOADS_SCHEMA = T.StructType(
 
 def appended_fact(warehouse: Warehouse) -> DataFrame:
     """The fact rows of all loads so far."""
-    return warehouse.store.read_all(FACT_APPENDS, FACT_SCHEMA)
+    return warehouse.store.read_all(APPENDED_LINES, FACT_SCHEMA, part=LOADED)
+
+
+def waiting_lines(warehouse: Warehouse, load: int | None = None) -> DataFrame:
+    """The lines that still waited for their product or state after a load (default: the last)."""
+    return warehouse.store.read(APPENDED_LINES, ORDER_LINES_SCHEMA, load, part="outcome=waiting")
+
+
+def rejected_lines(warehouse: Warehouse) -> DataFrame:
+    """The lines of all loads so far that no later load can take."""
+    return warehouse.store.read_all(APPENDED_LINES, ORDER_LINES_SCHEMA, part="outcome=rejected")
 
 
 def run_incremental_loads(warehouse: Warehouse, sources: Sources) -> None:
@@ -53,7 +71,7 @@ def run_incremental_loads(warehouse: Warehouse, sources: Sources) -> None:
     if not store.exists(DIM_DATE):
         warehouse.load_calendar()
     loads = sorted(tuple(r) for r in store.read(FACT_LOADS, FACT_LOADS_SCHEMA).collect())
-    if loads and (store.version(NOT_LOADED) or 0) < loads[-1][0]:
+    if loads and last_release(warehouse) < loads[-1][0]:
         _load(warehouse, sources, *loads[-1])
     known = {extracted_at for _, extracted_at, _, _ in loads}
     newest = sources.order_lines.agg(F.max("loaded_at")).first()[0]
@@ -67,6 +85,12 @@ def run_incremental_loads(warehouse: Warehouse, sources: Sources) -> None:
         _load(warehouse, sources, *loads[-1])
 
 
+def arriving_lines(sources: Sources, after: dt.datetime | None, until: dt.datetime) -> DataFrame:
+    """Order lines with ``after < loaded_at <= until``."""
+    arrived = sources.order_lines.where(F.col("loaded_at") <= instant(until))
+    return arrived if after is None else arrived.where(F.col("loaded_at") > instant(after))
+
+
 def _load(
     warehouse: Warehouse,
     sources: Sources,
@@ -75,17 +99,14 @@ def _load(
     after: dt.datetime | None,
     until: dt.datetime,
 ) -> None:
-    """Load the lines with ``after < loaded_at <= until`` and those left over by the load before."""
+    """Load the lines with ``after < loaded_at <= until`` and those left waiting by the load before."""
     store = warehouse.store
     if extracted_at is not None:
         warehouse.load_dimensions_of(sources, extracted_at)
-    arrived = sources.order_lines.where(F.col("loaded_at") <= instant(until))
-    if after is not None:
-        arrived = arrived.where(F.col("loaded_at") > instant(after))
+    arrived = arriving_lines(sources, after, until)
     warehouse.load_flags(dataclasses.replace(sources, order_lines=arrived), until)
-
-    lines = arrived.unionByName(store.read(NOT_LOADED, ORDER_LINES_SCHEMA, version=number - 1))
-    product, state, days = (warehouse.table(name) for name in (DIM_PRODUCT, DIM_STATE, DIM_DATE))
-    if (store.version(FACT_APPENDS) or 0) < number:
-        store.write(sales_fact(lines, product, state, warehouse.table(DIM_SALES_FLAGS), days), FACT_APPENDS, number)
-    store.write(lines_not_loadable(lines, product, state, days), NOT_LOADED, number)
+    if (store.version(APPENDED_LINES) or 0) < number:
+        lines = arrived.unionByName(waiting_lines(warehouse, number - 1))
+        dims = (warehouse.table(name) for name in (DIM_PRODUCT, DIM_STATE, DIM_SALES_FLAGS, DIM_DATE))
+        store.write(lines_by_outcome(lines, *dims), APPENDED_LINES, number, split_by="outcome")
+    publish(warehouse, number, extracted_at)

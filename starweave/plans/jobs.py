@@ -20,6 +20,7 @@ from starweave.operators.scd2 import current_rows, expire_changed, new_versions
 from starweave.plans import facts, flags, orders, products, states
 from starweave.plans.concurrent import run_together
 from starweave.plans.incremental import appended_fact, run_incremental_loads
+from starweave.plans.releases import release_sizes
 from starweave.plans.warehouse import (
     DIM_DATE,
     DIM_PRODUCT,
@@ -450,6 +451,13 @@ def warehouse_incremental_loads(spark: SparkSession, source_dir: str) -> DataFra
     return appended_fact(warehouse)
 
 
+def warehouse_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run all incremental loads, each published as one release; returns the size of every released table."""
+    warehouse = Warehouse(TableStore.fresh(spark))
+    run_incremental_loads(warehouse, _sources(spark, source_dir))
+    return release_sizes(warehouse)
+
+
 # Checks of a loaded warehouse ----------------------------------------------
 
 

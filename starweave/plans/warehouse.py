@@ -1,8 +1,7 @@
 """Loading a warehouse: the five tables in dependency order, persisted in a TableStore.
 
-The calendar and the product, state and flags dimensions do not depend on
-each other and load concurrently; the fact is built only after all of them
-are stored.  Calendar and fact are replaced on every run; the three
+A full load stores the calendar, the product, state and flags dimensions and the
+fact one after another, so a failed step leaves all later tables as they were.  Calendar and fact are replaced on every run; the three
 dimensions accumulate.  Dimensions are written and read back before the
 fact is built, so the fact always carries
 the stored surrogate keys.  Every write publishes a new table version only
@@ -36,6 +35,9 @@ DIM_STATE = "dim_state"
 DIM_SALES_FLAGS = "dim_sales_flags"
 FACT_SALES = "fact_sales"
 LOAD_LOG = "load_log"
+# What incremental loads append: all lines of a load, split by their outcome.
+APPENDED_LINES = "order_lines_loaded"
+LOADED = "outcome=loaded"
 
 CALENDAR_SCHEMA = T.StructType(
     [

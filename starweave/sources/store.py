@@ -103,29 +103,40 @@ class TableStore:
         # A version written twice (a retried batch) holds the same rows; take the first folder.
         return min(folder for v, folder in versions if v == top)
 
-    def read(self, name: str, schema: T.StructType, version: int | None = None) -> DataFrame:
-        """Rows of the newest committed version (at most ``version``); a missing table reads as empty."""
-        folder = self._folder(name, version)
-        if folder is None:
+    def _read(self, folders: list[str], schema: T.StructType, part: str | None) -> DataFrame:
+        if part is not None:
+            folders = [f"{folder}/{part}" for folder in folders]
+            # A version without rows of this part has no folder for it.
+            folders = [folder for folder in folders if (found := self._hadoop_path(folder))[0].exists(found[1])]
+        if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(folder)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def read(self, name: str, schema: T.StructType, version: int | None = None, part: str | None = None) -> DataFrame:
+        """Rows of the newest committed version (at most ``version``); a missing table reads as empty.
+
+        ``part`` is ``column=value`` of the column that the table was split by, and reads only these rows.
+        """
+        folder = self._folder(name, version)
+        return self._read([] if folder is None else [folder], schema, part)
 
-    def read_all(self, name: str, schema: T.StructType, after: int = 0) -> DataFrame:
+    def read_all(
+        self, name: str, schema: T.StructType, after: int = 0, until: int | None = None, part: str | None = None
+    ) -> DataFrame:
         """Rows of all committed versions above ``after``, for a table whose versions each hold only what they add."""
         # Of a version written twice the first folder counts, as in ``read``.
-        folders = {v: folder for v, folder in reversed(self.committed(name)) if v > after}
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders.values())
+        folders = {v: folder for v, folder in reversed(self.committed(name)) if v > after and (until is None or v <= until)}
+        return self._read(list(folders.values()), schema, part)
 
-    def write(self, df: DataFrame, name: str, version: int | None = None) -> int:
+    def write(self, df: DataFrame, name: str, version: int | None = None, split_by: str | None = None) -> int:
         """Write ``df`` as a new version of ``name`` and return its number.
 
         The version becomes visible only when Spark commits the write job.
-        ``df`` may be derived from the current version of the same table.
+        ``df`` may be derived from the current version of the same table.  With
+        ``split_by`` rows are stored apart by the value of that column.
         """
         if version is None:
             version = (self.version(name) or 0) + 1
         folder = f"{self.table_path(name)}/{version:010d}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(folder)
+        df.write.mode("errorifexists").parquet(folder, partitionBy=split_by)
         return version

@@ -31,6 +31,7 @@ CASES = {
     "fact_sales_by_month": sql.SALES_BY_MONTH_SQL,
     "products_bought_together": sql.BOUGHT_TOGETHER_SQL,
     "warehouse_incremental_loads": sql.FACT_AFTER_INCREMENTAL_LOADS_SQL,
+    "warehouse_release": sql.RELEASE_SIZES_SQL,
     "fact_lookup_misses": sql.LOOKUP_MISSES_SQL,
     "fact_ship_date_profile": sql.SHIP_DATE_PROFILE_SQL,
     "check_fact_totals": sql.FACT_TOTALS_SQL,

@@ -4,9 +4,10 @@ import pytest
 from helpers import LINE_SCHEMA, bag, ts
 from pyspark.sql import functions as F
 
-from starweave.plans.incremental import NOT_LOADED, appended_fact, run_incremental_loads
+from starweave.plans.incremental import appended_fact, rejected_lines, run_incremental_loads, waiting_lines
 from starweave.plans.orders import order_fulfilment, order_sums
-from starweave.plans.warehouse import Warehouse
+from starweave.plans.releases import RELEASES, last_release, released_tables
+from starweave.plans.warehouse import APPENDED_LINES, DIM_PRODUCT, FACT_SALES, Warehouse
 from starweave.sources.extracts import Sources
 from starweave.sources.store import TableStore
 from starweave.streaming.orders import apply_orders_batch, stored_orders
@@ -15,32 +16,54 @@ from starweave.streaming.orders import apply_orders_batch, stored_orders
 class Failing(TableStore):
     """Fails once, at the write of one version of one table."""
 
-    at = (NOT_LOADED, 2)
+    at = None
 
-    def write(self, df, name, version=None):
+    def write(self, df, name, version=None, **kw):
         if (name, version) == self.at:
             self.at = None
             raise OSError("storage is gone")
-        return super().write(df, name, version)
+        return super().write(df, name, version, **kw)
 
 
-def test_a_stopped_load_is_finished_without_lost_or_doubled_lines(spark, sf_small, scratch):
-    sources = Sources.from_folder(spark, sf_small)
+def latest_sources(spark, folder):
+    sources = Sources.from_folder(spark, folder)
     late = F.col("extracted_at") >= F.lit("2020-07-01").cast("timestamp_ntz")
-    sources = Sources(
+    return Sources(
         sources.product_extract.where(late), sources.state_extract.where(late), sources.region_extract.where(late), sources.order_lines
     )
+
+
+def test_a_stopped_load_is_finished_without_lost_or_doubled_lines(spark, sf_small, scratch):
+    sources = latest_sources(spark, sf_small)
     stopped, whole = Warehouse(Failing(spark, scratch + "/stopped")), Warehouse(TableStore(spark, scratch + "/whole"))
-    with pytest.raises(OSError, match="storage is gone"):
-        run_incremental_loads(stopped, sources)
-    run_incremental_loads(stopped, sources)
     run_incremental_loads(whole, sources)
-    assert bag(appended_fact(stopped)) == bag(appended_fact(whole))
-    left = whole.store.read(NOT_LOADED, LINE_SCHEMA)
-    assert appended_fact(whole).count() + left.count() == sources.order_lines.count()
-    done = whole.store.version(NOT_LOADED)
+    for at in ((APPENDED_LINES, 2), (RELEASES, 3)):
+        stopped.store.at = at
+        before = {name: bag(table) for name, table in released_tables(stopped).items()}
+        with pytest.raises(OSError, match="storage is gone"):
+            run_incremental_loads(stopped, sources)
+        # Readers stay on the last complete release, although newer dimensions are stored.
+        assert last_release(stopped) == at[1] - 1
+        if at[1] == 3:
+            assert bag(appended_fact(stopped)) != bag(released_tables(stopped)[FACT_SALES])
+        else:
+            assert before[DIM_PRODUCT] == {} and released_tables(stopped)[DIM_PRODUCT].count() > 0
+    run_incremental_loads(stopped, sources)
+    assert bag(appended_fact(stopped)) == bag(appended_fact(whole)) == bag(released_tables(stopped)[FACT_SALES])
+    left = waiting_lines(whole).count() + rejected_lines(whole).count()
+    assert appended_fact(whole).count() + left == sources.order_lines.count()
+    done = last_release(whole)
     run_incremental_loads(whole, sources)
-    assert whole.store.version(NOT_LOADED) == done
+    assert last_release(whole) == last_release(stopped) == done
+
+
+def test_released_facts_find_their_dimensions_in_the_same_release(spark, sf_small, scratch):
+    warehouse = Warehouse(TableStore(spark, scratch))
+    run_incremental_loads(warehouse, latest_sources(spark, sf_small))
+    for number in range(1, last_release(warehouse) + 1):
+        tables = released_tables(warehouse, number)
+        for dim, key in (("dim_product", "product_key"), ("dim_state", "state_key"), ("dim_sales_flags", "flags_key")):
+            assert tables[FACT_SALES].join(tables[dim], key, "left_anti").count() == 0
 
 
 def test_orders_are_updated_as_lines_arrive(spark, scratch):
