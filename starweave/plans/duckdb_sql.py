@@ -568,3 +568,34 @@ UNION ALL SELECT 'dim_state', state_key, count(*) FROM fact f
 WHERE NOT EXISTS (SELECT 1 FROM sdim d WHERE d.state_key = f.state_key) GROUP BY state_key
 UNION ALL SELECT 'dim_sales_flags', flags_key, count(*) FROM fact f
 WHERE NOT EXISTS (SELECT 1 FROM flags_dim d WHERE d.flags_key = f.flags_key) GROUP BY flags_key"""
+
+PRICE_PERIODS_SQL = f"""WITH fact AS ({FACT_POINT_IN_TIME_SQL}), {_product_snapshots('qs')},
+{_history('q', 'qs', 'product_id_nk', 'product_key', _PRODUCT_ATTRS)},
+marked AS (SELECT *, row_number() OVER v = 1 OR retail_price IS DISTINCT FROM lag(retail_price) OVER v AS changed
+           FROM q WINDOW v AS (PARTITION BY product_id_nk ORDER BY start_date)),
+periods AS (SELECT *, count(*) FILTER (WHERE changed) OVER (PARTITION BY product_id_nk ORDER BY start_date) AS period FROM marked),
+bounds AS (SELECT product_id_nk, period, min(start_date) AS period_start, max(end_date) AS period_end,
+                  any_value(retail_price) AS retail_price FROM periods GROUP BY ALL)
+SELECT b.product_id_nk, period_start, period_end, b.retail_price, count(f.order_number) AS line_count,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(net_amount) AS DECIMAL(38,2)) AS net_total
+FROM bounds b JOIN periods p ON p.product_id_nk = b.product_id_nk AND p.period = b.period
+LEFT JOIN fact f ON f.product_key = p.product_key GROUP BY ALL"""
+
+SALES_OUTLIERS_SQL = f"""WITH fact AS ({FACT_CALENDAR_CHECKED_SQL}),
+totals AS (SELECT make_date(order_date_key // 10000, order_date_key // 100 % 100, order_date_key % 100) AS date,
+                  sum(net_amount) AS net_total FROM fact GROUP BY ALL),
+days AS (SELECT CAST(day AS DATE) AS date FROM (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS day FROM totals)),
+filled AS (SELECT date, coalesce(net_total, 0) AS net_total FROM days LEFT JOIN totals USING (date)),
+expected AS (SELECT d.date, d.net_total, quantile_disc(b.net_total, 0.5) AS expected
+             FROM filled d JOIN filled b ON (d.date - b.date) % 7 = 0 AND d.date - b.date BETWEEN 7 AND 91
+             GROUP BY ALL HAVING count(*) = 13),
+spread AS (SELECT e.date, e.net_total, e.expected, quantile_disc(abs(b.net_total - e.expected), 0.5) AS spread
+           FROM expected e JOIN filled b ON (e.date - b.date) % 7 = 0 AND e.date - b.date BETWEEN 7 AND 91 GROUP BY ALL)
+SELECT date, CAST(net_total AS DECIMAL(38,2)) AS net_total, CAST(expected AS DECIMAL(38,2)) AS expected,
+       CAST(spread AS DECIMAL(38,2)) AS spread
+FROM spread WHERE abs(net_total - expected) > 8 * spread"""
+
+RECONCILED_FACTS_SQL = f"""WITH one AS ({FACT_CALENDAR_CHECKED_SQL}), other AS ({FACT_UNCHECKED_SQL}),
+both_copies AS (SELECT *, 1 AS in_first FROM one UNION ALL SELECT *, 0 FROM other)
+SELECT {_FACT_COLS}, CAST(sum(in_first) AS BIGINT) AS first_rows, CAST(sum(1 - in_first) AS BIGINT) AS second_rows
+FROM both_copies GROUP BY ALL HAVING sum(in_first) <> sum(1 - in_first)"""

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.operators import checks
-from starweave.operators.calendar import calendar
+from starweave.operators.calendar import DEFAULT_END, DEFAULT_START, calendar
+from starweave.operators.reconcile import differing_rows
 from starweave.operators.scd2 import current_rows, expire_changed, new_versions
-from starweave.plans import facts, flags, orders, products, states
+from starweave.plans import facts, flags, orders, products, reports, states
 from starweave.plans.concurrent import run_together
 from starweave.plans.incremental import appended_fact, run_incremental_loads
 from starweave.plans.releases import release_sizes
@@ -35,6 +36,8 @@ from starweave.sources.store import TableStore, empty_table
 
 AS_OF_DEFAULT = dt.datetime(2019, 7, 15)
 QUARANTINE = "product_extract_rejects"
+ORDER_MONTHS = "order_months"
+SCRIPT_FACT = "fact_sales_unchecked"
 
 
 def _sources(spark: SparkSession, source_dir: str) -> Sources:
@@ -360,13 +363,36 @@ def fact_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.sales_by_month(facts.sales_fact(s.order_lines, product, state, flag_dim, calendar(spark)), product)
 
 
-def fact_sales_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales fact with the product and state versions of each order day, stored in place of the previous one."""
+def _point_in_time_fact(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored point-in-time fact and the product history it points to."""
     s = _sources(spark, source_dir)
     product, state = products.product_history(s.product_extract), states.state_history(s.state_extract, s.region_extract)
     store = TableStore.fresh(spark)
     store.write(facts.point_in_time_fact(s.order_lines, product, state, _flags_dim(spark, s), calendar(spark)), FACT_SALES)
-    return store.read(FACT_SALES, FACT_SCHEMA)
+    return store.read(FACT_SALES, FACT_SCHEMA), product
+
+
+def fact_sales_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact with the product and state versions of each order day, stored in place of the previous one."""
+    return _point_in_time_fact(spark, source_dir)[0]
+
+
+def sales_by_price_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and net sales of every product during each of its list prices."""
+    return reports.sales_by_price_version(*_point_in_time_fact(spark, source_dir))
+
+
+def daily_sales_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose net sales differ clearly from the same weekday in the 13 weeks before."""
+    return reports.daily_sales_outliers(fact_sales_calendar_checked(spark, source_dir))
+
+
+def orders_in_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders in every span of the calendar's months, from one stored summary per month."""
+    store = TableStore.fresh(spark, "order-months")
+    fact = fact_sales_calendar_checked(spark, source_dir)
+    store.write(reports.order_months(fact, DEFAULT_START, DEFAULT_END), ORDER_MONTHS)
+    return reports.orders_in_any_period(store.read(ORDER_MONTHS, reports.ORDER_MONTHS_SCHEMA), DEFAULT_START, DEFAULT_END)
 
 
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -458,6 +484,14 @@ def warehouse_release(spark: SparkSession, source_dir: str) -> DataFrame:
     return release_sizes(warehouse)
 
 
+def warehouse_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows in which the facts with and without a calendar check differ, both stored from the same warehouse."""
+    warehouse = full_load(spark, source_dir)
+    warehouse.store.write(warehouse.build_facts(_sources(spark, source_dir), calendar_check=False), SCRIPT_FACT)
+    unchecked = warehouse.store.read(SCRIPT_FACT, FACT_SCHEMA)
+    return differing_rows(warehouse.table(FACT_SALES), unchecked, near=["order_date_key"])
+
+
 # Checks of a loaded warehouse ----------------------------------------------
 
 

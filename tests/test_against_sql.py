@@ -32,6 +32,9 @@ CASES = {
     "products_bought_together": sql.BOUGHT_TOGETHER_SQL,
     "warehouse_incremental_loads": sql.FACT_AFTER_INCREMENTAL_LOADS_SQL,
     "warehouse_release": sql.RELEASE_SIZES_SQL,
+    "warehouse_reconcile": sql.RECONCILED_FACTS_SQL,
+    "sales_by_price_version": sql.PRICE_PERIODS_SQL,
+    "daily_sales_outliers": sql.SALES_OUTLIERS_SQL,
     "fact_lookup_misses": sql.LOOKUP_MISSES_SQL,
     "fact_ship_date_profile": sql.SHIP_DATE_PROFILE_SQL,
     "check_fact_totals": sql.FACT_TOTALS_SQL,
