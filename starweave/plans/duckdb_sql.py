@@ -599,3 +599,28 @@ RECONCILED_FACTS_SQL = f"""WITH one AS ({FACT_CALENDAR_CHECKED_SQL}), other AS (
 both_copies AS (SELECT *, 1 AS in_first FROM one UNION ALL SELECT *, 0 FROM other)
 SELECT {_FACT_COLS}, CAST(sum(in_first) AS BIGINT) AS first_rows, CAST(sum(1 - in_first) AS BIGINT) AS second_rows
 FROM both_copies GROUP BY ALL HAVING sum(in_first) <> sum(1 - in_first)"""
+
+SALES_CORRECTIONS_SQL = """
+WITH newest AS (
+  SELECT DISTINCT * FROM order_lines WHERE product_id IS NOT NULL
+  QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY order_number, product_id)
+  UNION ALL SELECT * FROM order_lines WHERE product_id IS NULL)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS line_count,
+       CAST(sum(CAST(quantity * unit_price AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS gross_total,
+       CAST(sum(CAST(quantity * unit_price - discount_amount AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS net_total
+FROM newest GROUP BY 1"""
+
+# For every moment at which lines of an order arrive: what is known from then on, and when it makes the order overdue.
+ORDERS_OVERDUE_SQL = """
+WITH moments AS (SELECT DISTINCT order_number, loaded_at FROM order_lines),
+steps AS (SELECT *, lead(loaded_at) OVER (PARTITION BY order_number ORDER BY loaded_at) AS next_at FROM moments),
+known AS (SELECT s.order_number, s.loaded_at, s.next_at, min(l.order_date) AS order_date, min(l.order_date) + 30 AS due_date
+          FROM steps s JOIN order_lines l ON l.order_number = s.order_number AND l.loaded_at <= s.loaded_at GROUP BY ALL),
+due AS (SELECT *, greatest(loaded_at, CAST(due_date + 1 AS TIMESTAMP)) AS reported_at FROM known WHERE order_date IS NOT NULL),
+late AS (SELECT d.order_number, d.order_date, d.due_date, d.reported_at, count(*) AS open_lines
+         FROM due d JOIN order_lines l ON l.order_number = d.order_number AND l.loaded_at <= d.loaded_at
+         WHERE (l.ship_date IS NULL OR l.ship_date > d.due_date)
+           AND (d.reported_at < d.next_at OR d.next_at IS NULL AND d.reported_at <= (SELECT max(loaded_at) FROM order_lines))
+         GROUP BY ALL)
+SELECT order_number, order_date, CAST(due_date AS DATE) AS due_date, open_lines, reported_at
+FROM late QUALIFY row_number() OVER (PARTITION BY order_number ORDER BY reported_at) = 1"""
