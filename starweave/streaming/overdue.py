@@ -37,9 +37,9 @@ _MIDNIGHT = " 00:00:00"
 
 
 class Order:
-    """What is known of one order.  Dates and times are ISO text, which sorts by time."""
+    """What is known of one order.  Dates and times are ISO text, which sorts by time; a missing one is empty."""
 
-    def __init__(self, order_date: str | None = None, ship_dates: list[str | None] | None = None, reported: bool = False):
+    def __init__(self, order_date: str = "", ship_dates: list[str] | None = None, reported: bool = False):
         self.order_date = order_date
         self.ship_dates = ship_dates or []
         self.reported = reported
@@ -49,11 +49,11 @@ class Order:
 
     def open_lines(self) -> int:
         due = self.due_date().isoformat()
-        return sum(shipped is None or shipped > due for shipped in self.ship_dates)
+        return sum(not shipped or shipped > due for shipped in self.ship_dates)
 
     def overdue_from(self) -> str | None:
         """The midnight from which the order is overdue if no other line arrives."""
-        if self.reported or self.order_date is None or not self.open_lines():
+        if self.reported or not self.order_date or not self.open_lines():
             return None
         return (self.due_date() + dt.timedelta(days=1)).isoformat() + _MIDNIGHT
 
@@ -61,14 +61,14 @@ class Order:
         self.reported = True
         return self.order_date, self.due_date().isoformat(), self.open_lines(), at
 
-    def add(self, lines: list[tuple[str, str | None, str | None]]) -> tuple | None:
+    def add(self, lines: list[tuple[str, str, str]]) -> tuple | None:
         """Take in lines ``(loaded_at, order_date, ship_date)``, later than all before; the report if one falls due."""
         for at, arrived in groupby(sorted(lines, key=itemgetter(0)), itemgetter(0)):
             since = self.overdue_from()
             if since and since < at:
                 return self.report(since)
             for _, ordered, shipped in arrived:
-                self.order_date = min(filter(None, (self.order_date, ordered)), default=None)
+                self.order_date = min(filter(None, (self.order_date, ordered)), default="")
                 self.ship_dates.append(shipped)
             since = self.overdue_from()
             if since and since <= at:
@@ -85,8 +85,7 @@ def _follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Ite
     else:
         lines = []
         for part in parts:
-            part = part[["loaded", "ordered", "shipped"]].astype(object)
-            lines += part.where(part.notna(), None).itertuples(index=False, name=None)
+            lines += zip(*(part[c].tolist() for c in ("loaded", "ordered", "shipped")), strict=True)
         report = order.add(lines)
     if order.reported:
         order.ship_dates = []
@@ -107,8 +106,7 @@ def overdue_orders(lines: DataFrame) -> DataFrame:
         "order_number",
         F.timestamp_micros(micros).alias("clock"),
         F.col("loaded_at").cast("string").alias("loaded"),
-        F.col("order_date").cast("string").alias("ordered"),
-        F.col("ship_date").cast("string").alias("shipped"),
+        *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in (("order_date", "ordered"), ("ship_date", "shipped"))],
     )
     # Lines loaded at the same time as the last one so far must not count as late.
     orders = seen.withWatermark("clock", "1 millisecond").groupBy("order_number")

@@ -40,7 +40,7 @@ def test_totals_follow_corrections_after_every_restart(spark, sf_small, scratch)
 
 def test_a_repeated_batch_of_changes_counts_once(spark, scratch):
     store = TableStore(spark, scratch)
-    changes = spark.createDataFrame([(1, "2020-01-01", "250", None)], "sign long, month string, gross string, net string")
+    changes = spark.createDataFrame([(1, "2020-01-01", "250", "")], "sign long, month string, gross string, net string")
     for _ in range(2):
         apply_changes_batch(store, changes, 0)
     assert [tuple(map(str, r)) for r in corrected_months(store).collect()] == [("2020-01-01", "1", "2.50", "None")]
@@ -49,7 +49,7 @@ def test_a_repeated_batch_of_changes_counts_once(spark, scratch):
 def test_only_the_newest_delivery_counts():
     held = {}
     assert corrected(held, [("1", "02", "a", "x"), ("1", "02", "b", "y"), ("1", "02", "a", "x")]) == [(1, "x"), (1, "y")]
-    assert corrected(held, [("1", "01", "c", "z"), (None, "01", "d", "w"), (None, "01", "d", "w")]) == [(1, "w"), (1, "w")]
+    assert corrected(held, [("1", "01", "c", "z"), ("", "01", "d", "w"), ("", "01", "d", "w")]) == [(1, "w"), (1, "w")]
     assert corrected(held, [("1", "03", "c", "z")]) == [(-1, "x"), (-1, "y"), (1, "z")]
 
 
