@@ -8,6 +8,8 @@ Jobs whose output is deliberately left open (any ten fact rows, keys that
 depend on stream arrival) have no statement.
 """
 
+from starweave.sources.extracts import SOURCE_SCHEMAS
+
 # MD5 of the UTF-16LE bytes of a text: every code point becomes two bytes
 # (low byte first), or a surrogate pair of two-byte units above U+FFFF.
 _UTF16_MD5 = (
@@ -624,3 +626,26 @@ late AS (SELECT d.order_number, d.order_date, d.due_date, d.reported_at, count(*
          GROUP BY ALL)
 SELECT order_number, order_date, CAST(due_date AS DATE) AS due_date, open_lines, reported_at
 FROM late QUALIFY row_number() OVER (PARTITION BY order_number ORDER BY reported_at) = 1"""
+
+
+def _profile(table: str, column: str, kind: str) -> str:
+    """What each load reads of one column; texts and timestamps have no range."""
+    arrives = "t.loaded_at > coalesce(previous, TIMESTAMP '0001-01-01') AND t.loaded_at <= load"
+    value = "NULL" if kind in ("string", "timestamp_ntz") else column
+    return f"""SELECT load_number, '{table}' AS table_name, '{column}' AS column_name, any_value(as_of) AS as_of, count(t.here) AS row_count,
+       count(t.here) - count(t.{column}) AS null_count, CAST(min({value}) AS VARCHAR) AS min_value, CAST(max({value}) AS VARCHAR) AS max_value
+FROM numbered LEFT JOIN (SELECT *, 1 AS here FROM {table}) t ON {arrives if table == 'order_lines' else 't.extracted_at = as_of'}
+GROUP BY load_number"""
+
+
+LOAD_METRICS_SQL = f"""
+WITH taken AS (SELECT extracted_at AS load FROM product_extract UNION SELECT extracted_at FROM state_extract),
+loads AS (SELECT load, load AS as_of FROM taken UNION ALL
+          SELECT max(loaded_at), NULL FROM order_lines HAVING max(loaded_at) > (SELECT max(load) FROM taken)),
+numbered AS (SELECT *, CAST(row_number() OVER (ORDER BY load) AS INTEGER) AS load_number, lag(load) OVER (ORDER BY load) AS previous FROM loads),
+profiles AS ({" UNION ALL ".join(_profile(t, f.name, f.dataType.simpleString()) for t, s in SOURCE_SCHEMAS.items() for f in s)}),
+shares AS (SELECT *, CASE WHEN row_count > 0 THEN CAST(null_count AS DOUBLE) / row_count END AS null_share FROM profiles)
+SELECT load_number, table_name, column_name, as_of, row_count, null_count, null_share,
+       null_share - lag(null_share) OVER (PARTITION BY table_name, column_name ORDER BY load_number) AS null_share_change,
+       min_value, max_value
+FROM shares"""

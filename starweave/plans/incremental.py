@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from starweave.operators.scd2 import instant
 from starweave.plans.facts import lines_by_outcome
+from starweave.plans.load_metrics import store_metrics
 from starweave.plans.releases import last_release, publish
 from starweave.plans.warehouse import (
     APPENDED_LINES,
@@ -34,6 +35,7 @@ from starweave.plans.warehouse import (
     extract_instants,
 )
 from starweave.sources.extracts import ORDER_LINES_SCHEMA, Sources
+from starweave.sources.store import small_table
 
 FACT_LOADS = "fact_loads"
 
@@ -62,17 +64,18 @@ def rejected_lines(warehouse: Warehouse) -> DataFrame:
     return warehouse.store.read_all(APPENDED_LINES, ORDER_LINES_SCHEMA, part="outcome=rejected")
 
 
-def run_incremental_loads(warehouse: Warehouse, sources: Sources) -> None:
+def run_incremental_loads(warehouse: Warehouse, sources: Sources, with_metrics: bool = False) -> None:
     """One load per extract not loaded yet, in order, then one for the lines that arrived after the last extract.
 
     Call it again whenever extracts or lines have arrived; without any it does nothing.
+    ``with_metrics`` also stores a profile of what each load reads, which reads it once more.
     """
     store = warehouse.store
     if not store.exists(DIM_DATE):
         warehouse.load_calendar()
     loads = sorted(tuple(r) for r in store.read(FACT_LOADS, FACT_LOADS_SCHEMA).collect())
     if loads and last_release(warehouse) < loads[-1][0]:
-        _load(warehouse, sources, *loads[-1])
+        _load(warehouse, sources, *loads[-1], with_metrics)
     known = {extracted_at for _, extracted_at, _, _ in loads}
     newest = sources.order_lines.agg(F.max("loaded_at")).first()[0]
     for extracted_at in [*(e for e in extract_instants(sources) if e not in known), None]:
@@ -81,8 +84,8 @@ def run_incremental_loads(warehouse: Warehouse, sources: Sources) -> None:
         if extracted_at is None and until == after:
             return
         loads.append((len(loads) + 1, extracted_at, after, until))
-        store.write(warehouse.spark.createDataFrame(loads, FACT_LOADS_SCHEMA).coalesce(1), FACT_LOADS)
-        _load(warehouse, sources, *loads[-1])
+        store.write(small_table(warehouse.spark, loads, FACT_LOADS_SCHEMA), FACT_LOADS)
+        _load(warehouse, sources, *loads[-1], with_metrics)
 
 
 def arriving_lines(sources: Sources, after: dt.datetime | None, until: dt.datetime) -> DataFrame:
@@ -91,6 +94,12 @@ def arriving_lines(sources: Sources, after: dt.datetime | None, until: dt.dateti
     return arrived if after is None else arrived.where(F.col("loaded_at") > instant(after))
 
 
+def rows_read(sources: Sources, extracted_at: dt.datetime | None, arrived: DataFrame) -> dict[str, DataFrame]:
+    """The rows of every source table that a load reads."""
+    extracts = {name: getattr(sources, name) for name in ("product_extract", "state_extract", "region_extract")}
+    return {name: rows.where(F.col("extracted_at") == instant(extracted_at)) for name, rows in extracts.items()} | {"order_lines": arrived}
+
+
 def _load(
     warehouse: Warehouse,
     sources: Sources,
@@ -98,6 +107,7 @@ def _load(
     extracted_at: dt.datetime | None,
     after: dt.datetime | None,
     until: dt.datetime,
+    with_metrics: bool,
 ) -> None:
     """Load the lines with ``after < loaded_at <= until`` and those left waiting by the load before."""
     store = warehouse.store
@@ -109,4 +119,6 @@ def _load(
         lines = arrived.unionByName(waiting_lines(warehouse, number - 1))
         dims = (warehouse.table(name) for name in (DIM_PRODUCT, DIM_STATE, DIM_SALES_FLAGS, DIM_DATE))
         store.write(lines_by_outcome(lines, *dims), APPENDED_LINES, number, split_by="outcome")
+    if with_metrics:
+        store_metrics(store, rows_read(sources, extracted_at, arrived), number, extracted_at)
     publish(warehouse, number, extracted_at)

@@ -21,7 +21,9 @@ from starweave.operators.scd2 import current_rows, expire_changed, new_versions
 from starweave.plans import facts, flags, orders, products, reports, states
 from starweave.plans.concurrent import run_together
 from starweave.plans.incremental import appended_fact, run_incremental_loads
+from starweave.plans.load_metrics import load_metrics as metrics_of_loads
 from starweave.plans.releases import release_sizes
+from starweave.plans.similar_products import similar_products
 from starweave.plans.warehouse import (
     DIM_DATE,
     DIM_PRODUCT,
@@ -400,6 +402,11 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.products_bought_together(_sources(spark, source_dir).order_lines)
 
 
+def product_duplicate_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products of one category whose names are nearly the same, grouped for review."""
+    return similar_products(dim_product_history(spark, source_dir))
+
+
 def product_version_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which tracked attributes every product version changed."""
     return products.version_changes(dim_product_history(spark, source_dir))
@@ -492,6 +499,13 @@ def warehouse_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     return differing_rows(warehouse.table(FACT_SALES), unchecked, near=["order_date_key"])
 
 
+def load_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run all incremental loads and return what each of them read, column by column, compared with the load before."""
+    warehouse = Warehouse(TableStore.fresh(spark))
+    run_incremental_loads(warehouse, _sources(spark, source_dir), with_metrics=True)
+    return metrics_of_loads(warehouse.store)
+
+
 # Checks of a loaded warehouse ----------------------------------------------
 
 

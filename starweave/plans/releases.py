@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.plans.warehouse import APPENDED_LINES, DIM_DATE, DIMENSIONS, FACT_SALES, FACT_SCHEMA, LOADED, TABLE_SCHEMAS, Warehouse
+from starweave.sources.store import small_table
 
 RELEASES = "releases"
 RELEASED_TABLES = (DIM_DATE, *DIMENSIONS, FACT_SALES)
@@ -40,7 +41,7 @@ def publish(warehouse: Warehouse, number: int, as_of: dt.datetime | None) -> Non
         return
     versions = {name: store.version(APPENDED_LINES if name == FACT_SALES else name) or 0 for name in RELEASED_TABLES}
     rows = [(number, name, as_of, version) for name, version in versions.items()]
-    store.write(warehouse.spark.createDataFrame(rows, RELEASES_SCHEMA).coalesce(1), RELEASES, number)
+    store.write(small_table(warehouse.spark, rows, RELEASES_SCHEMA), RELEASES, number)
 
 
 def _table(warehouse: Warehouse, name: str, version: int) -> DataFrame:

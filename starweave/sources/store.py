@@ -12,9 +12,11 @@ readable.  One writer per table is assumed.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _COMMITTED = "_SUCCESS"
@@ -31,6 +33,17 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType) -> DataFrame:
+    """A few rows as a DataFrame planned in the JVM, which needs no Python worker to be written."""
+    from pyspark.sql import functions as F
+
+    def value(v: object, field: T.StructField) -> Column:
+        return F.lit(v.isoformat(sep=" ") if isinstance(v, dt.datetime) else v).cast(field.dataType).alias(field.name)
+
+    structs = [F.struct(*[value(v, field) for v, field in zip(row, schema.fields, strict=True)]) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs))) if structs else empty_table(spark, schema)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Folder shared by the whole cluster for intermediate tables: ``spark.checkpoint.dir``.
 

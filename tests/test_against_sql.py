@@ -8,6 +8,12 @@ import pytest
 
 from starweave.plans import duckdb_sql as sql
 from starweave.plans import jobs
+from starweave.plans.incremental import appended_fact, run_incremental_loads
+from starweave.plans.load_metrics import load_metrics
+from starweave.plans.releases import release_sizes
+from starweave.plans.warehouse import Warehouse
+from starweave.sources.extracts import Sources
+from starweave.sources.store import TableStore
 
 CASES = {
     "dim_calendar": sql.CALENDAR_SQL,
@@ -30,8 +36,6 @@ CASES = {
     "fact_sales_point_in_time": sql.FACT_POINT_IN_TIME_SQL,
     "fact_sales_by_month": sql.SALES_BY_MONTH_SQL,
     "products_bought_together": sql.BOUGHT_TOGETHER_SQL,
-    "warehouse_incremental_loads": sql.FACT_AFTER_INCREMENTAL_LOADS_SQL,
-    "warehouse_release": sql.RELEASE_SIZES_SQL,
     "warehouse_reconcile": sql.RECONCILED_FACTS_SQL,
     "sales_by_price_version": sql.PRICE_PERIODS_SQL,
     "daily_sales_outliers": sql.SALES_OUTLIERS_SQL,
@@ -96,3 +100,17 @@ def test_fact_preview_is_part_of_the_fact(spark, data_root):
     preview = collections.Counter(tuple(r) for r in jobs.check_fact_preview(spark, folder).collect())
     fact = collections.Counter(tuple(r) for r in duck(folder).sql(sql.FACT_CALENDAR_CHECKED_SQL).fetchall())
     assert sum(preview.values()) == 10 and not preview - fact
+
+
+def test_incremental_loads_equal_their_sql(spark, folder):
+    warehouse = Warehouse(TableStore.fresh(spark))
+    run_incremental_loads(warehouse, Sources.from_folder(spark, folder), with_metrics=True)
+    results = {
+        sql.FACT_AFTER_INCREMENTAL_LOADS_SQL: appended_fact(warehouse),
+        sql.RELEASE_SIZES_SQL: release_sizes(warehouse),
+        sql.LOAD_METRICS_SQL: load_metrics(warehouse.store),
+    }
+    for statement, df in results.items():
+        result = duck(folder).sql(statement)
+        assert df.columns == result.columns
+        assert collections.Counter(tuple(r) for r in df.collect()) == collections.Counter(result.fetchall())
