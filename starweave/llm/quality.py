@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from starweave.llm.near_duplicates import common_hashes
 from starweave.llm.shingles import mixed, word_hashes
 from starweave.llm.storage import stored
+from starweave.operators.keys import checked_broadcast
 
 _SHARD_BYTES = 24_000_000
 _WORD = (1 << 32) - 1
@@ -176,7 +177,7 @@ def classify_quality(
     text_col: str = "text",
     language_col: str = "lang",
     quantile: float = 0.995,
-    slack: float = 3.0,
+    slack: float = 1.2,
 ) -> DataFrame:
     """``(id_col, language_col, perplexity, threshold, keep)`` for every row.
 
@@ -191,7 +192,8 @@ def classify_quality(
     rows = rows.withColumn("key", F.xxhash64("id", "text"))
     trusted_ids = trusted_ids.select(F.col(id_col).alias("id")).distinct()
     held_out = F.pmod(F.xxhash64("id"), F.lit(10)) == 0
-    model, unseen = train_model(rows.join(trusted_ids.where(~held_out), "id", "left_semi"))
+    # Texts are picked where they are read, unless the ids are too many to be sent there.
+    model, unseen = train_model(rows.join(checked_broadcast(trusted_ids.where(~held_out))[0], "id", "left_semi"))
     scores = perplexity(rows.select("key", "text"), model, unseen)
     scored = stored(rows.select("id", "language", "key").join(scores, "key", "left").drop("key"), "perplexity")
     good = scored.join(trusted_ids.where(held_out), "id", "left_semi").where("perplexity is not null")
