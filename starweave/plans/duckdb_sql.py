@@ -485,6 +485,17 @@ SELECT order_date_key // 10000 AS year, order_date_key // 100 % 100 AS month, pr
        CAST(sum(gross_amount) AS DECIMAL(38,2)) AS gross_total, CAST(sum(net_amount) AS DECIMAL(38,2)) AS net_total
 FROM fact JOIN pdim USING (product_key) GROUP BY ALL"""
 
+SALES_CUBE_SQL = f"""{_FIRST_DIMS},
+fact AS ({_fact_select(True)}),
+rows AS (SELECT fact.*, CAST(order_date_key // 10000 AS INTEGER) AS year, region_name, product_category, is_promo
+         FROM fact JOIN pdim USING (product_key) JOIN sdim USING (state_key) JOIN flags_dim USING (flags_key))
+SELECT grouping(year) = 0 AS by_year, grouping(region_name) = 0 AS by_region,
+       grouping(product_category) = 0 AS by_category, grouping(is_promo) = 0 AS by_promo,
+       year, region_name, product_category, is_promo, count(*) AS line_count,
+       count(DISTINCT order_number) AS order_count, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(gross_amount) AS DECIMAL(38,2)) AS gross_total, CAST(sum(net_amount) AS DECIMAL(38,2)) AS net_total
+FROM rows GROUP BY CUBE (year, region_name, product_category, is_promo) HAVING count(*) > 0"""
+
 BOUGHT_TOGETHER_SQL = """
 WITH held AS (SELECT DISTINCT order_number, product_id FROM order_lines WHERE product_id IS NOT NULL),
 n AS (SELECT product_id, count(*) AS orders FROM held GROUP BY product_id)

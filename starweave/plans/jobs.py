@@ -365,6 +365,13 @@ def fact_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.sales_by_month(facts.sales_fact(s.order_lines, product, state, flag_dim, calendar(spark)), product)
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by year, region, product category and promotion, with all subtotals."""
+    s = _sources(spark, source_dir)
+    dims = _dimensions(spark, s)
+    return reports.sales_cube(facts.sales_fact(s.order_lines, *dims, calendar(spark)), *dims)
+
+
 def _point_in_time_fact(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored point-in-time fact and the product history it points to."""
     s = _sources(spark, source_dir)

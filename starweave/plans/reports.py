@@ -1,18 +1,66 @@
-"""Reports on the stored sales fact: prices, unusual days and orders in any period."""
+"""Reports on the stored sales fact: subtotals, prices, unusual days and orders in any period."""
 
 from __future__ import annotations
 
 import datetime as dt
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starweave.operators.keys import checked_broadcast
+from starweave.operators.keys import checked_broadcast, lookup_key
 
 ORDER_MONTHS_SCHEMA = T.StructType([T.StructField("month", T.DateType()), T.StructField("orders", T.BinaryType())])
 # A sketch of 2 ** 16 registers is off by 0.4 percent on average.
 _SKETCH_BITS = 16
+# The columns of the sales cube, each with the one that says whether a row is split by it.
+_CUBE = {"year": "by_year", "region_name": "by_region", "product_category": "by_category", "is_promo": "by_promo"}
+
+
+def _cells(combinations: Column) -> Column:
+    """The distinct cells of the sales cube that an array of value combinations falls into."""
+
+    def cell(split: tuple[bool, ...]) -> Column:
+        flags = [F.lit(s).alias(by) for s, by in zip(split, _CUBE.values(), strict=True)]
+        return F.array_distinct(
+            F.transform(combinations, lambda c: F.struct(*flags, *[F.when(F.lit(s), c[v]).alias(v) for s, v in zip(split, _CUBE, strict=True)]))
+        )
+
+    return F.flatten(F.array(*[cell(split) for split in product((False, True), repeat=len(_CUBE))]))
+
+
+def sales_cube(fact: DataFrame, product_dim: DataFrame, state_dim: DataFrame, flags_dim: DataFrame) -> DataFrame:
+    """Sales by year, region, product category and promotion, with the subtotals of every subset of the four.
+
+    A column that a row is not split by is NULL and its ``by_`` column false; a
+    NULL value of a column that it is split by is a value of its own.  An order
+    counts once in every row that any of its lines falls into.  Amounts are
+    summed per combination before they meet the subsets, and each order takes
+    only its distinct combinations to the one shuffle on its number.
+    """
+    rows = fact.withColumn("year", F.floor(F.col("order_date_key") / 10000).cast("int"))
+    rows = lookup_key(rows, product_dim, ["product_key"], ["product_key"], "product_category")
+    rows = lookup_key(rows, state_dim, ["state_key"], ["state_key"], "region_name")
+    rows = lookup_key(rows, flags_dim, ["flags_key"], ["flags_key"], "is_promo")
+    sums = rows.groupBy(*_CUBE).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("quantity").cast("long").alias("units"),
+        F.sum("gross_amount").cast("decimal(38,2)").alias("gross_total"),
+        F.sum("net_amount").cast("decimal(38,2)").alias("net_total"),
+    )
+    measures = ("line_count", "units", "gross_total", "net_total")
+    sums = sums.select(F.explode(_cells(F.array(F.struct(*_CUBE)))).alias("cell"), *measures)
+    orders = rows.where("order_number is not null").groupBy("order_number").agg(F.collect_set(F.struct(*_CUBE)).alias("held"))
+    orders = orders.select(F.explode(_cells(F.col("held"))).alias("cell")).groupBy("cell").agg(F.count(F.lit(1)).alias("order_count"))
+    cells = sums.unionByName(orders, allowMissingColumns=True).groupBy("cell").agg(
+        F.sum("line_count").alias("line_count"),
+        F.coalesce(F.sum("order_count"), F.lit(0)).alias("order_count"),
+        F.sum("units").alias("units"),
+        F.sum("gross_total").cast("decimal(38,2)").alias("gross_total"),
+        F.sum("net_total").cast("decimal(38,2)").alias("net_total"),
+    )
+    return cells.select(*[f"cell.{c}" for c in (*_CUBE.values(), *_CUBE)], "line_count", "order_count", "units", "gross_total", "net_total")
 
 
 def sales_by_price_version(fact: DataFrame, product_history: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ CASES = {
     "fact_sales_unchecked": sql.FACT_UNCHECKED_SQL,
     "fact_sales_point_in_time": sql.FACT_POINT_IN_TIME_SQL,
     "fact_sales_by_month": sql.SALES_BY_MONTH_SQL,
+    "sales_cube": sql.SALES_CUBE_SQL,
     "products_bought_together": sql.BOUGHT_TOGETHER_SQL,
     "warehouse_reconcile": sql.RECONCILED_FACTS_SQL,
     "sales_by_price_version": sql.PRICE_PERIODS_SQL,

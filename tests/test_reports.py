@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starweave.operators.reconcile import differing_rows
 from starweave.plans import jobs
-from starweave.plans.reports import daily_sales_outliers, orders_in_any_period, sales_by_price_version
+from starweave.plans.reports import daily_sales_outliers, orders_in_any_period, sales_by_price_version, sales_cube
 
 
 def test_random_edits_are_found(spark):
@@ -81,3 +81,22 @@ def test_orders_of_any_period_are_within_two_percent(spark, data_root):
 def test_no_summaries_give_no_orders(spark):
     empty = spark.range(0).select(F.current_date().alias("month"), F.lit(b"").alias("orders"))
     assert [tuple(r) for r in orders_in_any_period(empty, "2020-01-05", "2020-01-20").collect()] == [(dt.date(2020, 1, 1), dt.date(2020, 1, 1), 0.0)]
+
+
+def test_sales_cube_counts_an_order_once_in_every_subtotal(spark):
+    fact = spark.createDataFrame(
+        [("A", 20200105, 1, 1, 1, 2, "3.00"), ("A", 20200105, 2, 1, 1, 1, None), ("A", 20200105, 2, 1, 1, 1, "1.50"), (None, 20210101, 2, 1, 1, 5, "1.00")],
+        "order_number string, order_date_key int, product_key long, state_key long, flags_key long, quantity int, amount string",
+    )
+    amount = F.col("amount").cast("decimal(18,2)")
+    fact = fact.select("*", amount.alias("gross_amount"), amount.alias("net_amount"))
+    product = spark.createDataFrame([(1, "toys"), (2, None)], "product_key long, product_category string")
+    state = spark.createDataFrame([(1, "west")], "state_key long, region_name string")
+    flags = spark.createDataFrame([(1, False)], "flags_key long, is_promo boolean")
+    found = {tuple(r)[:8]: tuple(r)[8:12] for r in sales_cube(fact, product, state, flags).collect()}
+    no = (False,) * 4
+    assert found[(*no, None, None, None, None)] == (4, 1, 9, Decimal("5.50"))
+    assert found[(False, False, True, False, None, None, "toys", None)] == (1, 1, 2, Decimal("3.00"))
+    assert found[(False, False, True, False, None, None, None, None)] == (3, 1, 7, Decimal("2.50"))
+    assert found[(True, False, False, False, 2021, None, None, None)] == (1, 0, 5, Decimal("1.00"))
+    assert sales_cube(fact.limit(0), product, state, flags).collect() == []
