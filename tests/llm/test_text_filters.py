@@ -1,7 +1,6 @@
 """Language, quality, secrets, repeated passages and URLs on small tables made for the tests."""
 
 import random
-import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,5 +144,32 @@ def test_templates_learn_from_labels(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, label int, bad boolean")
     found = judge_urls(pages, (), label=F.col("label")).collect()
     assert {r["page_id"]: r["verdict"] == "block" for r in found} == {i: bad for i, _, _, bad in rows}
-    assert {re.sub(r"\d", "", r["template"]) for r in found} == {"/spam/*/", "/news/*/"}
+    assert {r["template"] for r in found} == {"/spam", "/news"}
     assert judge_urls(pages.limit(0), RULES).collect() == []
+
+
+def verdicts(spark, urls, label):
+    pages = spark.createDataFrame([(i, url, int(bad)) for i, (url, bad) in enumerate(urls)], "page_id long, url string, bad int")
+    found = {r["page_id"]: r["verdict"] == "block" for r in judge_urls(pages, (), label=label).collect()}
+    return [found[i] for i in range(len(urls))]
+
+
+def test_one_blocked_section_among_many(spark):
+    urls = [(f"http://a.net/section-{'abcdefgh'[k % 8]}{'ijklmnop'[k // 8]}/{i}", k == 17) for k in range(60) for i in range(20)]
+    assert verdicts(spark, urls, F.when(F.col("page_id") % 2 == 0, F.col("bad"))) == [bad for _, bad in urls]
+
+
+def test_paths_that_differ_far_below_the_host(spark):
+    names = [f"user-{a}{b}" for a in "abcdefghij" for b in "klmnopqrst"]
+    urls = [(f"http://a.net/2024/05/{name}/{kind}/x", kind == "casino") for name in names for kind in ("casino", "recipes")]
+    assert verdicts(spark, urls, F.when(F.col("page_id") % 3 == 0, F.col("bad"))) == [bad for _, bad in urls]
+
+
+def test_hosts_without_labels_learn_from_others(spark):
+    urls = [(f"http://{host}.net/{kind}/{i}", kind == "casino") for host in "abcd" for kind in ("casino", "recipes") for i in range(10)]
+    assert verdicts(spark, urls, F.when(~F.col("url").startswith("http://d"), F.col("bad"))) == [bad for _, bad in urls]
+
+
+def test_equal_paths_with_both_labels_end_the_tree(spark):
+    urls = [(f"http://a.net/{'x/' * (i % 2)}same/path/", i % 3 == 0) for i in range(60)]
+    assert verdicts(spark, urls, F.col("bad")) == [False] * 60
