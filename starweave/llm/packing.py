@@ -17,6 +17,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starweave.llm.packing_plan import plan_sequences
 from starweave.llm.storage import stored
@@ -25,28 +26,46 @@ from starweave.operators.keys import assign_keys
 # How byte-level vocabularies of this kind split a text before merging.
 _SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ENCODINGS: dict[str, tiktoken.Encoding] = {}
+_TOKENIZERS: dict[str, Tokenizer] = {}
 
 
 def read_vocabulary(path: str) -> dict:
-    """Name, byte ranks and special tokens of a byte-level BPE file in the format of ``tokenizers``."""
+    """Text, name, byte ranks and special tokens of a byte-level BPE file in the format of ``tokenizers``."""
     with open(path, encoding="utf-8") as file:
-        content = json.load(file)
+        text = file.read()
+    content = json.loads(text)
     # Bytes without a visible character are written as the characters from 256 on.
     visible = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255]
     hidden = [b for b in range(256) if b not in visible]
     byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
     special = {t["content"]: t["id"] for t in content.get("added_tokens", ())}
     ranks = {bytes(byte_of[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in special}
-    return {"name": path, "mergeable_ranks": ranks, "special_tokens": special}
+    return {"text": text, "name": path, "mergeable_ranks": ranks, "special_tokens": special}
 
 
 def _encoding(vocabulary: dict) -> tiktoken.Encoding:
     """The tokenizer, built once in each Python process."""
     if vocabulary["name"] not in _ENCODINGS:
-        _ENCODINGS[vocabulary["name"]] = tiktoken.Encoding(pat_str=_SPLIT, **vocabulary)
+        content = {k: v for k, v in vocabulary.items() if k != "text"}
+        _ENCODINGS[vocabulary["name"]] = tiktoken.Encoding(pat_str=_SPLIT, **content)
     return _ENCODINGS[vocabulary["name"]]
 
 
+def token_ids(text: str, vocabulary: dict) -> np.ndarray:
+    """The token ids of a text.
+
+    ``tiktoken`` is several times faster than ``tokenizers``, but refuses white space that
+    runs on for about a million characters.  Such a text goes to ``tokenizers``.
+    """
+    try:
+        return _encoding(vocabulary).encode_to_numpy(text, allowed_special="all").astype("<u4")
+    except ValueError:
+        name = vocabulary["name"]
+        if name not in _TOKENIZERS:
+            _TOKENIZERS[name] = Tokenizer.from_str(vocabulary["text"])
+        return np.array(_TOKENIZERS[name].encode(text, add_special_tokens=False).ids, "<u4")
+
+
 def token_pieces(
     docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 2048, end_id: int = 0, keep_ids: bool = False
 ) -> DataFrame:
@@ -59,11 +78,11 @@ def token_pieces(
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, end = _encoding(vocabulary.value), np.array([end_id], "<u4")
+        end = np.array([end_id], "<u4")
         for batch in batches:
             rows, out = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = np.concatenate([encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4"), end])
+                ids = np.concatenate([token_ids(text or "", vocabulary.value), end])
                 first = (len(ids) - 1) % capacity + 1
                 for piece, stop in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, stop - capacity)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from starweave.llm.packing import pack_documents
+from starweave.llm.packing import pack_documents, read_vocabulary, token_ids
 from starweave.llm.packing_plan import plan_sequences, reduce_by_dominance
 
 
@@ -77,3 +77,9 @@ def test_pieces_hold_every_token_once(spark, tokenizer):
 
 def test_no_documents(spark, tokenizer):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer).collect() == []
+
+
+def test_a_million_spaces_are_tokenized(tokenizer):
+    vocabulary = read_vocabulary(tokenizer)
+    text = "a" + " " * 1_000_000 + "word\n and more"
+    assert token_ids(text, vocabulary).tolist() == Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids
