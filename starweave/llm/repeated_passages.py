@@ -69,7 +69,8 @@ def _cuts(sentences: list[list[str]]) -> list[list[int]]:
 
 def _sentences(text: str) -> list[tuple[str, list[str], list[int]]]:
     """Every sentence with its words in lower case and the bounds of its pieces among them."""
-    found = _SENTENCE.findall(text)
+    # In white space alone the pattern would start its search again at every character.
+    found = [] if text.isspace() else _SENTENCE.findall(text)
     plain = [s.lower().split() for s in found]
     cuts = iter(_cuts([words for words in plain if len(words) > _LONGEST]))
     return [(s, w, [0, *next(cuts), len(w)] if len(w) > _LONGEST else [0, len(w)]) for s, w in zip(found, plain, strict=True)]

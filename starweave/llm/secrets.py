@@ -39,6 +39,17 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
+def free_tokens(text: str, spans: list[tuple[int, int, str]]) -> Iterator[re.Match[str]]:
+    """The long tokens of a text that overlap none of ``spans``, found in one walk over both."""
+    spans, at, reach = sorted(spans), 0, 0
+    for token in TOKEN.finditer(text):
+        while at < len(spans) and spans[at][0] < token.end():
+            reach = max(reach, spans[at][1])
+            at += 1
+        if reach <= token.start():
+            yield token
+
+
 def _pairs(token: str) -> np.ndarray:
     codes = _CODES[np.frombuffer(token.encode("ascii"), np.uint8)]
     return codes[:-1] * _ALPHABET + codes[1:]
@@ -69,9 +80,7 @@ class RandomStringModel:
 def secret_spans(text: str, model: RandomStringModel) -> list[tuple[int, int, str]]:
     """Pattern spans, and random-looking tokens that overlap none of them, by start and then kind."""
     found = pattern_spans(text)
-    for m in TOKEN.finditer(text):
-        if all(m.end() <= a or m.start() >= b for a, b, _ in found) and model.is_random(m[0]):
-            found.append((m.start(), m.end(), "random"))
+    found += [(m.start(), m.end(), "random") for m in free_tokens(text, found) if model.is_random(m[0])]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -96,7 +105,7 @@ def train_on_documents(docs: DataFrame, id_col: str, text_col: str, sample: int
                     value = match[2].replace(".", "") if match else text[a:b]
                     rows.append((value, True))
                 if ordinary:
-                    rows += [(m[0], False) for m in TOKEN.finditer(text) if all(m.end() <= a or m.start() >= b for a, b, _ in spans)]
+                    rows += [(m[0], False) for m in free_tokens(text, spans)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.bool_())], names=["token", "secret"]
             )

@@ -1,6 +1,7 @@
 """Language, quality, secrets, repeated passages and URLs on small tables made for the tests."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from starweave.llm.language import family_of, identify_language, train_language_model
 from starweave.llm.quality import classify_quality
 from starweave.llm.repeated_passages import remove_repeated_passages, split_sentences
-from starweave.llm.secrets import RandomStringModel, find_secrets, redact_secrets, train_on_documents
+from starweave.llm.secrets import TOKEN, RandomStringModel, find_secrets, free_tokens, pattern_spans, redact_secrets, secret_spans, train_on_documents
 from starweave.llm.url_templates import judge_urls
 
 COMMON = {
@@ -70,6 +71,20 @@ def test_secret_spans(spark):
     assert model.is_random("Xq7ZpR9vKt3Lm8Wd") and not model.is_random("configurationElements")
 
 
+def test_random_tokens_beside_thousands_of_matches():
+    # All credentials here are made up for the test.
+    model = RandomStringModel(["x7Gq9ZpL2vKd8RtW", "Zk3PqX9vLm2TnR7d", "q8WzR4tYp1XvB6nM"], ["internationalization", "configurationProperties"])
+    rng = random.Random(3)
+    pieces = ("deadbeef" * 8, "token=Xq7ZpR9vKt3Lm8Wd", "Xq7ZpR9vKt3Lm8Wd", "AKIA" + "Q7" * 9, "Xq7ZpR9vKt3Lm8Wd" + "deadbeef" * 4, "configurationElements", "a")
+    plain = lambda text: [m.span() for m in TOKEN.finditer(text) if all(m.end() <= a or m.start() >= b for a, b, _ in pattern_spans(text))]
+    for _ in range(50):
+        text = " ".join(rng.choices(pieces, k=30))
+        assert [m.span() for m in free_tokens(text, pattern_spans(text))] == plain(text)
+    started = time.monotonic()
+    assert len(secret_spans("\n".join(["deadbeef" * 8, "Xq7ZpR9vKt3Lm8Wd"] * 50_000), model)) == 100_000
+    assert time.monotonic() - started < 30
+
+
 def test_rare_secrets_train_the_model(spark):
     # All credentials here are made up for the test.
     rng = random.Random(2)
@@ -89,6 +104,13 @@ def test_sentences_join_to_the_text():
     assert max(len(p.split()) for p in split_sentences("w " * 100)) == 12
 
 
+def test_a_million_spaces_have_no_sentence():
+    started = time.monotonic()
+    assert split_sentences(" \n" * 500_000) == []
+    assert split_sentences(" " * 1_000_000 + "end. Next") == [" " * 1_000_000 + "end. ", "Next"]
+    assert time.monotonic() - started < 30
+
+
 def test_repeated_passages_stay_once(spark):
     rng = random.Random(8)
     prose = lambda n: "".join(" ".join(f"w{rng.randrange(10**6)}" for _ in range(9)) + ". " for _ in range(n))
