@@ -95,9 +95,10 @@ def find_contamination(
     consecutive words of an item; an item of fewer words is one window.
     ``items`` lists the ids of items with an occurring window, as text and in text order.
     NULL texts and texts without words neither hit nor are hit.  Items that share an id count as one,
-    and an item without id hits but is not listed.  Rows of ``docs`` that share an id share their hits.
+    and an item without id hits but is not listed.  Rows of ``docs`` may share an id or have none.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Only rows with equal texts share this key, and these have equal hits.
+    texts = docs.select(F.col(id_col).alias("row_id"), F.xxhash64(id_col, text_col).alias("id"), F.col(text_col).alias("text"))
     windows = stored(_item_windows(items, item_col, item_text_col, window), "benchmark-windows")
     places = None
     for length in sorted(r[0] for r in windows.select("length").distinct().collect()):
@@ -107,10 +108,10 @@ def find_contamination(
         starts = F.sequence("start", F.col("start") + length - (length + 1) // 2)
         found = found.select("id", F.lit(length).alias("length"), F.explode(starts).alias("start"))
         places = found if places is None else places.union(found)
-    counted = texts.select("id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
+    counted = texts.select("row_id", "id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
     if places is None:
         none = F.array().cast("array<string>")
-        return counted.select(F.col("id").alias(id_col), "n_words", F.lit(0).cast("long").alias("n_hit"), none.alias("items"))
+        return counted.select(F.col("row_id").alias(id_col), "n_words", F.lit(0).cast("long").alias("n_hit"), none.alias("items"))
     places = stored(places.groupBy("id").agg(F.collect_set(F.struct("length", "start")).alias("places")), "benchmark-places")
     near = mostly_with_ids(texts, places).join(places, "id").select("id", words_of(F.col("text")).alias("all"), "places")
     near = near.select("id", F.explode_outer(_bound(F.col("all"), lambda w: F.transform("places", lambda p: F.struct(
@@ -123,7 +124,7 @@ def find_contamination(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
     return counted.join(hits, "id", "left").select(
-        F.col("id").alias(id_col),
+        F.col("row_id").alias(id_col),
         "n_words",
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),

@@ -58,3 +58,12 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
     assert [tuple(r) for r in find_contamination(docs, items.limit(0)).collect()] == [(1, 3, 0, [])]
     assert find_contamination(docs.limit(0), items).collect() == []
+
+
+def test_rows_without_id_and_rows_that_share_one(spark):
+    item = "one two three four five six seven eight nine ten"
+    rows = [(None, f"x {item}"), (None, "clean"), (7, item), (7, "clean too"), (7, item), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_contamination(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    key = lambda r: (r[0] or 0, r[1], r[2])
+    assert sorted([(r["doc_id"], r["n_words"], r["n_hit"]) for r in found], key=key) == [(None, 1, 0), (None, 11, 10), (7, 0, 0), (7, 2, 0), (7, 10, 10), (7, 10, 10)]
