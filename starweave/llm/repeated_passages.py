@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.llm.shingles import mixed
+from starweave.llm.storage import stored
 
 _LONGEST = 12
 # A cut has at least this many words of its sentence on either side.
@@ -136,7 +137,7 @@ def remove_repeated_passages(
     be made distinct first: what one of them repeats is removed from all.
     Other columns are ignored.
     """
-    runs = sentence_runs(docs, id_col, text_col, run, least_words)
+    runs = stored(sentence_runs(docs, id_col, text_col, run, least_words), "sentence-runs")
     firsts = runs.groupBy("run").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     later = runs.join(firsts.select("run", "low"), "run", "left").where("again or id > low")
     starts = later.groupBy("id").agg(F.collect_set("at").alias("starts"))
