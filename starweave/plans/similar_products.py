@@ -37,6 +37,13 @@ def _shortened(names: DataFrame) -> DataFrame:
     return twice.select("id", F.xxhash64("category", "name").alias("hash")).distinct()
 
 
+def _sharing(short: DataFrame) -> DataFrame:
+    """``(a, b)``, a below b, of all ids that share a hash."""
+    # Spark expects the shortened names to take no more room than the names, so without the hint it broadcasts them all.
+    one, other = (short.select("hash", F.col("id").alias(side)).hint("merge") for side in "ab")
+    return one.join(other, "hash").where("a < b").select("a", "b").distinct()
+
+
 def similar_products(history: DataFrame) -> DataFrame:
     """``(product_id_nk, group_id, product_key, product_name)`` of current products that resemble another one.
 
@@ -49,12 +56,13 @@ def similar_products(history: DataFrame) -> DataFrame:
     current = current_rows(history).select("product_id_nk", "product_key", "product_name", F.col("product_category").alias("category"))
     named = current.withColumn("name", compared_name(F.col("product_name"))).where("name is not null and category is not null")
     # Products of equal name are compared as one.
-    names = named.groupBy("category", "name").agg(F.min("product_id_nk").alias("id")).checkpoint()
+    names = named.groupBy("category", "name").agg(F.min("product_id_nk").alias("id"))
+    # Small as they are, the names would lie in a few partitions, and each is shortened in hundreds of ways.
+    names = names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id").checkpoint()
     equal = named.join(names, ["category", "name"]).select(F.col("product_id_nk").alias("a"), F.col("id").alias("b"))
 
     short = _shortened(names).checkpoint()
-    one, other = (short.select("hash", F.col("id").alias(side)) for side in "ab")
-    pairs = one.join(other, "hash").where("a < b").select("a", "b").distinct()
+    pairs = _sharing(short)
     for side in "ab":
         pairs = pairs.join(names.select(F.col("id").alias(side), F.col("name").alias(f"name_{side}")), side)
     near = pairs.where(F.levenshtein("name_a", "name_b") <= MOST_EDITS).select("a", "b")

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from starweave.plans.jobs import dim_product_history
-from starweave.plans.similar_products import similar_products
+from starweave.plans.similar_products import _sharing, _shortened, similar_products
 
 
 def edits(a, b):
@@ -44,3 +44,10 @@ def test_made_up_names(spark):
     found = {r["product_id_nk"]: r["group_id"] for r in similar_products(history).collect()}
     assert found == all_pairs(products)
     assert similar_products(history.limit(0)).count() == 0
+
+
+def test_shortened_names_are_not_gathered_by_the_driver(spark):
+    names = spark.createDataFrame([(1, "c", "Falcon"), (2, "c", "Falcons"), (3, "c", "Lark")], "id long, category string, name string")
+    pairs = _sharing(_shortened(names).checkpoint())
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
