@@ -1,26 +1,22 @@
 """Orders that are not completely shipped 30 days after their date, reported once as time passes.
 
-``loaded_at`` is the clock of the stream.  The state holds what is known of every
-order, and a timer for the midnight after its last day.  When the clock passes it,
-the order is reported although none of its lines arrived.  A line can also make an
-order overdue at once, for example when it arrives late.
+``loaded_at`` is the clock of the stream.  When it passes the midnight after an
+order's last day, the order is reported although none of its lines arrived.  A line
+can also make an order overdue at once, for example when it arrives late.
+
+Each micro-batch stores its lines and looks for orders that became overdue among all
+stored ones.  Few orders have a line that is open after their last day, and only the
+lines of these are followed through time.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from starweave.sources.store import TableStore
 from starweave.streaming.facts import read_landing
 
 OVERDUE_SCHEMA = T.StructType(
@@ -32,99 +28,72 @@ OVERDUE_SCHEMA = T.StructType(
         T.StructField("reported_at", T.TimestampNTZType()),
     ]
 )
+KNOWN_SCHEMA = T.StructType(
+    [
+        T.StructField("order_number", T.StringType()),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("ship_date", T.DateType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+    ]
+)
 DAYS_TO_SHIP = 30
-_MIDNIGHT = " 00:00:00"
-
-
-class Order:
-    """What is known of one order.  Dates and times are ISO text, which sorts by time; a missing one is empty."""
-
-    def __init__(self, order_date: str = "", ship_dates: list[str] | None = None, reported: bool = False):
-        self.order_date = order_date
-        self.ship_dates = ship_dates or []
-        self.reported = reported
-
-    def due_date(self) -> dt.date:
-        return dt.date.fromisoformat(self.order_date) + dt.timedelta(days=DAYS_TO_SHIP)
-
-    def open_lines(self) -> int:
-        due = self.due_date().isoformat()
-        return sum(not shipped or shipped > due for shipped in self.ship_dates)
-
-    def overdue_from(self) -> str | None:
-        """The midnight from which the order is overdue if no other line arrives."""
-        if self.reported or not self.order_date or not self.open_lines():
-            return None
-        return (self.due_date() + dt.timedelta(days=1)).isoformat() + _MIDNIGHT
-
-    def report(self, at: str) -> tuple:
-        self.reported = True
-        return self.order_date, self.due_date().isoformat(), self.open_lines(), at
-
-    def add(self, lines: list[tuple[str, str, str]]) -> tuple | None:
-        """Take in lines ``(loaded_at, order_date, ship_date)``, later than all before; the report if one falls due."""
-        for at, arrived in groupby(sorted(lines, key=itemgetter(0)), itemgetter(0)):
-            since = self.overdue_from()
-            if since and since < at:
-                return self.report(since)
-            for _, ordered, shipped in arrived:
-                self.order_date = min(filter(None, (self.order_date, ordered)), default="")
-                self.ship_dates.append(shipped)
-            since = self.overdue_from()
-            if since and since <= at:
-                return self.report(at)
-        return None
-
-
-def _follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    order = Order(*json.loads(state.get[0])) if state.exists else Order()
-    if state.hasTimedOut:
-        report = order.report(order.overdue_from())
-    elif order.reported:
-        return
-    else:
-        lines = []
-        for part in parts:
-            lines += zip(*(part[c].tolist() for c in ("loaded", "ordered", "shipped")), strict=True)
-        report = order.add(lines)
-    if order.reported:
-        order.ship_dates = []
-    state.update((json.dumps([order.order_date, order.ship_dates, order.reported]),))
-    since = order.overdue_from()
-    if since:
-        # Passed by the clock two milliseconds later: it runs one behind, and must be past the timer.
-        timer = int(dt.datetime.fromisoformat(since).replace(tzinfo=dt.UTC).timestamp() * 1000) - 2
-        state.setTimeoutTimestamp(max(timer, state.getCurrentWatermarkMs() + 1))
-    if report:
-        yield pd.DataFrame([(key[0], *report)], columns=["order_number", "order_date", "due_date", "open_lines", "reported_at"])
+KNOWN_LINES = "known_lines"
+REPORTS = "reports"
+
+
+def _with_open_lines(lines: DataFrame) -> DataFrame:
+    """The lines of orders that have a line open after their last day; no other order was ever overdue.
+
+    An order's date only gets earlier as lines arrive, so what was open after a former last day still is.
+    """
+    shipped = F.max(F.coalesce("ship_date", F.lit("9999-12-31").cast("date")))
+    orders = lines.groupBy("order_number").agg(F.min("order_date").alias("ordered"), shipped.alias("shipped"))
+    late = orders.where(F.col("shipped") > F.date_add("ordered", DAYS_TO_SHIP)).select("order_number")
+    return lines.join(late, "order_number", "left_semi")
 
 
 def overdue_orders(lines: DataFrame) -> DataFrame:
-    """A stream of reports, one per order, from a stream of order lines that arrive in the order of ``loaded_at``."""
-    micros = F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01 00:00:00', loaded_at)")
-    seen = lines.select(
-        "order_number",
-        F.timestamp_micros(micros).alias("clock"),
-        F.col("loaded_at").cast("string").alias("loaded"),
-        *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in (("order_date", "ordered"), ("ship_date", "shipped"))],
-    )
-    # Lines loaded at the same time as the last one so far must not count as late.
-    orders = seen.withWatermark("clock", "1 millisecond").groupBy("order_number")
-    reports = orders.applyInPandasWithState(
-        _follow,
-        "order_number string, order_date string, due_date string, open_lines long, reported_at string",
-        "known string",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    return reports.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in OVERDUE_SCHEMA])
+    """One report per order that was overdue at any time up to the latest ``loaded_at`` of ``lines``."""
+    clock = lines.agg(F.max("loaded_at").alias("clock"))
+    lines = _with_open_lines(lines.select(*KNOWN_SCHEMA.fieldNames()))
+    # The order date as known since each line arrived, and the time during which it was the known one.
+    so_far = F.min("order_date").over(Window.partitionBy("order_number").orderBy("loaded_at"))
+    dates = lines.select("order_number", "loaded_at", so_far.alias("order_date")).where("order_date is not null")
+    dates = dates.groupBy("order_number", "order_date").agg(F.min("loaded_at").alias("since"))
+    dates = dates.withColumn("until", F.lead("since").over(Window.partitionBy("order_number").orderBy("since")))
+    dates = dates.withColumn("due_date", F.date_add("order_date", DAYS_TO_SHIP))
+
+    still_open = lines.drop("order_date").join(dates, "order_number").where("ship_date is null or ship_date > due_date")
+    first_open = F.min("loaded_at").over(Window.partitionBy("order_number", "order_date"))
+    passed = F.date_add("due_date", 1).cast("timestamp_ntz")
+    still_open = still_open.withColumn("reported_at", F.greatest("since", first_open, passed)).where("loaded_at <= reported_at")
+    still_open = still_open.where("until is null or reported_at < until").join(F.broadcast(clock), F.col("reported_at") <= F.col("clock"))
+    reports = still_open.groupBy("order_number", "order_date", "due_date", "reported_at").agg(F.count("*").alias("open_lines"))
+    first = F.row_number().over(Window.partitionBy("order_number").orderBy("reported_at"))
+    return reports.withColumn("place", first).where("place = 1").select(*OVERDUE_SCHEMA.fieldNames())
+
+
+def apply_overdue_batch(store: TableStore, sink_dir: str, batch: DataFrame, batch_id: int) -> None:
+    """Store the lines of one batch and add the orders that are overdue since to ``sink_dir``, once."""
+    version = batch_id + 1
+    if (store.version(KNOWN_LINES) or 0) < version:
+        store.write(batch.select(*KNOWN_SCHEMA.fieldNames()), KNOWN_LINES, version)
+    if (store.version(REPORTS) or 0) < version:
+        reported = store.read_folder(sink_dir, OVERDUE_SCHEMA).select("order_number")
+        overdue = overdue_orders(store.read_all(KNOWN_LINES, KNOWN_SCHEMA, until=version))
+        store.write(overdue.join(reported, "order_number", "left_anti"), REPORTS, version)
+    store.move_files(REPORTS, version, sink_dir)
 
 
 def start_overdue_stream(
     spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1, available_now: bool = True
 ) -> StreamingQuery:
-    """Start appending reports on the orders landing in ``landing_dir`` to ``sink_dir``, which never gets one twice."""
-    reports = overdue_orders(read_landing(spark, landing_dir, max_files_per_trigger))
-    writer = reports.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
+    """Start appending reports on the orders landing in ``landing_dir`` to ``sink_dir``, which never gets one twice.
+
+    The known lines are kept beside the checkpoint and belong to it.
+    """
+    store = TableStore(spark, f"{checkpoint_dir.rstrip('/')}-orders")
+    writer = read_landing(spark, landing_dir, max_files_per_trigger).writeStream.option("checkpointLocation", checkpoint_dir)
+    writer = writer.foreachBatch(lambda batch, batch_id: apply_overdue_batch(store, sink_dir, batch, batch_id))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sink_dir)
+    return writer.start()

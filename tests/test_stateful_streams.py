@@ -11,7 +11,7 @@ from starweave.plans import duckdb_sql as sql
 from starweave.sources.extracts import read_source
 from starweave.sources.store import TableStore
 from starweave.streaming.corrections import apply_changes_batch, corrected, corrected_months, start_corrections_stream
-from starweave.streaming.overdue import OVERDUE_SCHEMA, start_overdue_stream
+from starweave.streaming.overdue import OVERDUE_SCHEMA, overdue_orders, start_overdue_stream
 
 
 def stated(statement, order_lines):
@@ -79,3 +79,14 @@ def test_orders_are_reported_once_when_their_time_has_passed(spark, scratch):
         "ships": ("2020-03-02 00:00:00", 1),
         "last": ("2020-04-01 00:00:00", 1),
     }
+
+
+def test_overdue_orders_follow_dates_that_become_known_later(spark):
+    draw = random.Random(7)
+
+    def day(first, last):
+        return None if draw.random() < 0.2 else ts(f"2020-{draw.randint(first, last):02d}-{draw.randint(1, 28):02d}").date()
+
+    lines = [(f"o{draw.randint(1, 60)}", day(1, 5), day(2, 8), *[None] * 6, ts(f"2020-{draw.randint(1, 8):02d}-{draw.randint(1, 28):02d}")) for _ in range(300)]
+    lines = spark.createDataFrame(lines, LINE_SCHEMA)
+    assert bag(overdue_orders(lines)) == stated(sql.ORDERS_OVERDUE_SQL, lines.toArrow())
