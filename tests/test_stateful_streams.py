@@ -10,7 +10,7 @@ from helpers import LINE_SCHEMA, bag, ts
 from starweave.plans import duckdb_sql as sql
 from starweave.sources.extracts import read_source
 from starweave.sources.store import TableStore
-from starweave.streaming.corrections import apply_changes_batch, corrected, corrected_months, start_corrections_stream
+from starweave.streaming.corrections import apply_changes_batch, changes_of, corrected, corrected_months, start_corrections_stream
 from starweave.streaming.overdue import OVERDUE_SCHEMA, overdue_orders, start_overdue_stream
 
 
@@ -81,6 +81,16 @@ def test_orders_are_reported_once_when_their_time_has_passed(spark, scratch):
     }
 
 
+def test_only_lines_delivered_again_meet_their_earlier_deliveries(spark):
+    schema = "line long, order_number string, product string, loaded string, row string, month string, gross string, net string"
+    earlier = [(1, "A", "1", "01", "a", "m", "10", ""), (2, "B", "1", "01", "b", "m", "20", ""), (3, "C", "1", "05", "c", "m", "30", "")]
+    # The fourth line has the hash of another one.
+    arrived = [(1, "A", "1", "02", "d", "n", "11", ""), (3, "C", "1", "04", "e", "m", "31", ""), (4, "D", "1", "01", "f", "m", "40", ""),
+               (1, "E", "2", "01", "g", "m", "50", ""), *[(None, "A", "", "01", "h", "m", "60", "")] * 2]
+    changes = changes_of(spark.createDataFrame(arrived, schema), spark.createDataFrame(earlier, schema))
+    assert sorted((r["sign"], r["gross"]) for r in changes.collect()) == [(-1, "10"), (1, "11"), (1, "40"), (1, "50"), (1, "60"), (1, "60")]
+
+
 def test_overdue_orders_follow_dates_that_become_known_later(spark):
     draw = random.Random(7)
 
