@@ -38,6 +38,7 @@ from starweave.sources.extracts import ORDER_LINES_SCHEMA, Sources
 from starweave.sources.store import small_table
 
 FACT_LOADS = "fact_loads"
+LINES_BY_LOAD = "order_lines_by_load"
 
 FACT_LOADS_SCHEMA = T.StructType(
     [
@@ -78,14 +79,29 @@ def run_incremental_loads(warehouse: Warehouse, sources: Sources, with_metrics:
         _load(warehouse, sources, *loads[-1], with_metrics)
     known = {extracted_at for _, extracted_at, _, _ in loads}
     newest = sources.order_lines.agg(F.max("loaded_at")).first()[0]
+    after, planned = loads[-1][3] if loads else None, []
     for extracted_at in [*(e for e in extract_instants(sources) if e not in known), None]:
-        after = loads[-1][3] if loads else None
         until = max((t for t in (extracted_at or newest, after) if t is not None), default=None)
         if extracted_at is None and until == after:
-            return
-        loads.append((len(loads) + 1, extracted_at, after, until))
+            break
+        planned.append((len(loads) + len(planned) + 1, extracted_at, after, until))
+        after = until
+    if len(planned) > 1:
+        split_by_load(warehouse, sources, planned)
+    for load in planned:
+        loads.append(load)
         store.write(small_table(warehouse.spark, loads, FACT_LOADS_SCHEMA), FACT_LOADS)
-        _load(warehouse, sources, *loads[-1], with_metrics)
+        arrived = store.read(LINES_BY_LOAD, ORDER_LINES_SCHEMA, part=f"load_number={load[0]}") if len(planned) > 1 else None
+        _load(warehouse, sources, *load, with_metrics, arrived)
+
+
+def split_by_load(warehouse: Warehouse, sources: Sources, loads: list[tuple]) -> None:
+    """Store the lines of several loads apart, so that not every load has to search all order lines for its own."""
+    number = F.lit(None).cast("int")
+    for load, _, _, until in reversed(loads):
+        number = F.when(F.col("loaded_at") <= instant(until), load).otherwise(number)
+    lines = arriving_lines(sources, loads[0][2], loads[-1][3]).withColumn("load_number", number)
+    warehouse.store.write(lines, LINES_BY_LOAD, split_by="load_number")
 
 
 def arriving_lines(sources: Sources, after: dt.datetime | None, until: dt.datetime) -> DataFrame:
@@ -108,12 +124,14 @@ def _load(
     after: dt.datetime | None,
     until: dt.datetime,
     with_metrics: bool,
+    arrived: DataFrame | None = None,
 ) -> None:
-    """Load the lines with ``after < loaded_at <= until`` and those left waiting by the load before."""
+    """Load the lines with ``after < loaded_at <= until``, which ``arrived`` may hold, and those left waiting by the load before."""
     store = warehouse.store
     if extracted_at is not None:
         warehouse.load_dimensions_of(sources, extracted_at)
-    arrived = arriving_lines(sources, after, until)
+    if arrived is None:
+        arrived = arriving_lines(sources, after, until)
     warehouse.load_flags(dataclasses.replace(sources, order_lines=arrived), until)
     if (store.version(APPENDED_LINES) or 0) < number:
         lines = arrived.unionByName(waiting_lines(warehouse, number - 1))

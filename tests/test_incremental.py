@@ -4,11 +4,11 @@ import pytest
 from helpers import LINE_SCHEMA, bag, ts
 from pyspark.sql import functions as F
 
-from starweave.plans.incremental import appended_fact, rejected_lines, run_incremental_loads, waiting_lines
+from starweave.plans.incremental import LINES_BY_LOAD, appended_fact, arriving_lines, rejected_lines, run_incremental_loads, split_by_load, waiting_lines
 from starweave.plans.orders import order_fulfilment, order_sums
 from starweave.plans.releases import RELEASES, last_release, released_tables
 from starweave.plans.warehouse import APPENDED_LINES, DIM_PRODUCT, FACT_SALES, Warehouse
-from starweave.sources.extracts import Sources
+from starweave.sources.extracts import ORDER_LINES_SCHEMA, Sources
 from starweave.sources.store import TableStore
 from starweave.streaming.orders import apply_orders_batch, stored_orders
 
@@ -57,6 +57,18 @@ def test_a_stopped_load_is_finished_without_lost_or_doubled_lines(spark, sf_smal
     assert last_release(whole) == last_release(stopped) == done
 
 
+def test_lines_of_several_loads_are_stored_apart(spark, sf_small, scratch):
+    sources = Sources.from_folder(spark, sf_small)
+    times = [None, *(ts(t) for t in ("2018-03-01", "2019-01-01", "2019-01-01", "2030-01-01"))]
+    loads = [(n, None, *times[n - 1 : n + 1]) for n in range(1, 5)]
+    for planned in (loads, loads[1:]):
+        warehouse = Warehouse(TableStore(spark, f"{scratch}/{len(planned)}"))
+        split_by_load(warehouse, sources, planned)
+        for number, _, after, until in planned:
+            part = warehouse.store.read(LINES_BY_LOAD, ORDER_LINES_SCHEMA, part=f"load_number={number}")
+            assert bag(part) == bag(arriving_lines(sources, after, until))
+
+
 def test_released_facts_find_their_dimensions_in_the_same_release(spark, sf_small, scratch):
     warehouse = Warehouse(TableStore(spark, scratch))
     run_incremental_loads(warehouse, latest_sources(spark, sf_small))
