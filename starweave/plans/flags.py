@@ -8,6 +8,8 @@ smallest raw spelling in code-point order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,17 +62,24 @@ def with_flag_key(lines: DataFrame, case_sensitive: bool = False) -> DataFrame:
     )
 
 
-def _combinations(lines: DataFrame, group: list, case_sensitive: bool) -> DataFrame:
-    return (
-        with_flag_key(lines, case_sensitive)
-        .groupBy(*group, *FLAGS_NATURAL_KEY)
-        .agg(F.min("promotion_code").alias("promotion_code"))
-    )
+def flag_spellings(lines: DataFrame, group: Sequence[str] = (), case_sensitive: bool = False) -> DataFrame:
+    """The distinct raw spellings of all combinations, within each value of ``group``, for :func:`smallest_spellings`."""
+    return with_flag_key(lines, case_sensitive).select(*group, *FLAGS_NATURAL_KEY, "promotion_code").distinct()
+
+
+def smallest_spellings(rows: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """One row per combination, within each value of ``group``: its natural key and smallest raw spelling."""
+    return rows.groupBy(*group, *FLAGS_NATURAL_KEY).agg(F.min("promotion_code").alias("promotion_code"))
+
+
+def observed_flags(lines: DataFrame, group: Sequence[str] = (), case_sensitive: bool = False) -> DataFrame:
+    """The combinations of ``lines`` with their smallest raw spelling."""
+    return smallest_spellings(with_flag_key(lines, case_sensitive), group)
 
 
 def flag_combinations(lines: DataFrame, case_sensitive: bool = False) -> DataFrame:
     """Distinct observed ``(promotion_code, has_discount, is_promo)``, one per compared code and flags."""
-    return _combinations(lines, [], case_sensitive).select("promotion_code", "has_discount", "is_promo")
+    return observed_flags(lines, case_sensitive=case_sensitive).select("promotion_code", "has_discount", "is_promo")
 
 
 def flag_row_hashes(lines: DataFrame, case_sensitive: bool = False) -> DataFrame:
@@ -80,9 +89,12 @@ def flag_row_hashes(lines: DataFrame, case_sensitive: bool = False) -> DataFrame
 
 def load_flags_dim(dim: DataFrame, lines: DataFrame, as_of, case_sensitive: bool = False) -> DataFrame:
     """Append to ``dim`` the flag combinations of ``lines`` it does not hold yet."""
-    combos = _combinations(lines, [], case_sensitive).select(
-        "promotion_code", "has_discount", "is_promo", CODE_KEY
-    )
+    return append_flags(dim, observed_flags(lines, case_sensitive=case_sensitive), as_of, case_sensitive)
+
+
+def append_flags(dim: DataFrame, observed: DataFrame, as_of, case_sensitive: bool = False) -> DataFrame:
+    """Append to ``dim`` those of the :func:`observed_flags` it does not hold yet."""
+    combos = observed.select("promotion_code", "has_discount", "is_promo", CODE_KEY)
     known = dim.withColumn(CODE_KEY, compared_code(F.col("promotion_code"), case_sensitive))
     merged = junk_merge(
         known, combos, "flags_key", FLAGS_NATURAL_KEY, natural_key_order(), flags_digest(), as_of
@@ -101,7 +113,7 @@ def flags_by_month(lines: DataFrame, case_sensitive: bool = False) -> DataFrame:
     combination, whose group holds at most one row per month.
     """
     month = F.date_trunc("month", F.col("loaded_at")).cast("timestamp_ntz").alias("_sw_month")
-    per_month = _combinations(lines.withColumn("_sw_month", month), ["_sw_month"], case_sensitive)
+    per_month = observed_flags(lines.withColumn("_sw_month", month), ["_sw_month"], case_sensitive)
     w = Window.partitionBy(*FLAGS_NATURAL_KEY).orderBy("_sw_month")
     first = per_month.withColumn("_sw_rank", F.row_number().over(w)).where(F.col("_sw_rank") == 1)
     rows = first.select(

@@ -12,7 +12,6 @@ stopped half way is finished over the same lines, so no line is lost or doubled.
 
 from __future__ import annotations
 
-import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame
@@ -21,7 +20,8 @@ from pyspark.sql import types as T
 
 from starweave.operators.scd2 import instant
 from starweave.plans.facts import lines_by_outcome
-from starweave.plans.load_metrics import store_metrics
+from starweave.plans.flags import flag_spellings, smallest_spellings
+from starweave.plans.load_metrics import column_profile, profile_of, profiles_by, store_metrics
 from starweave.plans.releases import last_release, publish
 from starweave.plans.warehouse import (
     APPENDED_LINES,
@@ -35,7 +35,7 @@ from starweave.plans.warehouse import (
     extract_instants,
 )
 from starweave.sources.extracts import ORDER_LINES_SCHEMA, Sources
-from starweave.sources.store import small_table
+from starweave.sources.store import shared_folder, small_table
 
 FACT_LOADS = "fact_loads"
 
@@ -68,24 +68,43 @@ def run_incremental_loads(warehouse: Warehouse, sources: Sources, with_metrics:
     """One load per extract not loaded yet, in order, then one for the lines that arrived after the last extract.
 
     Call it again whenever extracts or lines have arrived; without any it does nothing.
-    ``with_metrics`` also stores a profile of what each load reads, which reads it once more.
+    ``with_metrics`` also stores a profile of what each load reads, which reads it once more, the lines of all loads together.
     """
     store = warehouse.store
     if not store.exists(DIM_DATE):
         warehouse.load_calendar()
     loads = sorted(tuple(r) for r in store.read(FACT_LOADS, FACT_LOADS_SCHEMA).collect())
-    if loads and last_release(warehouse) < loads[-1][0]:
-        _load(warehouse, sources, *loads[-1], with_metrics)
+    recorded = len(loads)
+    due = loads[-1:] if loads and last_release(warehouse) < loads[-1][0] else []
     known = {extracted_at for _, extracted_at, _, _ in loads}
     newest = sources.order_lines.agg(F.max("loaded_at")).first()[0]
     for extracted_at in [*(e for e in extract_instants(sources) if e not in known), None]:
         after = loads[-1][3] if loads else None
         until = max((t for t in (extracted_at or newest, after) if t is not None), default=None)
-        if extracted_at is None and until == after:
-            return
-        loads.append((len(loads) + 1, extracted_at, after, until))
-        store.write(small_table(warehouse.spark, loads, FACT_LOADS_SCHEMA), FACT_LOADS)
-        _load(warehouse, sources, *loads[-1], with_metrics)
+        if extracted_at is not None or until != after:
+            loads.append((len(loads) + 1, extracted_at, after, until))
+            due.append(loads[-1])
+    if not due:
+        return
+    flags, profiles = summaries_by_load(sources, due, with_metrics)
+    for load in due:
+        if load[0] > recorded:
+            store.write(small_table(warehouse.spark, loads[: load[0]], FACT_LOADS_SCHEMA), FACT_LOADS)
+        _load(warehouse, sources, *load, flags, profiles)
+
+
+def summaries_by_load(sources: Sources, loads: list[tuple], with_metrics: bool) -> tuple[DataFrame, DataFrame | None]:
+    """The spellings of flag combinations and, ``with_metrics``, the column profiles of the lines of every load, by ``_sw_load``.
+
+    They are small, and all loads share one pass over the order lines for each of them.
+    """
+    shared_folder(sources.order_lines.sparkSession)
+    number = F.lit(None).cast("int")
+    for load, _, _, until in reversed(loads):
+        number = F.when(F.col("loaded_at") <= instant(until), load).otherwise(number)
+    lines = arriving_lines(sources, loads[0][2], loads[-1][3]).withColumn("_sw_load", number)
+    profiles = profiles_by(lines, "_sw_load").checkpoint() if with_metrics else None
+    return flag_spellings(lines, ["_sw_load"]).checkpoint(), profiles
 
 
 def arriving_lines(sources: Sources, after: dt.datetime | None, until: dt.datetime) -> DataFrame:
@@ -94,10 +113,11 @@ def arriving_lines(sources: Sources, after: dt.datetime | None, until: dt.dateti
     return arrived if after is None else arrived.where(F.col("loaded_at") > instant(after))
 
 
-def rows_read(sources: Sources, extracted_at: dt.datetime | None, arrived: DataFrame) -> dict[str, DataFrame]:
-    """The rows of every source table that a load reads."""
+def profiles_read(sources: Sources, number: int, extracted_at: dt.datetime | None, of_lines: DataFrame) -> dict[str, DataFrame]:
+    """The column profile of every source table as far as a load reads it."""
     extracts = {name: getattr(sources, name) for name in ("product_extract", "state_extract", "region_extract")}
-    return {name: rows.where(F.col("extracted_at") == instant(extracted_at)) for name, rows in extracts.items()} | {"order_lines": arrived}
+    read = {name: column_profile(rows.where(F.col("extracted_at") == instant(extracted_at))) for name, rows in extracts.items()}
+    return read | {"order_lines": profile_of(of_lines, "_sw_load", number, sources.order_lines.schema)}
 
 
 def _load(
@@ -107,18 +127,18 @@ def _load(
     extracted_at: dt.datetime | None,
     after: dt.datetime | None,
     until: dt.datetime,
-    with_metrics: bool,
+    flags: DataFrame,
+    profiles: DataFrame | None,
 ) -> None:
     """Load the lines with ``after < loaded_at <= until`` and those left waiting by the load before."""
     store = warehouse.store
     if extracted_at is not None:
         warehouse.load_dimensions_of(sources, extracted_at)
-    arrived = arriving_lines(sources, after, until)
-    warehouse.load_flags(dataclasses.replace(sources, order_lines=arrived), until)
+    warehouse.add_flags(smallest_spellings(flags.where(F.col("_sw_load") == number)), until)
     if (store.version(APPENDED_LINES) or 0) < number:
-        lines = arrived.unionByName(waiting_lines(warehouse, number - 1))
+        lines = arriving_lines(sources, after, until).unionByName(waiting_lines(warehouse, number - 1))
         dims = (warehouse.table(name) for name in (DIM_PRODUCT, DIM_STATE, DIM_SALES_FLAGS, DIM_DATE))
         store.write(lines_by_outcome(lines, *dims), APPENDED_LINES, number, split_by="outcome")
-    if with_metrics:
-        store_metrics(store, rows_read(sources, extracted_at, arrived), number, extracted_at)
+    if profiles is not None:
+        store_metrics(store, profiles_read(sources, number, extracted_at, profiles), number, extracted_at)
     publish(warehouse, number, extracted_at)

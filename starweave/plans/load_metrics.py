@@ -32,33 +32,52 @@ LOAD_METRICS_SCHEMA = T.StructType(
 )
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """``(column_name, row_count, null_count, min_value, max_value)`` per column, in one pass.
+_PROFILE = ("column_name", "row_count", "null_count", "min_value", "max_value")
+
+
+def _struct(*parts: Column) -> Column:
+    return F.struct(*[part.alias(name) for part, name in zip(parts, _PROFILE, strict=True)])
 
-    The range is given as text, and only for numbers and dates.
-    """
+
+def _profiles(schema: T.StructType) -> Column:
+    """One struct per column; the range is given as text, and only for numbers and dates."""
 
     def profile(field: T.StructField) -> Column:
         ranged = isinstance(field.dataType, (T.NumericType, T.DateType))
         ends = [(how(field.name) if ranged else F.lit(None)).cast("string") for how in (F.min, F.max)]
-        nulls = F.count_if(F.col(field.name).isNull())
-        parts = (F.lit(field.name), F.count("*"), nulls, *ends)
-        names = ("column_name", "row_count", "null_count", "min_value", "max_value")
-        return F.struct(*[part.alias(name) for part, name in zip(parts, names, strict=True)])
+        return _struct(F.lit(field.name), F.count("*"), F.count_if(F.col(field.name).isNull()), *ends)
+
+    return F.array(*map(profile, schema)).alias("columns")
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """``(column_name, row_count, null_count, min_value, max_value)`` per column, in one pass."""
+    return rows.agg(_profiles(rows.schema)).select(F.inline("columns"))
+
+
+def profiles_by(rows: DataFrame, group: str) -> DataFrame:
+    """The column profiles of the rows of every value of ``group``, in one pass, for :func:`profile_of`."""
+    return rows.groupBy(group).agg(_profiles(T.StructType([f for f in rows.schema if f.name != group])))
+
 
-    return rows.agg(F.array(*map(profile, rows.schema)).alias("columns")).select(F.inline("columns"))
+def profile_of(profiles: DataFrame, group: str, value: int, schema: T.StructType) -> DataFrame:
+    """What :func:`column_profile` gives for the rows of one value of ``group``, also where there are none."""
+    none, zero = F.lit(None).cast("string"), F.lit(0).cast("long")
+    without_rows = F.array(*[_struct(F.lit(name), zero, zero, none, none) for name in schema.fieldNames()])
+    found = profiles.where(F.col(group) == value).agg(F.first("columns").alias("columns"))
+    return found.select(F.inline(F.coalesce("columns", without_rows)))
 
 
-def store_metrics(store: TableStore, tables: Mapping[str, DataFrame], number: int, as_of: dt.datetime | None) -> None:
-    """Store the profile of the ``tables`` that load ``number`` reads, once."""
+def store_metrics(store: TableStore, profiles: Mapping[str, DataFrame], number: int, as_of: dt.datetime | None) -> None:
+    """Store the column profiles of the tables that load ``number`` reads, once."""
     if (store.version(LOAD_METRICS) or 0) >= number:
         return
-    profiles = None
-    for name, rows in tables.items():
+    metrics = None
+    for name, profile in profiles.items():
         of_load = {"load_number": F.lit(number), "table_name": F.lit(name), "as_of": instant(as_of)}
-        one = column_profile(rows).withColumns(of_load).select(*LOAD_METRICS_SCHEMA.fieldNames())
-        profiles = one if profiles is None else profiles.unionByName(one)
-    store.write(profiles, LOAD_METRICS, number)
+        one = profile.withColumns(of_load).select(*LOAD_METRICS_SCHEMA.fieldNames())
+        metrics = one if metrics is None else metrics.unionByName(one)
+    store.write(metrics, LOAD_METRICS, number)
 
 
 def load_metrics(store: TableStore) -> DataFrame:

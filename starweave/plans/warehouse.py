@@ -23,7 +23,7 @@ from starweave.operators.calendar import DEFAULT_END, DEFAULT_START, calendar
 from starweave.operators.scd2 import Scd2Spec, apply_changes, instant, keyed_changes
 from starweave.plans.concurrent import run_together
 from starweave.plans.facts import sales_fact
-from starweave.plans.flags import FLAGS_DIM_SCHEMA, load_flags_dim
+from starweave.plans.flags import FLAGS_DIM_SCHEMA, append_flags, observed_flags
 from starweave.plans.products import PRODUCT_DIM, PRODUCT_DIM_SCHEMA, latest_extract, product_snapshot
 from starweave.plans.states import STATE_DIM, STATE_DIM_SCHEMA, latest_state_extract, state_snapshot
 from starweave.sources.extracts import Sources
@@ -137,8 +137,12 @@ class Warehouse:
 
     def load_flags(self, sources: Sources, as_of) -> None:
         """Append the unseen flag combinations of all order lines to ``dim_sales_flags``."""
+        self.add_flags(observed_flags(sources.order_lines), as_of)
+
+    def add_flags(self, observed: DataFrame, as_of) -> None:
+        """Append those of the observed flag combinations that ``dim_sales_flags`` does not hold yet."""
         dim = self.table(DIM_SALES_FLAGS)
-        merged = load_flags_dim(dim, sources.order_lines, as_of)
+        merged = append_flags(dim, observed, as_of)
         if merged.count() > dim.count():
             self._write(merged, DIM_SALES_FLAGS)
 

@@ -4,7 +4,9 @@ import pytest
 from helpers import LINE_SCHEMA, bag, ts
 from pyspark.sql import functions as F
 
-from starweave.plans.incremental import appended_fact, rejected_lines, run_incremental_loads, waiting_lines
+from starweave.plans.flags import observed_flags, smallest_spellings
+from starweave.plans.incremental import appended_fact, arriving_lines, rejected_lines, run_incremental_loads, summaries_by_load, waiting_lines
+from starweave.plans.load_metrics import column_profile, profile_of
 from starweave.plans.orders import order_fulfilment, order_sums
 from starweave.plans.releases import RELEASES, last_release, released_tables
 from starweave.plans.warehouse import APPENDED_LINES, DIM_PRODUCT, FACT_SALES, Warehouse
@@ -57,6 +59,18 @@ def test_a_stopped_load_is_finished_without_lost_or_doubled_lines(spark, sf_smal
     assert last_release(whole) == last_release(stopped) == done
 
 
+def test_one_pass_over_the_lines_gives_what_each_load_would_find(spark, sf_small):
+    sources = Sources.from_folder(spark, sf_small)
+    times = [None, *(ts(t) for t in ("2018-03-01", "2019-01-01", "2019-01-01", "2030-01-01"))]
+    loads = [(n, None, *times[n - 1 : n + 1]) for n in range(1, 5)]
+    for due in (loads, loads[1:]):
+        flags, profiles = summaries_by_load(sources, due, with_metrics=True)
+        for number, _, after, until in due:
+            lines = arriving_lines(sources, after, until)
+            assert bag(smallest_spellings(flags.where(F.col("_sw_load") == number))) == bag(observed_flags(lines))
+            assert bag(profile_of(profiles, "_sw_load", number, lines.schema)) == bag(column_profile(lines))
+
+
 def test_released_facts_find_their_dimensions_in_the_same_release(spark, sf_small, scratch):
     warehouse = Warehouse(TableStore(spark, scratch))
     run_incremental_loads(warehouse, latest_sources(spark, sf_small))
