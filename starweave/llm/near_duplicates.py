@@ -18,6 +18,7 @@ similarity of at least ``percent`` / 100.  All pairs are never compared:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -80,10 +81,15 @@ def common_hashes(
         values, counts, rows = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
         for batch in batches:
             rows += len(batch)
-            found, n = np.unique(np.concatenate([values[:0], *sets(batch.column(0))]), return_counts=True)
-            held = n >= max(2, share * len(batch) / 4)
-            values, at = np.unique(np.concatenate([values, found[held]]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([counts, n[held]]), len(values)).astype(np.int64)
+            hashes = np.concatenate([values[:0], *sets(batch.column(0))])
+            hashes.sort()
+            # A hash occurs ``least`` times where it stands again ``least - 1`` places further on.
+            least = math.ceil(max(2, share * len(batch) / 4))
+            last = hashes[least - 1 :]
+            found = np.unique(last[last == hashes[: len(last)]])
+            n = np.searchsorted(hashes, found, "right") - np.searchsorted(hashes, found)
+            values, at = np.unique(np.concatenate([values, found]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([counts, n]), len(values)).astype(np.int64)
         keep = counts >= share * rows / 4
         yield pa.RecordBatch.from_arrays(
             [pa.array(values[keep].view(np.int64)), pa.array(counts[keep])], names=["shingle", "n"]

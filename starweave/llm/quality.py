@@ -3,15 +3,19 @@
 The model is over pairs of words.  The logarithm of a text's probability is a
 sum with one weight for each of its words and pairs, so scoring is a join: the
 words and pairs of all documents meet the model's weights in shards, and each
-shard returns one sum per document.  Words and pairs that a large share of the
+shard returns the sums of a whole piece of documents in one row.  Words and pairs that a large share of the
 documents hold are weighed where the text is read.  A document is kept when its
 perplexity is within what trusted documents of its language show that the model
 has not seen.
+
+Pairs and documents are joined with the model in a few parts, one after another,
+so that only a part of what the joins exchange is on disk at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,11 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.llm.near_duplicates import common_hashes
-from starweave.llm.shingles import mixed, word_hashes
-from starweave.llm.storage import stored
+from starweave.llm.shingles import mixed, pieces, word_hashes
+from starweave.llm.storage import stored, working_folder
 from starweave.operators.keys import checked_broadcast
 
-_SHARD_BYTES = 24_000_000
+_SHARD_BYTES = 64_000_000
+_PARTS = 4
+_PART_PAIRS = 1_000_000
 _WORD = (1 << 32) - 1
 
 
@@ -48,7 +54,7 @@ def pair_counts(texts: DataFrame, text_col: str) -> DataFrame:
     """``(pair, n)``: how often each word pair occurs in all texts, summed per batch before any exchange."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, 0):
             found = [pairs for pairs, _ in _pairs_and_words(batch.column(0)) if len(pairs) > 1]
             pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
@@ -66,28 +72,39 @@ def _with_discount(counts: DataFrame) -> DataFrame:
     return counts.withColumn("discount", F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more))
 
 
-def train_model(trusted: DataFrame, text_col: str = "text") -> tuple[DataFrame, float]:
+def train_model(trusted: DataFrame, text_col: str = "text", folder: str | None = None) -> tuple[DataFrame, float]:
     """``(gram, weight)`` for every word and word pair of the trusted texts, and the log-probability of an unseen word.
 
     A text's log-probability is that of as many unseen words, plus the weights of all its words and pairs.
+    The weights are stored in ``folder`` (default: the shared one).
     """
-    pairs = _with_discount(stored(pair_counts(trusted, text_col), "pair-counts"))
-    first, second = F.shiftright("pair", 32), F.col("pair").bitwiseAND(F.lit(_WORD))
-    # A word's own probability follows from how many different words it was seen behind.
-    words = _with_discount(stored(pairs.groupBy(second.alias("word")).agg(F.count("*").alias("n")), "word-counts"))
-    total, freed, known = words.agg(F.sum("n"), F.sum("discount"), F.count("*")).first()
-    if not known:
-        return words.select(F.col("word").alias("gram"), F.col("discount").alias("weight")), 0.0
-    unseen = freed / total / (known + 1)
-    contexts = pairs.groupBy(first.alias("word")).agg(F.sum("n").alias("followed"), F.sum("discount").alias("freed"))
-    words = words.select("word", ((F.col("n") - F.col("discount")) / total + unseen).alias("p"))
-    words = stored(words.join(contexts, "word").withColumn("rest", F.col("freed") / F.col("followed")), "words")
-    before = words.select(F.col("word").alias("first"), "followed", "rest")
-    seen = pairs.withColumn("first", first).withColumn("word", second).join(before, "first").join(words.select("word", "p"), "word")
-    own = (F.col("n") - F.col("discount")) / F.col("followed")
-    of_pairs = seen.select(F.col("pair").alias("gram"), F.log1p(own / F.col("rest") / F.col("p")).alias("weight"))
-    of_words = words.select((-1 - F.col("word")).alias("gram"), F.log(F.col("p") / unseen * F.col("rest")).alias("weight"))
-    return stored(of_pairs.union(of_words), "weights"), float(np.log(unseen))
+    with working_folder(trusted.sparkSession, "pairs") as scratch:
+        pairs = _with_discount(stored(pair_counts(trusted, text_col), "pair-counts", scratch))
+        first, second = F.shiftright("pair", 32), F.col("pair").bitwiseAND(F.lit(_WORD))
+        # A word's own probability follows from how many different words it was seen behind.
+        words = stored(pairs.groupBy(second.alias("word")).agg(F.count("*").alias("n")), "word-counts", scratch)
+        words = _with_discount(words)
+        total, freed, known = words.agg(F.sum("n"), F.sum("discount"), F.count("*")).first()
+        if not known:
+            return stored(words.select(F.col("word").alias("gram"), F.col("discount").cast("float").alias("weight")), "weights", folder), 0.0
+        unseen = freed / total / (known + 1)
+        contexts = pairs.groupBy(first.alias("word")).agg(F.sum("n").alias("followed"), F.sum("discount").alias("freed"))
+        words = words.select("word", ((F.col("n") - F.col("discount")) / total + unseen).alias("p"))
+        words = words.join(contexts, "word").select("word", "p", "followed", (F.col("freed") / F.col("followed")).alias("rest"))
+        words = stored(words, "words", scratch)
+        before = words.select(F.col("word").alias("first"), "followed", "rest")
+        own = (F.col("n") - F.col("discount")) / F.col("followed")
+        weight = F.log1p(own / F.col("rest") / F.col("p")).cast("float").alias("weight")
+        of_words = F.log(F.col("p") / unseen * F.col("rest")).cast("float").alias("weight")
+        weights = [stored(words.select((-1 - F.col("word")).alias("gram"), of_words), "weights", folder)]
+        parts = min(_PARTS, pairs.count() // _PART_PAIRS + 1)
+        for part in range(parts):
+            # Words are hashes, so their remainders are even.
+            of_part = F.col("word") % parts == part
+            seen = pairs.withColumn("first", first).withColumn("word", second).where(of_part)
+            seen = seen.join(words.select("word", "p").where(of_part), "word").join(before, "first")
+            weights.append(stored(seen.select(F.col("pair").alias("gram"), weight), "weights", folder))
+    return reduce(DataFrame.union, weights), float(np.log(unseen))
 
 
 def _sharded(grams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -111,30 +128,40 @@ def _weights_by_shard(shards: int):
 
 
 _WEIGHTS = pa.schema([("shard", pa.int64()), ("names", pa.binary()), ("weights", pa.binary())])
-_TEXTS = pa.schema([("shard", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()), ("names", pa.binary()), ("sums", pa.binary())])
+_BINARY = ("keys", "counts", "names", "sums")
+_TEXTS = pa.schema([("shard", pa.int64()), ("piece", pa.int64()), *[(name, pa.binary()) for name in _BINARY]])
 
 
 def _sum_in_shard(texts: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-    """``(key, n, total)``: the summed weights of each text's grams in one shard."""
+    """``(piece, keys, counts, sums)``: the summed weights of the grams in one shard, for the texts of every piece."""
     names, weights = np.frombuffer(b"".join(model["names"]), np.uint32), np.frombuffer(b"".join(model["weights"]), np.float32)
     order = np.argsort(names)
     names, weights = np.append(names[order], np.uint32(0)), np.append(weights[order], np.float32(0))
     out = []
-    for keys, counts, wanted, sums in zip(texts["keys"], texts["counts"], texts["names"], texts["sums"], strict=True):
-        keys, counts = np.frombuffer(keys, np.int64), np.frombuffer(counts, np.int64)
-        if sums is not None:
-            out.append(pd.DataFrame({"key": keys, "n": counts, "total": np.frombuffer(sums)}))
-            continue
-        wanted = np.frombuffer(wanted, np.uint32)
-        at = np.searchsorted(names[:-1], wanted)
-        found = np.where(names[at] == wanted, weights[at], 0)
-        totals = np.bincount(np.repeat(np.arange(len(keys)), counts), found, len(keys))
-        out.append(pd.DataFrame({"key": keys, "n": 0, "total": totals})[totals != 0])
-    return pd.concat(out) if out else pd.DataFrame({"key": [], "n": [], "total": []})
-
-
-def perplexity(docs: DataFrame, model: DataFrame, unseen: float) -> DataFrame:
-    """``(key, perplexity)`` per word for all texts of ``docs (key, text)`` that have words.
+    for piece, keys, counts, wanted, sums in texts[["piece", "keys", "counts", "names", "sums"]].itertuples(index=False):
+        if sums is None:
+            wanted, n = np.frombuffer(wanted, np.uint32), np.frombuffer(counts, np.int64)
+            at = np.searchsorted(names[:-1], wanted)
+            found = np.where(names[at] == wanted, weights[at], 0)
+            totals = np.bincount(np.repeat(np.arange(len(n)), n), found, len(n))
+            held = totals != 0
+            keys, counts, sums = np.frombuffer(keys, np.int64)[held].tobytes(), None, totals[held].tobytes()
+        out.append((piece, keys, counts, sums))
+    return pd.DataFrame(out, columns=["piece", "keys", "counts", "sums"])
+
+
+def _sum_of_piece(shards: pd.DataFrame) -> pd.DataFrame:
+    """``(key, n, total)`` of the texts of one piece, from what every shard found."""
+    keys = np.frombuffer(b"".join(shards["keys"]), np.int64)
+    totals = np.frombuffer(b"".join(shards["sums"]), np.float64)
+    n = [np.zeros(len(k) // 8, np.int64) if c is None else np.frombuffer(c, np.int64) for k, c in zip(shards["keys"], shards["counts"], strict=True)]
+    texts, at = np.unique(keys, return_inverse=True)
+    sums = {"n": np.bincount(at, np.concatenate(n), len(texts)).astype(np.int64), "total": np.bincount(at, totals, len(texts))}
+    return pd.DataFrame({"key": texts} | sums)
+
+
+def perplexity(docs: DataFrame, model: DataFrame, unseen: float, folder: str | None = None) -> DataFrame:
+    """``(key, perplexity)`` per word for all texts of ``docs (key, text)`` that have words, stored in ``folder``.
 
     Rows that share a key must share their text; they give one row.
     """
@@ -146,7 +173,7 @@ def perplexity(docs: DataFrame, model: DataFrame, unseen: float) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, weights = known.value
         common, weights = np.append(common, 0), np.append(weights, 0.0)
-        for batch in batches:
+        for batch in pieces(batches, 1):
             found = [(row, *grams) for row, grams in enumerate(_pairs_and_words(batch.column(1))) if len(grams[0]) > 1]
             if not found:
                 continue
@@ -156,18 +183,26 @@ def perplexity(docs: DataFrame, model: DataFrame, unseen: float) -> DataFrame:
             at = np.searchsorted(common[:-1], grams)
             here = (common[at] == grams) & (at < len(common) - 1)
             sums = np.bincount(text[here], weights[at[here]], len(n))
-            rows = [(int(keys[0] % shards), keys.tobytes(), n.tobytes(), None, sums.tobytes())]
+            piece = int(keys[0])
+            rows = [(piece % shards, piece, keys.tobytes(), n.tobytes(), None, sums.tobytes())]
             grams, text = grams[~here], text[~here]
             for shard, places, names in _sharded(grams, shards):
                 texts, counts = np.unique(text[places], return_counts=True)
-                rows.append((shard, keys[texts].tobytes(), counts.astype(np.int64).tobytes(), names.tobytes(), None))
+                rows.append((shard, piece, keys[texts].tobytes(), counts.astype(np.int64).tobytes(), names.tobytes(), None))
             yield pa.RecordBatch.from_pylist([dict(zip(_TEXTS.names, r, strict=True)) for r in rows], _TEXTS)
 
-    texts = docs.mapInArrow(deal, "shard long, keys binary, counts binary, names binary, sums binary")
-    weights = model.mapInArrow(_weights_by_shard(shards), "shard long, names binary, weights binary")
-    sums = texts.groupBy("shard").cogroup(weights.groupBy("shard")).applyInPandas(_sum_in_shard, "key long, n long, total double")
-    sums = sums.groupBy("key").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    return sums.select("key", F.exp(-(F.col("total") / F.col("n") + unseen)).alias("perplexity"))
+    scores, parts = [], min(_PARTS, shards)
+    for part in range(parts):
+        texts = docs.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part)
+        texts = texts.mapInArrow(deal, "shard long, piece long, keys binary, counts binary, names binary, sums binary")
+        weights = model.mapInArrow(_weights_by_shard(shards), "shard long, names binary, weights binary")
+        sums = texts.groupBy("shard").cogroup(weights.groupBy("shard"))
+        sums = sums.applyInPandas(_sum_in_shard, "piece long, keys binary, counts binary, sums binary")
+        sums = sums.groupBy("piece").applyInPandas(_sum_of_piece, "key long, n long, total double")
+        sums = sums.groupBy("key").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        found = sums.select("key", F.exp(-(F.col("total") / F.col("n") + unseen)).alias("perplexity"))
+        scores.append(stored(found, "scores", folder))
+    return reduce(DataFrame.union, scores)
 
 
 def classify_quality(
@@ -193,9 +228,11 @@ def classify_quality(
     trusted_ids = trusted_ids.select(F.col(id_col).alias("id")).distinct()
     held_out = F.pmod(F.xxhash64("id"), F.lit(10)) == 0
     # Texts are picked where they are read, unless the ids are too many to be sent there.
-    model, unseen = train_model(rows.join(checked_broadcast(trusted_ids.where(~held_out))[0], "id", "left_semi"))
-    scores = perplexity(rows.select("key", "text"), model, unseen)
-    scored = stored(rows.select("id", "language", "key").join(scores, "key", "left").drop("key"), "perplexity")
+    trusted = rows.join(checked_broadcast(trusted_ids.where(~held_out))[0], "id", "left_semi")
+    with working_folder(docs.sparkSession, "quality") as folder:
+        model, unseen = train_model(trusted, folder=folder)
+        scores = perplexity(rows.select("key", "text"), model, unseen, folder)
+        scored = stored(rows.select("id", "language", "key").join(scores, "key", "left").drop("key"), "perplexity")
     good = scored.join(trusted_ids.where(held_out), "id", "left_semi").where("perplexity is not null")
     top = F.percentile_approx("perplexity", quantile, 10000) * slack
     overall = good.agg(top).first()[0]

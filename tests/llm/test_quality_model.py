@@ -1,12 +1,16 @@
 """The word-pair model against a plain-Python reading of interpolated Kneser-Ney smoothing."""
 
 import math
+import os
 import random
 from collections import Counter
+from urllib.parse import urlparse
 
 import pytest
 
-from starweave.llm.quality import perplexity, train_model
+from starweave.llm import quality
+from starweave.llm.quality import classify_quality, perplexity, train_model
+from starweave.sources.store import shared_folder
 
 
 def discounts(counts):
@@ -47,3 +51,17 @@ def test_perplexity_matches_plain_kneser_ney(spark):
     rows = [*enumerate(texts), (3, texts[3]), (100, None), (101, ""), (102, " \n")]
     found = {r["key"]: r["perplexity"] for r in perplexity(spark.createDataFrame(rows, "key long, text string"), model, unseen).collect()}
     assert found == {i: pytest.approx(plain_perplexity(trusted, t), rel=1e-4) for i, t in enumerate(texts)}
+
+
+def test_joins_in_parts_give_the_same_and_leave_only_the_scores(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{rng.randint(0, 30)}" for _ in range(20)), "en") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = lambda: {r["doc_id"]: r["perplexity"] for r in classify_quality(docs, docs.where("doc_id < 30")).collect()}
+    whole = found()
+    monkeypatch.setattr(quality, "_PART_PAIRS", 100)
+    monkeypatch.setattr(quality, "_SHARD_BYTES", 1000)
+    folder = urlparse(shared_folder(spark)).path
+    before = set(os.listdir(folder))
+    assert found() == pytest.approx(whole, rel=1e-6)
+    assert {name.split("-")[0] for name in set(os.listdir(folder)) - before} == {"perplexity"}
