@@ -17,16 +17,21 @@ from starweave.streaming.facts import read_landing
 
 ORDERS = "orders"
 ORDER_BATCHES = "order_batches"
+_TASK_ROWS = 1_000_000
 
 
-def _stored_sums(store: TableStore) -> DataFrame:
+def stored_sums(store: TableStore, task_rows: int = _TASK_ROWS) -> DataFrame:
+    """All stored sums; when they are many, dealt by order so that a task merges about ``task_rows`` of them."""
     merged = store.version(ORDERS) or 0
-    return store.read(ORDERS, ORDER_SUMS_SCHEMA).unionByName(store.read_all(ORDER_BATCHES, ORDER_SUMS_SCHEMA, after=merged))
+    sums = store.read(ORDERS, ORDER_SUMS_SCHEMA).unionByName(store.read_all(ORDER_BATCHES, ORDER_SUMS_SCHEMA, after=merged))
+    tasks = sums.count() // task_rows + 1
+    usual = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    return sums.repartition(tasks, "order_number") if tasks > usual else sums
 
 
 def stored_orders(store: TableStore) -> DataFrame:
     """Every order of the lines that have arrived so far."""
-    return order_fulfilment(_stored_sums(store))
+    return order_fulfilment(stored_sums(store))
 
 
 def apply_orders_batch(store: TableStore, batch: DataFrame, batch_id: int, merge_every: int = 100) -> None:
@@ -35,7 +40,7 @@ def apply_orders_batch(store: TableStore, batch: DataFrame, batch_id: int, merge
     if (store.version(ORDER_BATCHES) or 0) < version:
         store.write(order_sums(batch), ORDER_BATCHES, version)
     if version % merge_every == 0 and (store.version(ORDERS) or 0) < version:
-        store.write(merge_order_sums(_stored_sums(store)), ORDERS, version)
+        store.write(merge_order_sums(stored_sums(store)), ORDERS, version)
 
 
 def start_orders_stream(

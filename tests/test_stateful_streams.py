@@ -11,6 +11,7 @@ from starweave.plans import duckdb_sql as sql
 from starweave.sources.extracts import read_source
 from starweave.sources.store import TableStore
 from starweave.streaming.corrections import apply_changes_batch, changes_of, corrected, corrected_months, start_corrections_stream
+from starweave.streaming.orders import apply_orders_batch, stored_orders, stored_sums
 from starweave.streaming.overdue import OVERDUE_SCHEMA, overdue_orders, start_overdue_stream
 
 
@@ -100,3 +101,13 @@ def test_overdue_orders_follow_dates_that_become_known_later(spark):
     lines = [(f"o{draw.randint(1, 60)}", day(1, 5), day(2, 8), *[None] * 6, ts(f"2020-{draw.randint(1, 8):02d}-{draw.randint(1, 28):02d}")) for _ in range(300)]
     lines = spark.createDataFrame(lines, LINE_SCHEMA)
     assert bag(overdue_orders(lines)) == stated(sql.ORDERS_OVERDUE_SQL, lines.toArrow())
+
+
+def test_many_stored_orders_are_merged_in_more_tasks(spark, scratch):
+    store = TableStore(spark, scratch)
+    lines = [(f"o{n % 40}", ts("2020-01-01").date(), ts("2020-01-03").date(), *[None] * 6, ts("2020-01-04")) for n in range(100)]
+    for number in range(2):
+        apply_orders_batch(store, spark.createDataFrame(lines, LINE_SCHEMA), number)
+    assert stored_sums(store).rdd.getNumPartitions() <= 8
+    assert stored_sums(store, task_rows=5).rdd.getNumPartitions() == 17
+    assert {(r["line_count"], r["days_to_complete"]) for r in stored_orders(store).collect()} == {(6, 2), (4, 2)}
