@@ -29,7 +29,9 @@ from starweave.llm.storage import stored, working_folder
 from starweave.operators.keys import checked_broadcast
 
 _SHARD_BYTES = 64_000_000
-_PARTS = 4
+_PAIR_PARTS = 4
+_TEXT_PARTS = 3
+_TEXTS_AT_ONCE = 100
 _PART_PAIRS = 1_000_000
 _WORD = (1 << 32) - 1
 
@@ -40,10 +42,11 @@ def _pairs_and_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
     A word is a 31-bit hash.  A pair holds its first word in the upper half;
     words alone are negative.
     """
-    for hashes in word_hashes(texts):
-        words = np.zeros(len(hashes) + 2, np.int64)
-        words[1:-1] = (hashes >> np.uint64(33)).astype(np.int64)
-        yield words[:-1] << 32 | words[1:], -1 - words[1:]
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        for hashes in word_hashes(texts.slice(start, _TEXTS_AT_ONCE)):
+            words = np.zeros(len(hashes) + 2, np.int64)
+            words[1:-1] = (hashes >> np.uint64(33)).astype(np.int64)
+            yield words[:-1] << 32 | words[1:], -1 - words[1:]
 
 
 def _gram_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -86,7 +89,7 @@ def train_model(trusted: DataFrame, text_col: str = "text", folder: str | None =
         words = _with_discount(words)
         total, freed, known = words.agg(F.sum("n"), F.sum("discount"), F.count("*")).first()
         if not known:
-            return stored(words.select(F.col("word").alias("gram"), F.col("discount").cast("float").alias("weight")), "weights", folder), 0.0
+            return stored(words.select(F.col("word").alias("gram"), F.col("discount").alias("weight")), "weights", folder), 0.0
         unseen = freed / total / (known + 1)
         contexts = pairs.groupBy(first.alias("word")).agg(F.sum("n").alias("followed"), F.sum("discount").alias("freed"))
         words = words.select("word", ((F.col("n") - F.col("discount")) / total + unseen).alias("p"))
@@ -94,10 +97,10 @@ def train_model(trusted: DataFrame, text_col: str = "text", folder: str | None =
         words = stored(words, "words", scratch)
         before = words.select(F.col("word").alias("first"), "followed", "rest")
         own = (F.col("n") - F.col("discount")) / F.col("followed")
-        weight = F.log1p(own / F.col("rest") / F.col("p")).cast("float").alias("weight")
-        of_words = F.log(F.col("p") / unseen * F.col("rest")).cast("float").alias("weight")
+        weight = F.log1p(own / F.col("rest") / F.col("p")).alias("weight")
+        of_words = F.log(F.col("p") / unseen * F.col("rest")).alias("weight")
         weights = [stored(words.select((-1 - F.col("word")).alias("gram"), of_words), "weights", folder)]
-        parts = min(_PARTS, pairs.count() // _PART_PAIRS + 1)
+        parts = min(_PAIR_PARTS, pairs.count() // _PART_PAIRS + 1)
         for part in range(parts):
             # Words are hashes, so their remainders are even.
             of_part = F.col("word") % parts == part
@@ -191,7 +194,7 @@ def perplexity(docs: DataFrame, model: DataFrame, unseen: float, folder: str | N
                 rows.append((shard, piece, keys[texts].tobytes(), counts.astype(np.int64).tobytes(), names.tobytes(), None))
             yield pa.RecordBatch.from_pylist([dict(zip(_TEXTS.names, r, strict=True)) for r in rows], _TEXTS)
 
-    scores, parts = [], min(_PARTS, shards)
+    scores, parts = [], min(_TEXT_PARTS, shards)
     for part in range(parts):
         texts = docs.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part)
         texts = texts.mapInArrow(deal, "shard long, piece long, keys binary, counts binary, names binary, sums binary")
