@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,7 +78,8 @@ def run_incremental_loads(warehouse: Warehouse, sources: Sources, with_metrics:
     recorded = len(loads)
     due = loads[-1:] if loads and last_release(warehouse) < loads[-1][0] else []
     known = {extracted_at for _, extracted_at, _, _ in loads}
-    newest = sources.order_lines.agg(F.max("loaded_at")).first()[0]
+    spans = loaded_spans(sources.order_lines)
+    newest = max((last for _, _, last in spans), default=None)
     for extracted_at in [*(e for e in extract_instants(sources) if e not in known), None]:
         after = loads[-1][3] if loads else None
         until = max((t for t in (extracted_at or newest, after) if t is not None), default=None)
@@ -90,7 +92,17 @@ def run_incremental_loads(warehouse: Warehouse, sources: Sources, with_metrics:
     for load in due:
         if load[0] > recorded:
             store.write(small_table(warehouse.spark, loads[: load[0]], FACT_LOADS_SCHEMA), FACT_LOADS)
-        _load(warehouse, sources, *load, flags, profiles)
+        _load(warehouse, sources, *load, flags, profiles, spans)
+
+
+def loaded_spans(lines: DataFrame) -> list[tuple[str | None, dt.datetime, dt.datetime]]:
+    """The earliest and latest ``loaded_at`` in every file of ``lines``; as one span without a file when they aren't read from files."""
+    span = [F.min("loaded_at"), F.max("loaded_at")]
+    try:
+        spans = lines.groupBy("_metadata.file_path").agg(*span)
+    except AnalysisException:
+        spans = lines.agg(F.lit(None).cast("string"), *span)
+    return [tuple(r) for r in spans.collect() if r[1] is not None]
 
 
 def summaries_by_load(sources: Sources, loads: list[tuple], with_metrics: bool) -> tuple[DataFrame, DataFrame | None]:
@@ -107,10 +119,17 @@ def summaries_by_load(sources: Sources, loads: list[tuple], with_metrics: bool)
     return flag_spellings(lines, ["_sw_load"]).checkpoint(), profiles
 
 
-def arriving_lines(sources: Sources, after: dt.datetime | None, until: dt.datetime) -> DataFrame:
-    """Order lines with ``after < loaded_at <= until``."""
+def arriving_lines(
+    sources: Sources, after: dt.datetime | None, until: dt.datetime, spans: list[tuple[str | None, dt.datetime, dt.datetime]] | None = None
+) -> DataFrame:
+    """Order lines with ``after < loaded_at <= until``; with their :func:`loaded_spans` only files that can hold some are read."""
     arrived = sources.order_lines.where(F.col("loaded_at") <= instant(until))
-    return arrived if after is None else arrived.where(F.col("loaded_at") > instant(after))
+    if after is not None:
+        arrived = arrived.where(F.col("loaded_at") > instant(after))
+    if not spans or spans[0][0] is None:
+        return arrived
+    files = [file for file, first, last in spans if first <= until and (after is None or last > after)]
+    return arrived.where(F.col("_metadata.file_path").isin(files))
 
 
 def profiles_read(sources: Sources, number: int, extracted_at: dt.datetime | None, of_lines: DataFrame) -> dict[str, DataFrame]:
@@ -129,6 +148,7 @@ def _load(
     until: dt.datetime,
     flags: DataFrame,
     profiles: DataFrame | None,
+    spans: list[tuple[str | None, dt.datetime, dt.datetime]],
 ) -> None:
     """Load the lines with ``after < loaded_at <= until`` and those left waiting by the load before."""
     store = warehouse.store
@@ -136,7 +156,7 @@ def _load(
         warehouse.load_dimensions_of(sources, extracted_at)
     warehouse.add_flags(smallest_spellings(flags.where(F.col("_sw_load") == number)), until)
     if (store.version(APPENDED_LINES) or 0) < number:
-        lines = arriving_lines(sources, after, until).unionByName(waiting_lines(warehouse, number - 1))
+        lines = arriving_lines(sources, after, until, spans).unionByName(waiting_lines(warehouse, number - 1))
         dims = (warehouse.table(name) for name in (DIM_PRODUCT, DIM_STATE, DIM_SALES_FLAGS, DIM_DATE))
         store.write(lines_by_outcome(lines, *dims), APPENDED_LINES, number, split_by="outcome")
     if profiles is not None:

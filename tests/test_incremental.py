@@ -1,11 +1,22 @@
 """Loads and streams that stop half way and go on."""
 
+import glob
+import os
+
 import pytest
 from helpers import LINE_SCHEMA, bag, ts
 from pyspark.sql import functions as F
 
 from starweave.plans.flags import observed_flags, smallest_spellings
-from starweave.plans.incremental import appended_fact, arriving_lines, rejected_lines, run_incremental_loads, summaries_by_load, waiting_lines
+from starweave.plans.incremental import (
+    appended_fact,
+    arriving_lines,
+    loaded_spans,
+    rejected_lines,
+    run_incremental_loads,
+    summaries_by_load,
+    waiting_lines,
+)
 from starweave.plans.load_metrics import column_profile, profile_of
 from starweave.plans.orders import order_fulfilment, order_sums
 from starweave.plans.releases import RELEASES, last_release, released_tables
@@ -71,6 +82,32 @@ def test_one_pass_over_the_lines_gives_what_each_load_would_find(spark, sf_small
             assert bag(profile_of(profiles, "_sw_load", number, lines.schema)) == bag(column_profile(lines))
 
 
+def test_a_load_reads_only_files_that_can_hold_its_lines(spark, sf_small, scratch):
+    folder = scratch + "/order lines 100%"
+    source = Sources.from_folder(spark, sf_small)
+    early = F.col("loaded_at") <= F.lit("2019-01-01").cast("timestamp_ntz")
+    for name, part in (("early", source.order_lines.where(early)), ("late", source.order_lines.where(~early))):
+        part.coalesce(1).write.parquet(f"{folder}/part={name}")
+    read = spark.read.schema(LINE_SCHEMA).parquet(folder).drop("part")
+    sources = Sources(source.product_extract, source.state_extract, source.region_extract, read)
+    spans = loaded_spans(read)
+    times = [None, *(ts(t) for t in ("2018-03-01", "2019-01-01", "2019-06-01", "2030-01-01"))]
+    for after, until in zip(times, times[1:]):
+        assert bag(arriving_lines(sources, after, until, spans)) == bag(arriving_lines(source, after, until))
+    # A file that is gone can't be read.
+    os.remove(glob.glob(f"{folder}/part=early/*.parquet")[0])
+    assert bag(arriving_lines(sources, times[2], times[4], spans)) == bag(arriving_lines(source, times[2], times[4]))
+
+
+def test_lines_that_are_not_read_from_files_have_one_span(spark):
+    rows = [("A", None, None, None, None, None, None, None, None, ts(t)) for t in ("2020-01-02", "2020-01-01")]
+    lines = spark.createDataFrame(rows, LINE_SCHEMA)
+    assert loaded_spans(lines) == [(None, ts("2020-01-01"), ts("2020-01-02"))]
+    assert loaded_spans(lines.where("false")) == []
+    sources = Sources(None, None, None, lines)
+    assert arriving_lines(sources, ts("2020-01-01"), ts("2020-01-03"), loaded_spans(lines)).count() == 1
+
+
 def test_released_facts_find_their_dimensions_in_the_same_release(spark, sf_small, scratch):
     warehouse = Warehouse(TableStore(spark, scratch))
     run_incremental_loads(warehouse, latest_sources(spark, sf_small))
